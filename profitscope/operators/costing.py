@@ -169,20 +169,21 @@ FROM ts LEFT JOIN salaries s ON s.department = ts.department
 WHERE project_code IS NOT NULL GROUP BY project_code
 """
 
-DEPARTMENT_SUMMARY_SQL = f"""
-WITH {CLEAN_TS_CTE},
-agg AS (
+DEPARTMENT_SUMMARY_CTE_BODY = """
+dept_agg AS (
   SELECT department, count(DISTINCT project_code) AS num_projects, count(task) AS num_tasks,
          sum(hours) AS total_hours
   FROM ts WHERE department IS NOT NULL GROUP BY department
-), rated AS (
+), dept_rated AS (
   SELECT a.*, coalesce(s.salary, (SELECT avg(salary) FROM salaries)) AS average_salary
-  FROM agg a LEFT JOIN salaries s ON s.department = a.department
-)
-SELECT department, num_projects, num_tasks, total_hours, average_salary,
-       average_salary / 2080.0 AS hourly_rate,
-       total_hours * (average_salary / 2080.0) AS total_labor_cost,
-       CASE WHEN num_projects <> 0 THEN total_hours / num_projects END AS hours_per_project,
-       CASE WHEN num_tasks <> 0 THEN total_hours / num_tasks END AS hours_per_task
-FROM rated
-"""
+  FROM dept_agg a LEFT JOIN salaries s ON s.department = a.department
+), ds AS (
+  SELECT department, num_projects, num_tasks, total_hours, average_salary,
+         average_salary / 2080.0 AS hourly_rate,
+         total_hours * (average_salary / 2080.0) AS total_labor_cost,
+         CASE WHEN num_projects <> 0 THEN total_hours / num_projects END AS hours_per_project,
+         CASE WHEN num_tasks <> 0 THEN total_hours / num_tasks END AS hours_per_task
+  FROM dept_rated
+)"""
+
+DEPARTMENT_SUMMARY_SQL = f"WITH {CLEAN_TS_CTE},{DEPARTMENT_SUMMARY_CTE_BODY}\nSELECT * FROM ds\n"

@@ -231,6 +231,12 @@ def impute_prices(
     return forest_imputation(projects, params)
 
 
+def _projects_cte() -> str:
+    from profitscope.operators.clean import CLEAN_PROJECTS_SQL
+
+    return f"projects AS ({CLEAN_PROJECTS_SQL})"
+
+
 MEDIAN_IMPUTATION_SQL_BODY = """
 complete AS (SELECT * FROM projects WHERE contract_price > 0 AND purchase_cost > 0),
 medians AS (
@@ -246,7 +252,12 @@ imputed AS (
   FROM projects p CROSS JOIN medians m
 )"""
 
-COST_RATIO_BY_TYPE_SQL_BODY = """
+MEDIAN_IMPUTATION_SQL = f"""WITH {_projects_cte()},{MEDIAN_IMPUTATION_SQL_BODY}
+SELECT project_type, source, row_index, project_code, contract_price, purchase_cost, price_imputed, cost_imputed
+FROM imputed
+"""
+
+COST_RATIO_BY_TYPE_SQL = f"""WITH {_projects_cte()}
 SELECT project_type, avg(purchase_cost / contract_price) AS cost_ratio, count(*) AS complete_rows
 FROM projects WHERE contract_price > 0 AND purchase_cost > 0 GROUP BY project_type
 """

@@ -85,7 +85,7 @@ def financial_summary(
 
 def _financial_summary_sql() -> str:
     from profitscope.operators.clean import CLEAN_PROJECTS_SQL
-    from profitscope.operators.costing import CLEAN_TS_CTE
+    from profitscope.operators.costing import CLEAN_TS_CTE, DEPARTMENT_SUMMARY_CTE_BODY
     from profitscope.operators.impute import MEDIAN_IMPUTATION_SQL_BODY
 
     return f"""
@@ -120,10 +120,26 @@ fs AS (
          CASE WHEN total_hours > 0 THEN contract_price / total_hours ELSE 0 END AS revenue_per_hour,
          CASE WHEN total_hours > 0 THEN total_cost / total_hours ELSE 0 END AS cost_per_hour
   FROM costed
-)"""
+),{DEPARTMENT_SUMMARY_CTE_BODY}"""
 
 
-# Common table expressions ending in ``fs``: the median-imputed financial summary.
+# Common table expressions defining ``fs`` (the median-imputed financial summary)
+# and ``ds`` (the department summary) over the raw input tables.
 FINANCIAL_SUMMARY_MEDIAN_CTE = _financial_summary_sql()
 
 FINANCIAL_SUMMARY_MEDIAN_SQL = FINANCIAL_SUMMARY_MEDIAN_CTE + "\nSELECT * FROM fs\n"
+
+
+def _completeness_sql() -> str:
+    return f"""{FINANCIAL_SUMMARY_MEDIAN_CTE}
+SELECT p.project_type, p.source, p.row_index, p.project_code, p.contract_price, p.purchase_cost,
+       CAST(p.project_type = 'GS' AS INTEGER) AS is_gs,
+       coalesce(e.total_hours, 0) AS total_hours, CAST(coalesce(e.num_departments, 0) AS BIGINT) AS num_departments,
+       CAST(coalesce(e.num_tasks, 0) AS BIGINT) AS num_tasks,
+       p.contract_price <= 0 AS price_missing, p.purchase_cost <= 0 AS cost_missing,
+       p.contract_price > 0 AND p.purchase_cost > 0 AS complete
+FROM projects p LEFT JOIN effort e ON e.project_code = p.project_code
+"""
+
+
+PROJECT_COMPLETENESS_SQL = _completeness_sql()

@@ -393,3 +393,12 @@ def analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     a = Analysis.from_folder(spark, folder)
     out = scratch_dir(spark, "analysis_run")
     return run_analysis(a, f"{out}/reports", snapshot_target=f"{out}/history", report_date=REPORT_DATE)
+
+
+def report_log_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Log the executive summary as a report of type 'executive_summary'."""
+    a = _written(spark, folder)
+    summary = bundles.executive_summary(a.financial_summary, a.department_summary)
+    return snapshots.log_report(
+        summary, scratch_dir(spark, "report_log"), "executive_summary", "reports/executive_summary.json", REPORT_DATE
+    )
