@@ -32,6 +32,14 @@ def _as_double(c: Column) -> Column:
     return c.cast("double")
 
 
+def _mean(name: str) -> Column:
+    """Mean of a decimal column as a double: the exact decimal sum over the count.
+
+    ``avg`` of a decimal rounds to the decimal's scale plus four places.
+    """
+    return F.sum(name).cast("double") / F.count(name)
+
+
 def period_summary(snap: DataFrame) -> DataFrame:
     """Distinct codes, summed money and hours, and unweighted mean margin; 0 when empty."""
     zero = F.lit(0.0)
@@ -40,7 +48,7 @@ def period_summary(snap: DataFrame) -> DataFrame:
         F.coalesce(_as_double(F.sum("contract_price")), zero).alias("total_revenue"),
         F.coalesce(_as_double(F.sum("total_cost")), zero).alias("total_cost"),
         F.coalesce(_as_double(F.sum("profit")), zero).alias("total_profit"),
-        F.coalesce(_as_double(F.avg("profit_margin")), zero).alias("avg_profit_margin"),
+        F.coalesce(_mean("profit_margin"), zero).alias("avg_profit_margin"),
         F.coalesce(_as_double(F.sum("total_hours")), zero).alias("total_hours"),
     )
 
@@ -50,7 +58,7 @@ def period_by_type(snap: DataFrame) -> DataFrame:
     return snap.groupBy("project_type").agg(
         F.count(F.lit(1)).alias("count"),
         _as_double(F.sum("profit")).alias("total_profit"),
-        _as_double(F.avg("profit_margin")).alias("avg_margin"),
+        _mean("profit_margin").alias("avg_margin"),
     )
 
 
@@ -59,7 +67,7 @@ def period_by_status(snap: DataFrame) -> DataFrame:
     return (
         snap.where((F.col("project_type") == "GS") & (F.col("status") != UNKNOWN))
         .groupBy("status")
-        .agg(F.count(F.lit(1)).alias("count"), _as_double(F.avg("profit_margin")).alias("avg_margin"))
+        .agg(F.count(F.lit(1)).alias("count"), _mean("profit_margin").alias("avg_margin"))
     )
 
 
