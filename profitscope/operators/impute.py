@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from profitscope.functions.numeric import clip
 from profitscope.operators.clean import register_order_key
 from profitscope.operators.ranking import exact_quantiles
+from profitscope.sources.checkpoints import materialise
 from profitscope.params import DEFAULT_PARAMS, AnalysisParams
 
 IDENTITY = ["project_type", "source", "row_index"]
@@ -73,8 +74,19 @@ def median_imputation(projects: DataFrame, params: AnalysisParams = DEFAULT_PARA
     ``price_imputed`` and ``cost_imputed``.
     """
     complete = projects.where((F.col("contract_price") > 0) & (F.col("purchase_cost") > 0))
-    medians = exact_quantiles(complete, "contract_price", {"_price_median": 0.5}).crossJoin(
-        exact_quantiles(complete, "purchase_cost", {"_cost_median": 0.5})
+    # Both columns stacked into one (column, value) table: one distributed sort for both medians.
+    stacked = complete.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("price").alias("_column"), F.col("contract_price").alias("_value")),
+                F.struct(F.lit("cost").alias("_column"), F.col("purchase_cost").alias("_value")),
+            )
+        ).alias("_s")
+    ).select("_s._column", "_s._value")
+    per_column = exact_quantiles(stacked, "_value", {"_median": 0.5}, by=["_column"])
+    medians = per_column.agg(
+        F.max(F.when(F.col("_column") == "price", F.col("_median"))).alias("_price_median"),
+        F.max(F.when(F.col("_column") == "cost", F.col("_median"))).alias("_cost_median"),
     )
     filled = projects.crossJoin(medians)
     price_fill = F.coalesce(F.col("_price_median"), F.lit(params.fallback_price))
@@ -145,6 +157,8 @@ def impute_contract_price(
         featureSubsetStrategy="all",
         maxDepth=params.forest_max_depth,
         maxBins=params.forest_max_bins,
+        maxMemoryInMB=params.forest_max_memory_mb,
+        cacheNodeIds=params.forest_cache_node_ids,
         subsamplingRate=1.0,
     )
     model = forest.fit(train)
@@ -221,8 +235,10 @@ def impute_prices(
         return median_imputation(projects, params)
     if strategy not in ("auto", "forest"):
         raise ValueError(f"unknown imputation strategy {strategy!r}")
-    counts = completeness_counts(projects)
-    complete_n, incomplete_n = counts
+    # The forest scans its inputs many times: materialise them once, cutting the
+    # lineage back to the timesheet aggregation.
+    projects = materialise(projects)
+    complete_n, incomplete_n = completeness_counts(projects)
     if strategy == "auto":
         if incomplete_n == 0:
             return _with_flags(projects)

@@ -21,6 +21,10 @@ class AnalysisParams:
     forest_seed: int = 42
     forest_max_depth: int = 10
     forest_max_bins: int = 32
+    # More tree nodes per pass over the data, and node ids cached between levels:
+    # fewer passes for deep trees, same forest.
+    forest_max_memory_mb: int = 1024
+    forest_cache_node_ids: bool = True
     # Training rows are laid out in this many partitions so that a fit is repeatable.
     forest_partitions: int = 8
 

@@ -90,8 +90,13 @@ class Analysis:
         Writing cuts the lineage: the imputation and the timesheet shuffle run once,
         and a lost executor re-reads files instead of recomputing the summaries.
         """
+        from profitscope.sources.checkpoints import materialise
         from profitscope.sources.sinks import write_table
 
+        # Both summaries read the one timesheet aggregate; compute it once.
+        self.__dict__["code_department"] = materialise(self.code_department)
+        for name in ("effort", "completeness", "financial_summary", "department_summary"):
+            self.__dict__.pop(name, None)
         write_table(self.financial_summary, f"{folder}/financial_summary")
         write_table(self.department_summary, f"{folder}/department_summary")
         self.__dict__["financial_summary"] = self.spark.read.parquet(f"{folder}/financial_summary")

@@ -23,6 +23,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, keys: tuple[str, ...] = ("source", "row_index")) -> DataFrame:
+    """Spread rows over every core when the scan yields fewer splits than cores.
+
+    A table stored as one large row group is read by one task; text cleaning on
+    it would then run on one core. Large inputs arrive in many splits and pass
+    through unchanged, so no shuffle is added where the scan is already parallel.
+    Hash partitioning on the row identity avoids the local sort that round-robin
+    repartitioning needs.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The raw tables of one analysis. Each is read lazily on first use."""
@@ -35,7 +50,7 @@ class Inputs:
 
     @property
     def timesheet(self) -> DataFrame:
-        return self.table("timesheet")
+        return spread(self.table("timesheet"))
 
     @property
     def gs_register(self) -> DataFrame:
