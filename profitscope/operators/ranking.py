@@ -75,11 +75,17 @@ def with_positions(
     ).drop("_pid", "_idx", "_offset", "_first")
 
 
+# Groups up to this many values are handled by Spark's exact ``percentile``,
+# whose buffer holds a group's values in one task.
+IN_TASK_LIMIT = 1_000_000
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
     probabilities: Mapping[str, float],
     by: Sequence[str] = (),
+    in_task_limit: int | None = IN_TASK_LIMIT,
 ) -> DataFrame:
     """Exact linear-interpolation percentiles of ``value`` per group of ``by``.
 
@@ -87,11 +93,20 @@ def exact_quantiles(
     non-NULL values, interpolated between its two neighbours. One output row per
     group; with no ``by`` exactly one row, all NULL when there are no values.
 
-    The wanted ranks are located in the small per-partition run table, and only
-    those rows (at most groups x 2 x probabilities of them, which bounds the
-    broadcast side) are fetched from the sorted data.
+    One count finds the largest group. When it holds at most ``in_task_limit``
+    values, Spark's exact ``percentile`` aggregate computes the result (its
+    buffer of at most that many values is the proven bound). Larger groups, or
+    ``in_task_limit=None``, use a distributed sort: the wanted ranks are located
+    in the small per-partition run table, and only those rows (at most groups x
+    2 x probabilities of them, which bounds the broadcast side) are fetched.
     """
     values = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    if in_task_limit is not None:
+        largest = values.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+        if largest <= in_task_limit:
+            return values.groupBy(*by).agg(
+                *[F.percentile("_v", float(q)).alias(k) for k, q in probabilities.items()]
+            )
     tagged, runs = _sorted_runs(values, [F.col("_v")], by)
     counts = runs.groupBy(*by).agg(F.sum("_cnt").alias("_n"))
     wanted = counts.select(
