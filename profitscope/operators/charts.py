@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from profitscope.functions.numeric import ratio
 from profitscope.functions.text import week_label
 from profitscope.operators.ranking import exact_quantiles
+from profitscope.operators.summary import FINANCIAL_SUMMARY_MEDIAN_CTE
 
 IDENTITY = ["project_type", "source", "row_index"]
 BOX_PROBABILITIES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -200,51 +201,59 @@ def efficiency_trend(fs: DataFrame) -> DataFrame:
     )
 
 
-def _reference_sql() -> dict[str, str]:
-    from profitscope.operators.summary import FINANCIAL_SUMMARY_MEDIAN_CTE as cte
+# Reference SQL (DuckDB) stating what each query returns, over the raw input tables.
+_FS = FINANCIAL_SUMMARY_MEDIAN_CTE
 
-    box = f"""{cte},
+# Per-type quartiles and fences of the clipped margin, as common table expressions.
+_MARGIN_FENCES = f"""{_FS},
 q AS (
   SELECT project_type, count(*) AS n, quantile_cont(profit_margin, 0.25) AS q1,
-         quantile_cont(profit_margin, 0.5) AS median, quantile_cont(profit_margin, 0.75) AS q3
+     quantile_cont(profit_margin, 0.5) AS median, quantile_cont(profit_margin, 0.75) AS q3
   FROM fs WHERE profit_margin IS NOT NULL GROUP BY project_type
 ),
 f AS (SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence FROM q)"""
-    return {
-        "margin_box_stats": f"""{box}
+
+MARGIN_BOX_STATS_SQL = f"""{_MARGIN_FENCES}
 SELECT f.project_type, f.n, q1, median, q3, iqr, lower_fence, upper_fence,
        min(fs.profit_margin) FILTER (WHERE fs.profit_margin >= lower_fence) AS lower_whisker,
        max(fs.profit_margin) FILTER (WHERE fs.profit_margin <= upper_fence) AS upper_whisker,
        count(*) FILTER (WHERE fs.profit_margin < lower_fence OR fs.profit_margin > upper_fence) AS n_outliers
 FROM f JOIN fs ON fs.project_type = f.project_type
-GROUP BY f.project_type, f.n, q1, median, q3, iqr, lower_fence, upper_fence""",
-        "margin_outliers": f"""{box}
+GROUP BY f.project_type, f.n, q1, median, q3, iqr, lower_fence, upper_fence"""
+
+MARGIN_OUTLIERS_SQL = f"""{_MARGIN_FENCES}
 SELECT fs.project_type, source, row_index, project_code, profit_margin
 FROM fs JOIN f ON f.project_type = fs.project_type
-WHERE profit_margin < lower_fence OR profit_margin > upper_fence""",
-        "break_even_extent": f"""{cte}
+WHERE profit_margin < lower_fence OR profit_margin > upper_fence"""
+
+BREAK_EVEN_EXTENT_SQL = f"""{_FS}
 SELECT max(total_cost) AS max_total_cost, max(contract_price) AS max_contract_price,
-       greatest(max(total_cost), max(contract_price)) AS extent FROM fs""",
-        "project_scatter": f"""{cte}
+       greatest(max(total_cost), max(contract_price)) AS extent FROM fs"""
+
+PROJECT_SCATTER_SQL = f"""{_FS}
 SELECT project_type, source, row_index, project_code, total_cost, contract_price, total_hours,
-       efficiency_score, profit_margin, contract_price / 100000.0 AS size FROM fs""",
-        "gs_status_shares": f"""{cte}
+       efficiency_score, profit_margin, contract_price / 100000.0 AS size FROM fs"""
+
+GS_STATUS_SHARES_SQL = f"""{_FS}
 SELECT status, count(*) AS num_projects, count(*) / sum(count(*)) OVER () * 100 AS share
-FROM fs WHERE project_type = 'GS' GROUP BY status""",
-        "gs_revenue_shares": f"""{cte}
+FROM fs WHERE project_type = 'GS' GROUP BY status"""
+
+GS_REVENUE_SHARES_SQL = f"""{_FS}
 SELECT status, sum(contract_price) AS revenue,
        CASE WHEN sum(sum(contract_price)) OVER () <> 0
-            THEN sum(contract_price) / sum(sum(contract_price)) OVER () * 100 END AS share
-FROM fs WHERE project_type = 'GS' GROUP BY status""",
-        "efficiency_trend": f"""{cte},
+    THEN sum(contract_price) / sum(sum(contract_price)) OVER () * 100 END AS share
+FROM fs WHERE project_type = 'GS' GROUP BY status"""
+
+EFFICIENCY_TREND_SQL = f"""{_FS},
 t AS (SELECT count(*) AS n, regr_slope(efficiency_score, total_hours) AS slope,
-             regr_intercept(efficiency_score, total_hours) AS intercept,
-             min(total_hours) AS x_min, max(total_hours) AS x_max FROM fs WHERE total_hours > 0)
+     regr_intercept(efficiency_score, total_hours) AS intercept,
+     min(total_hours) AS x_min, max(total_hours) AS x_max FROM fs WHERE total_hours > 0)
 SELECT n, CASE WHEN x_min <> x_max THEN slope END AS slope, CASE WHEN x_min <> x_max THEN intercept END AS intercept,
        x_min, x_max, CASE WHEN x_min <> x_max THEN intercept + slope * x_min END AS y_at_min,
        CASE WHEN x_min <> x_max THEN intercept + slope * x_max END AS y_at_max
-FROM t WHERE n > 2""",
-        "profit_histogram": f"""{cte},
+FROM t WHERE n > 2"""
+
+PROFIT_HISTOGRAM_SQL = f"""{_FS},
 b AS (SELECT min(profit) AS lo, max(profit) AS hi, count(*) AS n FROM fs),
 binned AS (
   SELECT CASE WHEN hi > lo THEN least(CAST(floor((profit - lo) / (hi - lo) * 30) AS BIGINT) + 1, 30) ELSE 1 END AS bin
@@ -258,9 +267,5 @@ bins AS (
 SELECT bins.bin, lo + (bins.bin - 1) * (hi - lo) / 30 AS lower,
        CASE WHEN hi > lo THEN lo + bins.bin * (hi - lo) / 30 ELSE hi END AS upper,
        coalesce(counts.count, 0) AS count
-FROM bins LEFT JOIN counts ON counts.bin = bins.bin""",
-    }
-
+FROM bins LEFT JOIN counts ON counts.bin = bins.bin"""
 
-# Reference SQL (DuckDB) for the chart-data queries, keyed by what each computes.
-CHART_SQL = _reference_sql()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from profitscope.functions.numeric import ratio
 from profitscope.operators.clean import register_order_key
+from profitscope.operators.summary import FINANCIAL_SUMMARY_MEDIAN_CTE
 
 
 def department_productivity(ds: DataFrame) -> DataFrame:
@@ -118,54 +119,55 @@ def department_efficiency(code_dept: DataFrame, fs: DataFrame) -> DataFrame:
     return per_dept.select("department", "avg_efficiency", F.row_number().over(order).alias("position"))
 
 
-def _reference_sql() -> dict[str, str]:
-    from profitscope.operators.summary import FINANCIAL_SUMMARY_MEDIAN_CTE as cte
+# Reference SQL (DuckDB) stating what each query returns, over the raw input tables.
+_FS = FINANCIAL_SUMMARY_MEDIAN_CTE
 
-    return {
-        "department_productivity": f"""{cte}
+DEPARTMENT_PRODUCTIVITY_SQL = f"""{_FS}
 SELECT department,
        CASE WHEN total_hours <> 0 THEN num_projects / total_hours * 1000 END AS projects_per_1000_hours,
        CASE WHEN num_projects <> 0 THEN total_labor_cost / num_projects END AS labor_cost_per_project,
        CASE WHEN total_hours <> 0 THEN total_labor_cost / total_hours END AS labor_cost_per_hour
-FROM ds""",
-        "overloaded_departments": f"""{cte}
+FROM ds"""
+
+OVERLOADED_DEPARTMENTS_SQL = f"""{_FS}
 SELECT department, num_projects, (SELECT avg(num_projects) FROM ds) AS mean_projects
-FROM ds WHERE num_projects > 1.5 * (SELECT avg(num_projects) FROM ds)""",
-        "department_rankings": f"""{cte},
+FROM ds WHERE num_projects > 1.5 * (SELECT avg(num_projects) FROM ds)"""
+
+DEPARTMENT_RANKINGS_SQL = f"""{_FS},
 r AS (SELECT department, total_hours, num_projects,
-             CASE WHEN total_hours <> 0 THEN total_labor_cost / total_hours END AS cost_per_hour FROM ds)
+     CASE WHEN total_hours <> 0 THEN total_labor_cost / total_hours END AS cost_per_hour FROM ds)
 SELECT department, total_hours, num_projects, cost_per_hour,
        CAST(row_number() OVER (ORDER BY total_hours DESC, department) AS INTEGER) AS hours_rank,
        CAST(row_number() OVER (ORDER BY num_projects DESC, department) AS INTEGER) AS projects_rank,
        CAST(row_number() OVER (ORDER BY round(cost_per_hour, 6) ASC NULLS LAST, department) AS INTEGER)
-         AS cost_per_hour_rank
-FROM r""",
-        "most_efficient_department": f"""{cte},
+ AS cost_per_hour_rank
+FROM r"""
+
+MOST_EFFICIENT_DEPARTMENT_SQL = f"""{_FS},
 s AS (SELECT department, CASE WHEN total_hours <> 0 THEN num_projects / total_hours * 1000 END AS score FROM ds),
 b AS (SELECT department, score FROM s WHERE score IS NOT NULL ORDER BY score DESC, department LIMIT 1)
-SELECT coalesce((SELECT department FROM b), 'Unknown') AS department, (SELECT score FROM b) AS score""",
-        "departments_by_cost": f"""{cte}
+SELECT coalesce((SELECT department FROM b), 'Unknown') AS department, (SELECT score FROM b) AS score"""
+
+DEPARTMENTS_BY_COST_SQL = f"""{_FS}
 SELECT CAST(row_number() OVER (ORDER BY total_labor_cost DESC, department) AS INTEGER) AS position,
        department, total_labor_cost
-FROM ds""",
-        "department_hour_shares": f"""{cte}
+FROM ds"""
+
+DEPARTMENT_HOUR_SHARES_SQL = f"""{_FS}
 SELECT department, total_hours,
        CASE WHEN sum(total_hours) OVER () <> 0 THEN total_hours / sum(total_hours) OVER () * 100 END AS share
-FROM ds""",
-        "department_efficiency": f"""{cte},
+FROM ds"""
+
+DEPARTMENT_EFFICIENCY_SQL = f"""{_FS},
 firsts AS (
   SELECT project_code, arg_min(efficiency_score,
-         (CASE WHEN project_type = 'GS' THEN 0 ELSE 1 END, source, row_index)) AS score
+ (CASE WHEN project_type = 'GS' THEN 0 ELSE 1 END, source, row_index)) AS score
   FROM fs GROUP BY project_code
 ),
 pairs AS (SELECT DISTINCT department, project_code FROM ts WHERE department IS NOT NULL),
 per AS (SELECT p.department, coalesce(avg(f.score), 0) AS avg_efficiency
-        FROM pairs p LEFT JOIN firsts f ON f.project_code = p.project_code GROUP BY p.department)
+FROM pairs p LEFT JOIN firsts f ON f.project_code = p.project_code GROUP BY p.department)
 SELECT department, avg_efficiency,
        CAST(row_number() OVER (ORDER BY avg_efficiency DESC, department) AS INTEGER) AS position
-FROM per""",
-    }
-
+FROM per"""
 
-# Reference SQL (DuckDB) for the department queries, keyed by what each computes.
-DEPARTMENT_SQL = _reference_sql()

@@ -131,38 +131,42 @@ def alerts(snap: DataFrame, threshold: float = 100.0) -> DataFrame:
 
 _IN_SEPTEMBER = "report_date BETWEEN DATE '2024-09-01' AND DATE '2024-09-30'"
 
-# Reference SQL (DuckDB) for the period queries over September 2024, keyed by what each computes.
-PERIOD_SQL = {
-    "read_snapshots": f"SELECT * FROM project_snapshots WHERE {_IN_SEPTEMBER}",
-    "period_summary": f"""
+# Reference SQL (DuckDB) for the period queries over September 2024.
+READ_SNAPSHOTS_SQL = f"SELECT * FROM project_snapshots WHERE {_IN_SEPTEMBER}"
+
+PERIOD_SUMMARY_SQL = f"""
 SELECT count(DISTINCT project_code) AS total_projects,
        CAST(coalesce(sum(contract_price), 0) AS DOUBLE) AS total_revenue,
        CAST(coalesce(sum(total_cost), 0) AS DOUBLE) AS total_cost,
        CAST(coalesce(sum(profit), 0) AS DOUBLE) AS total_profit,
        CAST(coalesce(avg(profit_margin), 0) AS DOUBLE) AS avg_profit_margin,
        CAST(coalesce(sum(total_hours), 0) AS DOUBLE) AS total_hours
-FROM project_snapshots WHERE {_IN_SEPTEMBER}""",
-    "period_by_type": f"""
+FROM project_snapshots WHERE {_IN_SEPTEMBER}"""
+
+PERIOD_BY_TYPE_SQL = f"""
 SELECT project_type, count(*) AS count, CAST(sum(profit) AS DOUBLE) AS total_profit,
        CAST(avg(profit_margin) AS DOUBLE) AS avg_margin
-FROM project_snapshots WHERE {_IN_SEPTEMBER} GROUP BY project_type""",
-    "period_by_status": f"""
+FROM project_snapshots WHERE {_IN_SEPTEMBER} GROUP BY project_type"""
+
+PERIOD_BY_STATUS_SQL = f"""
 SELECT status, count(*) AS count, CAST(avg(profit_margin) AS DOUBLE) AS avg_margin
-FROM project_snapshots WHERE {_IN_SEPTEMBER} AND project_type = 'GS' AND status <> 'Unknown' GROUP BY status""",
-    "period_top_departments": f"""
+FROM project_snapshots WHERE {_IN_SEPTEMBER} AND project_type = 'GS' AND status <> 'Unknown' GROUP BY status"""
+
+PERIOD_TOP_DEPARTMENTS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY sum(total_hours) DESC, department_name) AS INTEGER) AS rank,
        department_name, CAST(sum(total_hours) AS DOUBLE) AS total_hours,
        CAST(sum(total_labor_cost) AS DOUBLE) AS total_cost, avg(num_projects) AS avg_projects
 FROM department_snapshots WHERE {_IN_SEPTEMBER} GROUP BY department_name
-ORDER BY sum(total_hours) DESC, department_name LIMIT 10""",
-    "loss_alert": f"""
+ORDER BY sum(total_hours) DESC, department_name LIMIT 10"""
+
+LOSS_ALERT_SQL = f"""
 SELECT 'loss_making_projects' AS alert_type, 'high' AS severity, count(*) AS n,
        CAST(abs(sum(profit)) AS DECIMAL(25, 2)) AS total_loss,
        printf('%d projects with total loss of ¥%s', count(*), format('{{:,.2f}}', CAST(abs(sum(profit)) AS DOUBLE)))
          AS message
-FROM project_snapshots WHERE {_IN_SEPTEMBER} AND profit < 0 HAVING count(*) > 0""",
-    "low_efficiency_alert": f"""
+FROM project_snapshots WHERE {_IN_SEPTEMBER} AND profit < 0 HAVING count(*) > 0"""
+
+LOW_EFFICIENCY_ALERT_SQL = f"""
 SELECT 'low_efficiency' AS alert_type, 'medium' AS severity, count(*) AS n,
        printf('%d projects with low efficiency scores', count(*)) AS message
-FROM project_snapshots WHERE {_IN_SEPTEMBER} AND efficiency_score < 100 AND total_hours > 0 HAVING count(*) > 0""",
-}
+FROM project_snapshots WHERE {_IN_SEPTEMBER} AND efficiency_score < 100 AND total_hours > 0 HAVING count(*) > 0"""

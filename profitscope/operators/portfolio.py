@@ -15,6 +15,7 @@ from profitscope.functions.numeric import ratio_or_zero, round_half_even
 from profitscope.functions.text import truncate_name
 from profitscope.operators.clean import UNKNOWN, register_order, register_order_key
 from profitscope.operators.ranking import exact_quantiles, with_positions
+from profitscope.operators.summary import FINANCIAL_SUMMARY_MEDIAN_CTE
 
 IDENTITY = ["project_type", "source", "row_index"]
 STATUS_ORDER = ["Success", "Negotiation", "In Progress", "Fail", "Unknown"]
@@ -301,93 +302,109 @@ def filter_projects(fs: DataFrame, project_type: str | None = None, status: str
     return out
 
 
-def _reference_sql() -> dict[str, str]:
-    from profitscope.operators.summary import FINANCIAL_SUMMARY_MEDIAN_CTE as fs_cte
+# Reference SQL (DuckDB) stating what each query returns, over the raw input tables.
+_FS = FINANCIAL_SUMMARY_MEDIAN_CTE
+_REGISTER_ORDER = "CASE WHEN project_type = 'GS' THEN 0 ELSE 1 END, source, row_index"
+_LISTED = "project_type, source, row_index, project_code, project_name"
 
-    def stats(metric: str, key: str, where: str = "") -> str:
-        def r(agg: str) -> str:
-            return f"round_even({agg}({metric}) * 100, 0) / 100"
 
-        return (f"{fs_cte}\nSELECT {key}, {r('avg')} AS mean, {r('stddev_samp')} AS std, {r('min')} AS min, "
-                f"{r('max')} AS max, count(*) AS count FROM fs {where} GROUP BY {key}")
+def _stats_sql(metric: str, key: str, where: str = "") -> str:
+    def r(agg: str) -> str:
+        return f"round_even({agg}({metric}) * 100, 0) / 100"
 
-    order = "CASE WHEN project_type = 'GS' THEN 0 ELSE 1 END, source, row_index"
-    listed = "project_type, source, row_index, project_code, project_name"
+    return (f"{_FS}\nSELECT {key}, {r('avg')} AS mean, {r('stddev_samp')} AS std, {r('min')} AS min, "
+            f"{r('max')} AS max, count(*) AS count FROM fs {where} GROUP BY {key}")
 
-    def top(metric: str, direction: str, n: int, cols: str, where: str = "") -> str:
-        return (f"{fs_cte}\nSELECT CAST(row_number() OVER (ORDER BY {metric} {direction}, {order}) AS INTEGER) AS rank, "
-                f"{listed}, {cols} FROM fs {where} ORDER BY {metric} {direction}, {order} LIMIT {n}")
 
-    return {
-        "efficiency_stats_by_type": stats("efficiency_score", "project_type"),
-        "profit_stats_by_type": stats("profit", "project_type"),
-        "efficiency_stats_by_status": stats("efficiency_score", "status", "WHERE status <> 'Unknown'"),
-        "margin_stats_by_status": stats("profit_margin", "status", "WHERE status <> 'Unknown'"),
-        "efficiency_distribution": f"""{fs_cte}
+
+def _top_sql(metric: str, direction: str, n: int, cols: str, where: str = "") -> str:
+    order = f"{metric} {direction}, {_REGISTER_ORDER}"
+    return (f"{_FS}\nSELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS rank, "
+            f"{_LISTED}, {cols} FROM fs {where} ORDER BY {order} LIMIT {n}")
+
+EFFICIENCY_STATS_BY_TYPE_SQL = _stats_sql("efficiency_score", "project_type")
+
+PROFIT_STATS_BY_TYPE_SQL = _stats_sql("profit", "project_type")
+
+EFFICIENCY_STATS_BY_STATUS_SQL = _stats_sql("efficiency_score", "status", "WHERE status <> 'Unknown'")
+
+MARGIN_STATS_BY_STATUS_SQL = _stats_sql("profit_margin", "status", "WHERE status <> 'Unknown'")
+
+EFFICIENCY_DISTRIBUTION_SQL = f"""{_FS}
 SELECT avg(efficiency_score) AS mean, quantile_cont(efficiency_score, 0.5) AS median,
        stddev_samp(efficiency_score) AS std, quantile_cont(efficiency_score, 0.25) AS p25,
        quantile_cont(efficiency_score, 0.5) AS p50, quantile_cont(efficiency_score, 0.75) AS p75,
        quantile_cont(efficiency_score, 0.9) AS p90
-FROM fs""",
-        "overall_profitability": f"""{fs_cte}
+FROM fs"""
+
+OVERALL_PROFITABILITY_SQL = f"""{_FS}
 SELECT coalesce(sum(contract_price), 0) AS total_revenue, coalesce(sum(total_cost), 0) AS total_cost,
        coalesce(sum(profit), 0) AS total_profit,
        CASE WHEN sum(contract_price) > 0 THEN sum(profit) / sum(contract_price) * 100 ELSE 0 END
-         AS average_profit_margin,
+ AS average_profit_margin,
        count(*) FILTER (WHERE profit > 0) AS profitable_projects,
        count(*) FILTER (WHERE profit < 0) AS loss_making_projects,
        count(*) FILTER (WHERE profit = 0) AS break_even_projects,
        count(*) AS total_projects
-FROM fs""",
-        "status_summary": f"""{fs_cte}
+FROM fs"""
+
+STATUS_SUMMARY_SQL = f"""{_FS}
 SELECT status, count(*) AS num_projects, sum(contract_price) AS total_revenue, sum(profit) AS total_profit,
        avg(profit) AS avg_profit, avg(profit_margin) AS avg_margin, sum(total_hours) AS total_hours
-FROM fs WHERE project_type = 'GS' GROUP BY status""",
-        "profit_by_type": f"""{fs_cte},
+FROM fs WHERE project_type = 'GS' GROUP BY status"""
+
+PROFIT_BY_TYPE_SQL = f"""{_FS},
 t AS (SELECT project_type, sum(profit) AS total_profit FROM fs GROUP BY project_type)
 SELECT project_type, total_profit,
        (row_number() OVER (ORDER BY total_profit DESC, project_type) = 1 AND count(*) OVER () >= 2) AS is_best
-FROM t""",
-        "margin_by_status": f"""{fs_cte},
+FROM t"""
+
+MARGIN_BY_STATUS_SQL = f"""{_FS},
 t AS (SELECT status, avg(profit_margin) AS avg_margin FROM fs WHERE status <> 'Unknown' GROUP BY status)
-SELECT status, avg_margin, CAST(row_number() OVER (ORDER BY avg_margin DESC, status) AS INTEGER) AS position FROM t""",
-        "success_rate": f"""{fs_cte},
+SELECT status, avg_margin, CAST(row_number() OVER (ORDER BY avg_margin DESC, status) AS INTEGER) AS position FROM t"""
+
+SUCCESS_RATE_SQL = f"""{_FS},
 g AS (SELECT count(*) FILTER (WHERE status = 'Success') AS s, count(*) FILTER (WHERE status <> 'Unknown') AS k
       FROM fs WHERE project_type = 'GS')
-SELECT CASE WHEN k > 0 THEN s / k * 100 ELSE 0 END AS success_rate, s AS success_count, k AS known_count FROM g""",
-        "fail_rate": f"""{fs_cte},
+SELECT CASE WHEN k > 0 THEN s / k * 100 ELSE 0 END AS success_rate, s AS success_count, k AS known_count FROM g"""
+
+FAIL_RATE_SQL = f"""{_FS},
 g AS (SELECT count(*) FILTER (WHERE status = 'Fail') AS f, count(*) AS n FROM fs WHERE project_type = 'GS')
-SELECT CASE WHEN n > 0 THEN f / n * 100 END AS fail_rate, f AS fail_count, n AS gs_count FROM g""",
-        "labor_cost_share": f"""{fs_cte},
+SELECT CASE WHEN n > 0 THEN f / n * 100 END AS fail_rate, f AS fail_count, n AS gs_count FROM g"""
+
+LABOR_COST_SHARE_SQL = f"""{_FS},
 l AS (SELECT coalesce(sum(total_labor_cost), 0) AS total_labor_cost FROM ds),
 c AS (SELECT coalesce(sum(total_cost), 0) AS total_project_cost FROM fs)
 SELECT total_labor_cost, total_project_cost,
        CASE WHEN total_project_cost > 0 THEN total_labor_cost / total_project_cost * 100 ELSE 0 END
-         AS labor_cost_percentage
-FROM l CROSS JOIN c""",
-        "financial_highlights": f"""{fs_cte},
+ AS labor_cost_percentage
+FROM l CROSS JOIN c"""
+
+FINANCIAL_HIGHLIGHTS_SQL = f"""{_FS},
 l AS (SELECT coalesce(sum(total_labor_cost), 0) AS total_labor_cost FROM ds),
 c AS (SELECT coalesce(sum(total_hours), 0) AS total_work_hours, avg(contract_price) AS average_project_size,
-             coalesce(sum(total_cost), 0) AS total_project_cost FROM fs)
+     coalesce(sum(total_cost), 0) AS total_project_cost FROM fs)
 SELECT total_work_hours, average_project_size, total_labor_cost,
        CASE WHEN total_project_cost > 0 THEN total_labor_cost / total_project_cost * 100 ELSE 0 END
-         AS labor_cost_percentage
-FROM c CROSS JOIN l""",
-        "top_projects_by_efficiency": top("efficiency_score", "DESC", 10, "efficiency_score, profit, total_hours"),
-        "bottom_projects_by_efficiency": top("efficiency_score", "ASC", 10, "efficiency_score, profit, total_hours"),
-        "profitable_projects": top("profit", "DESC", 20, "profit, profit_margin, status", "WHERE profit > 0"),
-        "loss_making_projects": top("profit", "ASC", 20, "profit, profit_margin, status", "WHERE profit < 0"),
-        "gs_status_listing": f"""{fs_cte}
+ AS labor_cost_percentage
+FROM c CROSS JOIN l"""
+
+TOP_PROJECTS_BY_EFFICIENCY_SQL = _top_sql("efficiency_score", "DESC", 10, "efficiency_score, profit, total_hours")
+
+BOTTOM_PROJECTS_BY_EFFICIENCY_SQL = _top_sql("efficiency_score", "ASC", 10, "efficiency_score, profit, total_hours")
+
+PROFITABLE_PROJECTS_SQL = _top_sql("profit", "DESC", 20, "profit, profit_margin, status", "WHERE profit > 0")
+
+LOSS_MAKING_PROJECTS_SQL = _top_sql("profit", "ASC", 20, "profit, profit_margin, status", "WHERE profit < 0")
+
+GS_STATUS_LISTING_SQL = f"""{_FS}
 SELECT CAST(row_number() OVER (ORDER BY coalesce(list_position(['Success', 'Negotiation', 'In Progress', 'Fail',
-         'Unknown'], status), 6), status, source, row_index) AS INTEGER) AS position,
+ 'Unknown'], status), 6), status, source, row_index) AS INTEGER) AS position,
        source, row_index, project_code,
        CASE WHEN length(project_name) > 50 THEN substring(project_name, 1, 50) || '...' ELSE project_name END
-         AS display_name,
+ AS display_name,
        status, contract_price, profit, profit_margin, total_hours
-FROM fs WHERE project_type = 'GS'""",
-        "custom_report": f"{fs_cte}\nSELECT * FROM fs WHERE project_type = 'GS' AND status = 'In Progress'",
-    }
+FROM fs WHERE project_type = 'GS'"""
 
+CUSTOM_REPORT_SQL = f"{_FS}\nSELECT * FROM fs WHERE project_type = 'GS' AND status = 'In Progress'"
 
-# Reference SQL (DuckDB) for the portfolio queries, keyed by what each computes.
-PORTFOLIO_SQL = _reference_sql()

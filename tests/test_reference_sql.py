@@ -8,21 +8,13 @@ from helpers import assert_same_rows, duck, spark_dicts, sql_dicts
 from profitscope.operators import charts, clean, costing, departments, impute, period, portfolio, summary
 from profitscope.plans import jobs
 
-CASES = {
-    "clean_timesheet": (jobs.clean_timesheet, clean.CLEAN_TIMESHEET_SQL),
-    "clean_projects": (jobs.clean_projects, clean.CLEAN_PROJECTS_SQL),
-    "rate_card": (jobs.rate_card, costing.RATE_CARD_SQL),
-    "project_effort": (jobs.project_effort, costing.PROJECT_EFFORT_SQL),
-    "project_labor_cost": (jobs.project_labor_cost, costing.PROJECT_LABOR_COST_SQL),
-    "department_summary": (jobs.department_summary, costing.DEPARTMENT_SUMMARY_SQL),
-    "financial_summary_median": (jobs.financial_summary_median, summary.FINANCIAL_SUMMARY_MEDIAN_SQL),
-    "median_imputation": (jobs.median_imputation, impute.MEDIAN_IMPUTATION_SQL),
-    "cost_ratio_by_type": (jobs.cost_ratio_by_type, impute.COST_RATIO_BY_TYPE_SQL),
-    "project_completeness": (jobs.project_completeness, summary.PROJECT_COMPLETENESS_SQL),
-}
-for group in (portfolio.PORTFOLIO_SQL, departments.DEPARTMENT_SQL, charts.CHART_SQL, period.PERIOD_SQL):
-    for name, sql in group.items():
-        CASES[name] = (getattr(jobs, name), sql)
+# Every reference SQL constant is named for the job whose result it states.
+CASES = {}
+for module in (clean, costing, summary, impute, portfolio, departments, charts, period):
+    for constant in dir(module):
+        if constant.endswith("_SQL") and not constant.startswith("_"):
+            name = constant[: -len("_SQL")].lower()
+            CASES[name] = (getattr(jobs, name), getattr(module, constant))
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.01"])
