@@ -81,7 +81,7 @@ def run_analysis(
     a: Analysis,
     out: str,
     snapshot_target: str | None = None,
-    report_date: dt.date | None = None,
+    report_date: dt.date | str | None = None,
 ) -> DataFrame:
     """Summaries, analyses, reports, chart data and optional snapshots, in one run.
 
@@ -103,7 +103,7 @@ def run_analysis(
     for name, df in chart_tables(a, fs, ds).items():
         _write(df, f"{out}/charts", written, name)
     if snapshot_target is not None:
-        day = report_date or dt.date.today()
+        day = dt.date.fromisoformat(report_date) if isinstance(report_date, str) else report_date or dt.date.today()
         snapshots.append_financial_snapshot(fs, snapshot_target, day)
         snapshots.append_department_snapshot(ds, snapshot_target, day)
         history = snapshots.read_history(spark, snapshot_target, snapshots.FINANCIAL_TABLE)
