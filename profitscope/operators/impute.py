@@ -120,24 +120,25 @@ def _empty_predictions(completeness: DataFrame) -> DataFrame:
 def impute_contract_price(
     completeness: DataFrame,
     params: AnalysisParams = DEFAULT_PARAMS,
-    checked: bool = False,
+    complete_rows: int | None = None,
 ) -> DataFrame:
     """Random-forest prediction of each contract price <= 0.
 
     ``completeness`` carries the effort features (see ``flag_complete``). The
     forest trains on all complete rows, with no holdout, and only when there are
     more than ``min_complete_for_forest`` of them and some price is missing;
-    otherwise the result is empty. ``checked`` skips that count when the caller
-    has already made it. Training rows are laid out in a fixed number of
-    partitions in identity order, so that the same data always gives the same
-    forest.
+    otherwise the result is empty. ``complete_rows`` skips that count when the
+    caller has already made it. Training rows are hash-partitioned by identity
+    into a number of partitions set by the row count and sorted within them, so
+    that the same data always gives the same forest.
     """
-    if not checked:
+    if complete_rows is None:
         row = completeness.agg(
             F.count_if(F.col("complete")).alias("c"), F.count_if(F.col("contract_price") <= 0).alias("m")
         ).first()
         if row["c"] <= params.min_complete_for_forest or row["m"] == 0:
             return _empty_predictions(completeness)
+        complete_rows = row["c"]
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="_features")
     typed = completeness.select(
         *IDENTITY,
@@ -147,7 +148,8 @@ def impute_contract_price(
         *[F.col(c).cast("double").alias(c) for c in FEATURES],
     )
     train = assembler.transform(typed.where(F.col("complete"))).select(*IDENTITY, "_features", "contract_price")
-    train = train.repartition(params.forest_partitions, *IDENTITY).sortWithinPartitions(*IDENTITY)
+    partitions = max(1, -(-complete_rows // params.forest_rows_per_partition))
+    train = train.repartition(partitions, *IDENTITY).sortWithinPartitions(*IDENTITY)
     forest = RandomForestRegressor(
         featuresCol="_features",
         labelCol="contract_price",
@@ -210,10 +212,12 @@ def ratio_cost_imputation(
     )
 
 
-def forest_imputation(projects: DataFrame, params: AnalysisParams = DEFAULT_PARAMS) -> DataFrame:
+def forest_imputation(
+    projects: DataFrame, params: AnalysisParams = DEFAULT_PARAMS, complete_rows: int | None = None
+) -> DataFrame:
     """Forest prices, ratio costs and per-code alignment, over projects with effort."""
     completeness = flag_complete(_with_flags(projects))
-    predictions = impute_contract_price(completeness, params, checked=True).select(*IDENTITY, "predicted_price")
+    predictions = impute_contract_price(completeness, params, complete_rows).select(*IDENTITY, "predicted_price")
     priced = completeness.join(predictions, IDENTITY, "left").withColumn(
         "contract_price",
         F.when(F.col("contract_price") <= 0, F.col("predicted_price")).otherwise(F.col("contract_price")),
@@ -244,7 +248,7 @@ def impute_prices(
             return _with_flags(projects)
         if complete_n <= params.min_complete_for_forest:
             return median_imputation(projects, params)
-    return forest_imputation(projects, params)
+    return forest_imputation(projects, params, complete_n)
 
 
 def _projects_cte() -> str:

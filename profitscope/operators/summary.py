@@ -143,3 +143,31 @@ FROM projects p LEFT JOIN effort e ON e.project_code = p.project_code
 
 
 PROJECT_COMPLETENESS_SQL = _completeness_sql()
+
+
+RATIO_COST_IMPUTATION_SQL = f"""{FINANCIAL_SUMMARY_MEDIAN_CTE},
+comp AS (
+  SELECT p.project_type, p.source, p.row_index, p.project_code, p.contract_price, p.purchase_cost,
+         coalesce(e.num_departments, 0) AS num_departments,
+         p.contract_price > 0 AND p.purchase_cost > 0 AS complete
+  FROM projects p LEFT JOIN effort e ON e.project_code = p.project_code
+),
+ratios AS (SELECT project_type, avg(purchase_cost / contract_price) AS r FROM comp WHERE complete GROUP BY project_type),
+filled AS (
+  SELECT c.*,
+         CASE WHEN c.purchase_cost <= 0 THEN c.contract_price * least(greatest(
+              coalesce(ratios.r, 0.8) * (1 + 0.02 * (c.num_departments
+                - (SELECT avg(num_departments) FROM comp WHERE complete))), 0.6), 0.95)
+              ELSE c.purchase_cost END AS cost_filled
+  FROM comp c LEFT JOIN ratios ON ratios.project_type = c.project_type
+),
+last_incomplete AS (
+  SELECT project_code,
+         arg_max(contract_price, (CASE WHEN project_type = 'GS' THEN 0 ELSE 1 END, source, row_index)) AS lp,
+         arg_max(cost_filled, (CASE WHEN project_type = 'GS' THEN 0 ELSE 1 END, source, row_index)) AS lc
+  FROM filled WHERE NOT complete GROUP BY project_code
+)
+SELECT f.project_type, f.source, f.row_index, f.project_code,
+       coalesce(l.lp, f.contract_price) AS contract_price, coalesce(l.lc, f.cost_filled) AS purchase_cost
+FROM filled f LEFT JOIN last_incomplete l ON l.project_code = f.project_code
+"""

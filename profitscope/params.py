@@ -25,8 +25,9 @@ class AnalysisParams:
     # fewer passes for deep trees, same forest.
     forest_max_memory_mb: int = 1024
     forest_cache_node_ids: bool = True
-    # Training rows are laid out in this many partitions so that a fit is repeatable.
-    forest_partitions: int = 8
+    # Training rows are laid out in ceil(rows / this) partitions in a fixed order, so a
+    # fit is repeatable for the same data and its parallelism grows with the data.
+    forest_rows_per_partition: int = 200_000
 
     # Cost imputation from the type's cost ratio, adjusted per department above the mean.
     default_cost_ratio: float = 0.8
