@@ -87,3 +87,17 @@ def test_report_log_row_parses(spark, scratch):
     parsed = json.loads(row["summary"])
     assert set(parsed) == {"overview", "key_findings", "financial_highlights"}
     assert parsed["overview"]["total_projects"] == 3
+
+
+def test_period_reads_prune_date_partitions(spark, scratch, capsys):
+    a = _analysis(spark, scratch, "prune")
+    target = f"{scratch}/history-prune"
+    snapshots.append_financial_snapshot(a.financial_summary, target, dt.date(2024, 8, 31))
+    snapshots.append_financial_snapshot(a.financial_summary, target, dt.date(2024, 9, 15))
+    snap = snapshots.read_history(spark, target, snapshots.FINANCIAL_TABLE)
+    in_range = period.in_period(snap, "2024-09-01", "2024-09-30")
+    capsys.readouterr()
+    in_range.explain()
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(report_date" in plan
+    assert in_range.count() == 3
