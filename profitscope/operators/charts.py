@@ -161,6 +161,18 @@ def project_scatter(fs: DataFrame) -> DataFrame:
     )
 
 
+def share_of_total(df: DataFrame, key: str, value: str | None = None) -> DataFrame:
+    """Pie-chart data: per ``key``, the count (or the sum of ``value``) and its percentage.
+
+    The percentage is NULL when the total is 0. The window runs over one row per key.
+    """
+    measure = F.count(F.lit(1)) if value is None else F.sum(value)
+    name = "count" if value is None else value
+    per_key = df.groupBy(key).agg(measure.alias(name))
+    total = F.sum(name).over(Window.partitionBy())
+    return per_key.select(key, name, (ratio(F.col(name), total) * 100).alias("share"))
+
+
 def gs_status_shares(fs: DataFrame) -> DataFrame:
     """GS project count per status and its percentage of all GS rows."""
     per_status = fs.where(F.col("project_type") == "GS").groupBy("status").agg(

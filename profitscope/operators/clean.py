@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profitscope.functions.text import extract_project_code, parse_amount
+from profitscope.operators.ranking import with_positions
 
 PROJECT_COLUMNS = [
     "project_type",
@@ -51,6 +52,15 @@ def rename_by_position(raw: DataFrame, names: list[str], keep: tuple[str, ...] =
     return raw.select(*kept, *[F.col(c).alias(n) for c, n in zip(cells, names)])
 
 
+def with_row_index(df: DataFrame, order_by: list[Column]) -> DataFrame:
+    """Add ``row_index``: the 1-based position of each row within its ``source``.
+
+    For raw rows that arrive without positions. The positions come from a
+    distributed sort, so a source with a third of all rows is split over tasks.
+    """
+    return with_positions(df, order_by, by=["source"], name="row_index")
+
+
 def clean_timesheet(raw: DataFrame, prefixes: tuple[str, ...] = ("GS", "ISS")) -> DataFrame:
     """Extract each row's project code and parse its hours, dropping no row.
 

@@ -115,3 +115,18 @@ def test_no_timesheet_row_is_dropped(analysis):
     assert codes == ["GS240001-BJ01", "GS240001-BJ01", "GS240001-BJ01", "ISS24001-SH01", "ISS24001-SH01",
                      "GS240002-BJ02改造", None, "GS240003-BJ03"]
     assert ts.where(F.col("hours") == 0).count() == 1
+
+
+def test_share_of_total_and_row_index(spark, analysis):
+    shares = {r["status"]: r for r in charts.share_of_total(
+        analysis.financial_summary.where(F.col("project_type") == "GS"), "status").collect()}
+    assert sum(r["share"] for r in shares.values()) == pytest.approx(100)
+    assert shares["Success"]["count"] == 1
+    by_hours = {r["department"]: r["share"] for r in charts.share_of_total(
+        analysis.department_summary, "department", "total_hours").collect()}
+    assert by_hours["采购部"] == pytest.approx(20 / 57 * 100)
+    from profitscope.operators.clean import with_row_index
+
+    raw = analysis.inputs.timesheet.drop("row_index")
+    indexed = with_row_index(raw, [F.col("date_text"), F.col("project"), F.col("department")])
+    assert sorted(r["row_index"] for r in indexed.collect()) == list(range(1, len(TIMESHEET) + 1))
