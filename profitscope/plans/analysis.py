@@ -89,10 +89,9 @@ def run_analysis(
     Any failing step raises and fails the run.
     """
     spark = a.spark
-    write_table(a.financial_summary.select(*FINANCIAL_COLUMNS), f"{out}/financial_summary")
-    write_table(a.department_summary, f"{out}/department_summary")
-    fs = spark.read.parquet(f"{out}/financial_summary")
-    ds = spark.read.parquet(f"{out}/department_summary")
+    a.write_summaries(out)
+    fs = a.financial_summary.select(*FINANCIAL_COLUMNS)
+    ds = a.department_summary
     written: list[tuple[str, str]] = []
     _write(bundles.efficiency_analysis(fs, a.params), out, written, "efficiency_analysis", "json")
     _write(bundles.profitability_analysis(fs, a.params), out, written, "profitability_analysis", "json")
