@@ -231,24 +231,24 @@ def custom_report(spark: SparkSession, folder: str) -> DataFrame:
 # Departments.
 
 def department_productivity(spark: SparkSession, folder: str) -> DataFrame:
-    return departments.department_productivity(_written(spark, folder).department_summary)
+    return departments.department_productivity(_median(spark, folder).department_summary)
 
 
 def overloaded_departments(spark: SparkSession, folder: str) -> DataFrame:
-    a = _written(spark, folder)
+    a = _median(spark, folder)
     return departments.overloaded_departments(a.department_summary, a.params.overload_factor)
 
 
 def most_efficient_department(spark: SparkSession, folder: str) -> DataFrame:
-    return departments.most_efficient_department(_written(spark, folder).department_summary)
+    return departments.most_efficient_department(_median(spark, folder).department_summary)
 
 
 def departments_by_cost(spark: SparkSession, folder: str) -> DataFrame:
-    return departments.departments_by_cost(_written(spark, folder).department_summary)
+    return departments.departments_by_cost(_median(spark, folder).department_summary)
 
 
 def department_rankings(spark: SparkSession, folder: str) -> DataFrame:
-    ranked = departments.department_rankings(_written(spark, folder).department_summary)
+    ranked = departments.department_rankings(_median(spark, folder).department_summary)
     return _materialised(ranked, "department_rankings")
 
 
@@ -258,7 +258,7 @@ def department_efficiency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def department_hour_shares(spark: SparkSession, folder: str) -> DataFrame:
-    return departments.department_hour_shares(_written(spark, folder).department_summary)
+    return departments.department_hour_shares(_median(spark, folder).department_summary)
 
 
 # Reports.
