@@ -35,7 +35,9 @@ GRAM = 20
 RUN = 64
 #: Bytes of a shard at most: two ranks and a position then fit into one 64-bit sort key.
 SHARD = (1 << 21) - 2
-_RUNS = np.dtype([("start", "<i4"), ("count", "<i4"), ("anchor", "<u8")])
+_RUNS = np.dtype([("start", "<i4"), ("count", "u1"), ("anchor", "<u4")])
+#: Anchors are compared over the corpus by 48 bits, sent as three numbers of 16, and among shared runs by the lower 32.
+_ANCHOR = np.dtype(("<u2", (3,)))
 _LONE, _SHARED, _WITNESS = 0, 1, 2
 _NO_ID = (1 << 63) - 1
 
@@ -62,7 +64,7 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     pieces = -(-counts // RUN)
     first = np.repeat(starts, pieces) + RUN * ragged(np.zeros(len(pieces), np.int64), pieces)
     counts = np.minimum(np.repeat(starts + counts, pieces) - first, RUN)
-    return first, counts, least[first]
+    return first, counts, least[first] & np.uint64((1 << 48) - 1)
 
 
 def _deal(part: np.ndarray, columns: dict[str, np.ndarray], sizes: np.ndarray | None = None, data: np.ndarray | None = None) -> pa.RecordBatch:
@@ -73,7 +75,8 @@ def _deal(part: np.ndarray, columns: dict[str, np.ndarray], sizes: np.ndarray |
     arrays = [pa.array(part[order][heads].astype(np.int32))]
     for values in columns.values():
         held = np.ascontiguousarray(values[order])
-        arrays.append(pa.Array.from_buffers(pa.binary(), len(heads), [None, pa.py_buffer((bounds * held.itemsize).astype(np.int32)), pa.py_buffer(held)]))
+        width = held.nbytes // len(held)
+        arrays.append(pa.Array.from_buffers(pa.binary(), len(heads), [None, pa.py_buffer((bounds * width).astype(np.int32)), pa.py_buffer(held)]))
     if data is not None:
         ends = np.concatenate([[0], np.cumsum(sizes[order])])
         text = data[ragged((np.cumsum(sizes) - sizes)[order], sizes[order])]
@@ -121,30 +124,32 @@ def _send_anchors(parts: int):
                 done += len(block)
                 if not len(first):
                     continue
-                runs = np.empty(len(first), _RUNS)
-                runs["start"], runs["count"], runs["anchor"] = first - offsets[row], counts, anchors
                 repeated = _first_of_equal(anchors, ids)[1] > 1
-                witness = runs[repeated][np.unique(anchors[repeated], return_index=True)[1]]
-                runs, ids = np.concatenate([runs, witness]), np.concatenate([ids, np.zeros(len(witness), np.int64)])
+                witness = np.unique(anchors[repeated])
                 kind = np.concatenate([np.where(repeated, _SHARED, _LONE), np.full(len(witness), _WITNESS)]).astype(np.uint8)
-                part = np.where(kind == _SHARED, mixed(ids.view(np.uint64)), runs["anchor"]) % np.uint64(parts)
-                yield _deal(part.astype(np.int64), {"anchors": runs["anchor"], "ids": ids, "starts": runs["start"], "counts": runs["count"].astype(np.uint8), "kinds": kind})
+                none = np.zeros(len(witness), np.int64)
+                anchors, ids = np.concatenate([anchors, witness]), np.concatenate([ids, none])
+                starts, counts = np.concatenate([first - offsets[row], none]), np.concatenate([counts, none])
+                part = np.where(kind == _SHARED, mixed(ids.view(np.uint64)), anchors) % np.uint64(parts)
+                packed = anchors.view("<u2").reshape(-1, 4)[:, :3]
+                yield _deal(part.astype(np.int64), {"anchors": packed, "ids": ids, "starts": starts.astype(np.int32), "counts": counts.astype(np.uint8), "kinds": kind})
 
     return send
 
 
 def _find_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Step 1, in a partition: the runs whose anchor occurs elsewhere too, by document."""
-    records = _gathered(batches, {"anchors": np.uint64, "ids": np.int64, "starts": np.int32, "counts": np.uint8, "kinds": np.uint8})
+    records = _gathered(batches, {"anchors": _ANCHOR, "ids": np.int64, "starts": np.int32, "counts": np.uint8, "kinds": np.uint8})
     if records is None:
         return
     anchors, ids, starts, counts, kinds = records
+    anchors = anchors.astype(np.uint64) @ np.array([1, 1 << 16, 1 << 32], np.uint64)
     shared = kinds == _SHARED
     open_ = np.flatnonzero(~shared)
     if len(open_):
         shared[open_] = (_first_of_equal(anchors[open_], ids[open_])[1] > 1) & (kinds[open_] == _LONE)
     runs = np.empty(int(shared.sum()), _RUNS)
-    runs["start"], runs["count"], runs["anchor"] = starts[shared], counts[shared], anchors[shared]
+    runs["start"], runs["count"], runs["anchor"] = starts[shared], counts[shared], anchors[shared] & np.uint64((1 << 32) - 1)
     yield _by_document(ids[shared], runs, "runs")
 
 
@@ -169,7 +174,7 @@ def _send_text(parts: int):
                 settled = _first_of_equal(span_hashes(data, first, first + sizes) + sizes.astype(np.uint64), ids)[0] < ids
                 part = np.where(settled, mixed(ids.view(np.uint64)), runs["anchor"]) % np.uint64(parts)
                 sent = np.where(settled, 0, sizes)
-                yield _deal(part.astype(np.int64), {"anchors": runs["anchor"], "ids": ids, "starts": runs["start"], "counts": runs["count"].astype(np.uint8), "kinds": settled.astype(np.uint8)}, sent, data[ragged(first, sent)])
+                yield _deal(part.astype(np.int64), {"anchors": runs["anchor"], "ids": ids, "starts": runs["start"], "counts": runs["count"], "kinds": settled.astype(np.uint8)}, sent, data[ragged(first, sent)])
 
     return send
 
@@ -295,7 +300,7 @@ def _settle_copies(open_: np.ndarray, anchors: np.ndarray, ids: np.ndarray, cont
 
 def _find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Step 2, in a partition: the spans to remove, by document."""
-    records = _gathered(batches, {"anchors": np.uint64, "ids": np.int64, "starts": np.int32, "counts": np.uint8, "kinds": np.uint8, "data": np.uint8})
+    records = _gathered(batches, {"anchors": np.uint32, "ids": np.int64, "starts": np.int32, "counts": np.uint8, "kinds": np.uint8, "data": np.uint8})
     if records is None:
         return
     anchors, ids, starts, counts, kinds, text = records
@@ -348,7 +353,9 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     anchors = keyed.mapInArrow(_send_anchors(parts), f"part int, {columns}").repartitionById(parts, "part")
     runs = anchors.mapInArrow(_find_shared, "id long, runs binary").groupBy("id").agg(F.collect_list("runs").alias("runs"))
     dealt = docs.select(identity.alias("_id"), *docs.columns).repartition(parts, "_id")
-    shared = dealt.select(F.col("_id").alias("id"), F.col(text).alias("text")).join(runs, "id")
+    # All columns go along, so that this branch and the result read one and the same exchange of the documents.
+    shared = dealt.join(runs, F.col("_id") == runs["id"]).select("runs", *[F.col(name).alias(f"_{k}") for k, name in enumerate(dealt.columns)])
+    shared = shared.withColumnsRenamed({"_0": "id", f"_{1 + docs.columns.index(text)}": "text"})
     texts = shared.mapInArrow(_send_text(parts), f"part int, {columns}, data binary").repartitionById(parts, "part")
     spans = texts.mapInArrow(_find_windows, "id long, spans binary").groupBy(F.col("id").alias("_id")).agg(F.collect_list("spans").alias("_spans"))
     return dealt.join(spans, "_id", "left").drop("_id")
