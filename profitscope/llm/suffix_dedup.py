@@ -1,15 +1,16 @@
 """Removing passages that an earlier document already has, found with suffix arrays.
 
-A passage is any ``SPAN`` bytes. All windows of that length whose least inner
-gram hash (their anchor) is the same go to one partition, so equal windows
-always meet. Three steps, in one plan:
-
-1. Anchors that occur once in the corpus are set aside; most text ends here.
-2. The text around the others is dealt out by anchor. Each partition is cut
-   into shards of bounded size. A shard's suffix array comes from
-   Larsson-Sadakane refinement and its common prefixes from Kasai's method;
-   suffixes that share ``SPAN`` bytes are neighbours there. An anchor that
-   goes on in the next shard is merged by binary search in the shards before.
+A passage is any ``SPAN`` bytes. Neighbouring windows of that length whose least
+inner gram hash (their anchor) is the same form a run, and runs go to partitions
+by their anchor, so equal windows always meet. Three steps, in one plan:
+
+1. Runs meet as two hashes, of anchor and content. Whole copies of an earlier
+   run are settled; runs whose anchor has no other content match nothing.
+2. The rest, runs that overlap in part at most, meet with their text. Each
+   partition is cut into shards of bounded size. A shard's suffix array comes
+   from Larsson-Sadakane refinement and its common prefixes from Kasai's
+   method; suffixes that share ``SPAN`` bytes are neighbours there. An anchor
+   that goes on in the next shard is merged by binary search in the shards before.
 3. The windows found are cut out of their documents.
 
 Copies within a batch are settled there, so a passage that many documents
@@ -36,9 +37,8 @@ RUN = 64
 #: Bytes of a shard at most: two ranks and a position then fit into one 64-bit sort key.
 SHARD = (1 << 21) - 2
 _RUNS = np.dtype([("start", "<i4"), ("count", "u1"), ("anchor", "<u4")])
-#: Anchors are compared over the corpus by 48 bits, sent as three numbers of 16, and among shared runs by the lower 32.
-_ANCHOR = np.dtype(("<u2", (3,)))
-_LONE, _SHARED, _WITNESS = 0, 1, 2
+#: Anchor and content of a run, 48 bits each, sent as six numbers of 16 bits.
+_KEY = np.dtype(("<u2", (6,)))
 _NO_ID = (1 << 63) - 1
 
 
@@ -109,9 +109,13 @@ def _first_of_equal(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.n
     return least, number
 
 
-def _send_anchors(parts: int):
-    """Step 1: every run's anchor to the anchor's partition. Anchors repeated within a batch are shared already:
-    one witness of them goes there, and the runs themselves to a partition of their document."""
+def _spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The bytes that runs of windows cover, as pairs of 32-bit numbers in one of 64."""
+    return np.ascontiguousarray(np.stack([starts, starts + counts + (SPAN - 1)], axis=1).astype(np.int32)).view(np.int64).ravel()
+
+
+def _send_runs(parts: int):
+    """Step 1: all runs to their anchor's partition; those settled within the batch to one of their document's."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,57 +128,56 @@ def _send_anchors(parts: int):
                 done += len(block)
                 if not len(first):
                     continue
-                repeated = _first_of_equal(anchors, ids)[1] > 1
-                witness = np.unique(anchors[repeated])
-                kind = np.concatenate([np.where(repeated, _SHARED, _LONE), np.full(len(witness), _WITNESS)]).astype(np.uint8)
-                none = np.zeros(len(witness), np.int64)
-                anchors, ids = np.concatenate([anchors, witness]), np.concatenate([ids, none])
-                starts, counts = np.concatenate([first - offsets[row], none]), np.concatenate([counts, none])
-                part = np.where(kind == _SHARED, mixed(ids.view(np.uint64)), anchors) % np.uint64(parts)
-                packed = anchors.view("<u2").reshape(-1, 4)[:, :3]
-                yield _deal(part.astype(np.int64), {"anchors": packed, "ids": ids, "starts": starts.astype(np.int32), "counts": counts.astype(np.uint8), "kinds": kind})
+                content = span_hashes(data, first, first + counts + SPAN - 1)
+                settled = _first_of_equal(content, ids)[0] < ids
+                part = np.where(settled, mixed(ids.view(np.uint64)), anchors) % np.uint64(parts)
+                keys = np.concatenate([x.view("<u2").reshape(-1, 4)[:, :3] for x in (anchors, content)], axis=1)
+                yield _deal(part.astype(np.int64), {"keys": keys, "ids": ids, "starts": (first - offsets[row]).astype(np.int32), "counts": counts.astype(np.uint8), "settled": settled.astype(np.uint8)})
 
     return send
 
 
-def _find_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Step 1, in a partition: the runs whose anchor occurs elsewhere too, by document."""
-    records = _gathered(batches, {"anchors": _ANCHOR, "ids": np.int64, "starts": np.int32, "counts": np.uint8, "kinds": np.uint8})
+def _settle_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Step 1, in a partition: the spans of settled runs, and the runs whose anchor has several contents, by document."""
+    records = _gathered(batches, {"keys": _KEY, "ids": np.int64, "starts": np.int32, "counts": np.uint8, "settled": np.uint8})
     if records is None:
         return
-    anchors, ids, starts, counts, kinds = records
-    anchors = anchors.astype(np.uint64) @ np.array([1, 1 << 16, 1 << 32], np.uint64)
-    shared = kinds == _SHARED
-    open_ = np.flatnonzero(~shared)
-    if len(open_):
-        shared[open_] = (_first_of_equal(anchors[open_], ids[open_])[1] > 1) & (kinds[open_] == _LONE)
-    runs = np.empty(int(shared.sum()), _RUNS)
-    runs["start"], runs["count"], runs["anchor"] = starts[shared], counts[shared], anchors[shared] & np.uint64((1 << 32) - 1)
-    yield _by_document(ids[shared], runs, "runs")
+    keys, ids, starts, counts, settled = records
+    anchors, content = (keys[:, k : k + 3].astype(np.uint64) @ np.array([1, 1 << 16, 1 << 32], np.uint64) for k in (0, 3))
+    settled, rivals = settled.astype(bool), np.zeros(0, np.int64)
+    left = np.flatnonzero(~settled)
+    if len(left):
+        both = mixed(anchors) + content
+        settled[left] = _first_of_equal(both[left], ids[left])[0] < ids[left]
+        left = left[~settled[left]]
+        texts = left[np.unique(both[left], return_index=True)[1]]
+        several = np.unique(anchors[texts][_first_of_equal(anchors[texts], ids[texts])[1] > 1])
+        rivals = left[np.isin(anchors[left], several)]
+    runs = np.empty(len(rivals), _RUNS)
+    runs["start"], runs["count"], runs["anchor"] = starts[rivals], counts[rivals], anchors[rivals] & np.uint64((1 << 32) - 1)
+    for name, other, of, values in (("spans", "runs", ids[settled], _spans(starts[settled], counts[settled].astype(np.int64))), ("runs", "spans", ids[rivals], runs)):
+        found = _by_document(of, values, name)
+        columns = {"id": found["id"], name: found[name], other: pa.nulls(found.num_rows, pa.binary())}
+        yield pa.RecordBatch.from_pydict({k: columns[k] for k in ("id", "spans", "runs")})
 
 
 def _send_text(parts: int):
-    """Step 2: the text of shared runs to their anchor's partition. Of equal runs in a batch only those of the
-    smallest document go; the others are settled and go, without text, to a partition of their document."""
+    """Step 2: the text of runs that may overlap others in part, to their anchor's partition."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done, all_ids, all_runs = 0, batch["id"].to_numpy(), batch["runs"].to_pylist()
+            done, all_ids, found = 0, batch["id"].to_numpy(), batch["found"].to_pylist()
             for block in blocks(batch["text"]):
                 data, offsets = text_bytes(block)
-                own = [np.frombuffer(b"".join(x), _RUNS) for x in all_runs[done : done + len(block)]]
+                own = [np.frombuffer(b"".join(x["runs"] for x in rows if x["runs"]), _RUNS) for rows in found[done : done + len(block)]]
                 row = np.repeat(np.arange(len(block)), [len(x) for x in own])
                 runs, ids = np.concatenate(own), all_ids[done : done + len(block)][row]
                 done += len(block)
                 first, sizes = offsets[row] + runs["start"], runs["count"].astype(np.int64) + SPAN - 1
                 fits = first + sizes <= offsets[row + 1]  # not so if rows of one id have several texts
                 runs, ids, first, sizes = runs[fits], ids[fits], first[fits], sizes[fits]
-                if not len(runs):
-                    continue
-                settled = _first_of_equal(span_hashes(data, first, first + sizes) + sizes.astype(np.uint64), ids)[0] < ids
-                part = np.where(settled, mixed(ids.view(np.uint64)), runs["anchor"]) % np.uint64(parts)
-                sent = np.where(settled, 0, sizes)
-                yield _deal(part.astype(np.int64), {"anchors": runs["anchor"], "ids": ids, "starts": runs["start"], "counts": runs["count"], "kinds": settled.astype(np.uint8)}, sent, data[ragged(first, sent)])
+                if len(runs):
+                    yield _deal((runs["anchor"] % np.uint32(parts)).astype(np.int64), {"anchors": runs["anchor"], "ids": ids, "starts": runs["start"], "counts": runs["count"]}, sizes, data[ragged(first, sizes)])
 
     return send
 
@@ -282,49 +285,21 @@ def seen_before(text: np.ndarray, sizes: np.ndarray, anchors: np.ndarray, ids: n
     return found
 
 
-def _settle_copies(open_: np.ndarray, anchors: np.ndarray, ids: np.ndarray, content: np.ndarray, settled: np.ndarray) -> np.ndarray:
-    """Settle copies of a run in later documents, and return which of the other runs have no rival.
-
-    A run whose anchor has no other text left can't share a window with any, so only runs that overlap in
-    part go on to the suffix arrays.
-    """
-    alone = np.zeros(len(ids), bool)
-    if len(open_):
-        settled[open_] = _first_of_equal(content[open_], ids[open_])[0] < ids[open_]
-        open_ = open_[~settled[open_]]
-        texts = open_[np.unique(content[open_], return_index=True)[1]]
-        rivals = np.unique(anchors[texts][_first_of_equal(anchors[texts], ids[texts])[1] > 1])
-        alone[open_] = ~np.isin(anchors[open_], rivals)
-    return alone
-
-
 def _find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Step 2, in a partition: the spans to remove, by document."""
-    records = _gathered(batches, {"anchors": np.uint32, "ids": np.int64, "starts": np.int32, "counts": np.uint8, "kinds": np.uint8, "data": np.uint8})
+    records = _gathered(batches, {"anchors": np.uint32, "ids": np.int64, "starts": np.int32, "counts": np.uint8, "data": np.uint8})
     if records is None:
         return
-    anchors, ids, starts, counts, kinds, text = records
-    settled, sizes = kinds == 1, np.where(kinds == 1, 0, counts.astype(np.int64) + SPAN - 1)
+    anchors, ids, starts, counts, text = records
+    order, sizes = np.lexsort((ids, anchors)), counts.astype(np.int64) + SPAN - 1
+    text = text[ragged((np.cumsum(sizes) - sizes)[order], sizes[order])]
+    anchors, ids, starts, sizes = anchors[order], ids[order], starts[order], sizes[order]
+    found = np.flatnonzero(seen_before(text, sizes, anchors, ids))
     begins = np.cumsum(sizes) - sizes
-    alone = _settle_copies(np.flatnonzero(~settled), anchors, ids, span_hashes(text, begins, begins + sizes), settled)
-    spans = [np.stack([starts[settled], starts[settled] + counts[settled].astype(np.int32) + SPAN - 1], axis=1)]
-    owners = [ids[settled]]
-    order = np.lexsort((ids, anchors))
-    order = order[~(settled | alone)[order]]
-    if len(order):
-        text = text[ragged(begins[order], sizes[order])]
-        sizes = sizes[order]
-        found = np.flatnonzero(seen_before(text, sizes, anchors[order], ids[order]))
-        begins = np.cumsum(sizes) - sizes
-        run = np.searchsorted(begins, found, "right") - 1
-        head = np.flatnonzero((np.diff(found, prepend=-2) != 1) | (np.diff(run, prepend=-1) != 0))
-        if len(head):
-            tail = np.append(head[1:], len(found)) - 1
-            shift = starts[order][run[head]] - begins[run[head]]
-            spans.append(np.stack([found[head] + shift, found[tail] + shift + SPAN], axis=1).astype(np.int32))
-            owners.append(ids[order][run[head]])
-    spans = np.ascontiguousarray(np.concatenate(spans).astype(np.int32)).view(np.int64).ravel()
-    yield _by_document(np.concatenate(owners), spans, "spans")
+    run = np.searchsorted(begins, found, "right") - 1
+    head = np.flatnonzero((np.diff(found, prepend=-2) != 1) | (np.diff(run, prepend=-1) != 0))
+    if len(head):
+        yield _by_document(ids[run[head]], _spans(found[head] - begins[run[head]] + starts[run[head]], np.diff(np.append(head, len(found)))), "spans")
 
 
 def _merged(spans: list[bytes] | None) -> tuple[np.ndarray, np.ndarray]:
@@ -339,26 +314,27 @@ def _merged(spans: list[bytes] | None) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Add ``spans`` (array of binary, null if none) to the documents: the bytes that an earlier document has too.
+    """Add ``_spans`` (array of binary) to the documents: the bytes that an earlier document has too.
 
     Every ``SPAN``-byte string is judged on the input: it goes if it also starts in a document of smaller key.
     Rows that share a key don't count as earlier than each other; rows without a key come last.
-    Clashing columns named id, runs or spans are not touched: only ``_spans`` is added.
     """
-    spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    columns = "anchors binary, ids binary, starts binary, counts binary, kinds binary"
-    identity = F.coalesce(F.col(key).cast("long"), F.lit(_NO_ID)).alias("id")
-    keyed = docs.select(identity, F.col(text).alias("text")).where(F.octet_length("text") >= SPAN)
-    anchors = keyed.mapInArrow(_send_anchors(parts), f"part int, {columns}").repartitionById(parts, "part")
-    runs = anchors.mapInArrow(_find_shared, "id long, runs binary").groupBy("id").agg(F.collect_list("runs").alias("runs"))
-    dealt = docs.select(identity.alias("_id"), *docs.columns).repartition(parts, "_id")
-    # All columns go along, so that this branch and the result read one and the same exchange of the documents.
-    shared = dealt.join(runs, F.col("_id") == runs["id"]).select("runs", *[F.col(name).alias(f"_{k}") for k, name in enumerate(dealt.columns)])
-    shared = shared.withColumnsRenamed({"_0": "id", f"_{1 + docs.columns.index(text)}": "text"})
-    texts = shared.mapInArrow(_send_text(parts), f"part int, {columns}, data binary").repartitionById(parts, "part")
-    spans = texts.mapInArrow(_find_windows, "id long, spans binary").groupBy(F.col("id").alias("_id")).agg(F.collect_list("spans").alias("_spans"))
-    return dealt.join(spans, "_id", "left").drop("_id")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    identity = F.coalesce(F.col(key).cast("long"), F.lit(_NO_ID))
+    records = "part int, {} binary, ids binary, starts binary, counts binary, {} binary"
+    keyed = docs.select(identity.alias("id"), F.col(text).alias("text")).where(F.octet_length("text") >= SPAN)
+    sent = keyed.mapInArrow(_send_runs(parts), records.format("keys", "settled")).repartitionById(parts, "part")
+    found = sent.mapInArrow(_settle_runs, "id long, spans binary, runs binary").groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("spans", "runs")).alias("_found"))
+    dealt = docs.select(identity.alias("_id"), *docs.columns).repartition(parts, "_id").join(found, "_id", "left")
+    # All columns go along, so that this branch and the result read the same exchanges.
+    rivals = dealt.where(F.exists("_found", lambda x: x["runs"].isNotNull()))
+    rivals = rivals.select(*[F.col(name).alias(f"_{k}") for k, name in enumerate(rivals.columns)])
+    rivals = rivals.withColumnsRenamed({"_0": "id", f"_{1 + docs.columns.index(text)}": "text", f"_{len(docs.columns) + 1}": "found"})
+    texts = rivals.mapInArrow(_send_text(parts), records.format("anchors", "data")).repartitionById(parts, "part")
+    windows = texts.mapInArrow(_find_windows, "id long, spans binary").groupBy(F.col("id").alias("_id")).agg(F.collect_list("spans").alias("_windows"))
+    settled = F.transform(F.filter("_found", lambda x: x["spans"].isNotNull()), lambda x: x["spans"])
+    none = F.array().cast("array<binary>")
+    return dealt.join(windows, "_id", "left").withColumn("_spans", F.concat(F.coalesce(settled, none), F.coalesce("_windows", none))).drop("_id", "_found", "_windows")
 
 
 def removal(text: str = "text", spans: str = "_spans"):
