@@ -7,33 +7,38 @@ from pyspark.sql import functions as F
 
 from profitscope.functions.numeric import ratio
 from profitscope.functions.text import week_label
-from profitscope.operators.ranking import exact_quantiles
+from profitscope.operators.ranking import exact_quantiles, with_positions
 from profitscope.operators.summary import FINANCIAL_SUMMARY_MEDIAN_CTE
 
 IDENTITY = ["project_type", "source", "row_index"]
 BOX_PROBABILITIES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
+def with_week_numbers(per_week: DataFrame) -> DataFrame:
+    """Add the numbers in ``week_label`` as week_month and week_day, for a calendar sort."""
+    parts = F.split(F.col("week_label"), "/")
+    return per_week.select(
+        "week_label",
+        "total_hours",
+        "num_projects",
+        parts.getItem(0).try_cast("int").alias("week_month"),
+        parts.getItem(1).try_cast("int").alias("week_day"),
+    )
+
+
 def weekly_activity(ts: DataFrame) -> DataFrame:
-    """Hours and distinct codes per week label, in text order of the label.
+    """Hours and distinct codes per week label, with the label's position in text order.
 
     The label is the first "M/d" of the date text; rows without one are left out.
-    ``week_month`` and ``week_day`` give the label's numbers for a calendar sort.
     """
-    labelled = ts.select(week_label(F.col("date_text")).alias("week"), "project_code", "hours").where(
-        F.col("week").isNotNull()
+    labelled = ts.select(week_label(F.col("date_text")).alias("week_label"), "project_code", "hours").where(
+        F.col("week_label").isNotNull()
     )
-    per_week = labelled.groupBy("week").agg(
+    per_week = labelled.groupBy("week_label").agg(
         F.sum("hours").alias("total_hours"), F.count_distinct("project_code").alias("num_projects")
     )
-    parts = F.split(F.col("week"), "/")
-    return per_week.select(
-        "week",
-        "total_hours",
-        "num_projects",
-        parts.getItem(0).try_cast("int").alias("week_month"),
-        parts.getItem(1).try_cast("int").alias("week_day"),
-    )
+    ranked = with_positions(with_week_numbers(per_week), [F.col("week_label")])
+    return ranked.withColumn("position", F.col("position").cast("int"))
 
 
 def profit_histogram(fs: DataFrame, bins: int = 30) -> DataFrame:

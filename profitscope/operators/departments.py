@@ -26,6 +26,19 @@ def department_productivity(ds: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_names(names: Sequence[str], taken: set[str]) -> list[str]:
+    """Column names that differ whatever their case: repeats get a number, as in "BIM (2)"."""
+    taken, out = set(taken), []
+    for name in names:
+        new, number = name, 1
+        while new.lower() in taken:
+            number += 1
+            new = f"{name} ({number})"
+        taken.add(new.lower())
+        out.append(new)
+    return out
+
+
 def project_department_matrix(code_dept: DataFrame, departments: Sequence[str] | None = None) -> DataFrame:
     """Hours by project code (rows) and department (one column each); gaps are 0.
 
@@ -38,11 +51,10 @@ def project_department_matrix(code_dept: DataFrame, departments: Sequence[str] |
         r["department"] for r in keyed.select("department").distinct().collect()
     )
     matrix = keyed.groupBy("project_code").pivot("department", values).agg(F.sum("total_hours"))
-    # Department names may differ only in case, which column lookup ignores, so
-    # gaps are filled by position and the exact names are restored afterwards.
+    # Gaps are filled by position, as names may differ only in case, which column lookup ignores.
     slots = [f"_d{i}" for i in range(len(values))]
     filled = matrix.toDF("project_code", *slots).fillna(0.0, subset=slots)
-    return filled.toDF("project_code", *values)
+    return filled.toDF("project_code", *_distinct_names(values, {"project_code"}))
 
 
 def overloaded_departments(ds: DataFrame, factor: float = 1.5) -> DataFrame:

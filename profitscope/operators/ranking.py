@@ -14,6 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from profitscope.sources.checkpoints import materialise
+
 # monotonically_increasing_id puts the partition index in the bits above 33.
 _PARTITION_SHIFT = 33
 _INDEX_MASK = (1 << _PARTITION_SHIFT) - 1
@@ -37,13 +39,16 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def _sorted_runs(df: DataFrame, order_by: Sequence[Column], by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Globally sorted rows tagged (_pid, _idx), and their per-partition runs.
 
+    The sorted rows are stored before they are counted: a second sort could split
+    them at other places, and positions would then repeat and skip.
+
     ``runs`` has one row per (partition, group) run, at most partitions + groups
     rows, with the run's size, its first in-partition index and the number of
     rows of its group in earlier partitions.
     """
     keys = [F.col(c) for c in by] + list(order_by)
     tagged = (
-        df.orderBy(*keys)
+        materialise(df.orderBy(*keys))
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright(F.col("_mid"), _PARTITION_SHIFT))
         .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit(_INDEX_MASK)))
@@ -75,17 +80,11 @@ def with_positions(
     ).drop("_pid", "_idx", "_offset", "_first")
 
 
-# Groups up to this many values are handled by Spark's exact ``percentile``,
-# whose buffer holds a group's values in one task.
-IN_TASK_LIMIT = 1_000_000
-
-
 def exact_quantiles(
     df: DataFrame,
     value: str,
     probabilities: Mapping[str, float],
     by: Sequence[str] = (),
-    in_task_limit: int | None = IN_TASK_LIMIT,
 ) -> DataFrame:
     """Exact linear-interpolation percentiles of ``value`` per group of ``by``.
 
@@ -93,20 +92,10 @@ def exact_quantiles(
     non-NULL values, interpolated between its two neighbours. One output row per
     group; with no ``by`` exactly one row, all NULL when there are no values.
 
-    One count finds the largest group. When it holds at most ``in_task_limit``
-    values, Spark's exact ``percentile`` aggregate computes the result (its
-    buffer of at most that many values is the proven bound). Larger groups, or
-    ``in_task_limit=None``, use a distributed sort: the wanted ranks are located
-    in the small per-partition run table, and only those rows (at most groups x
-    2 x probabilities of them, which bounds the broadcast side) are fetched.
+    The values are sorted once, over all tasks. The wanted ranks are located in the
+    small per-partition run table, and only the rows at those ranks are fetched.
     """
     values = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    if in_task_limit is not None:
-        largest = values.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-        if largest <= in_task_limit:
-            return values.groupBy(*by).agg(
-                *[F.percentile("_v", float(q)).alias(k) for k, q in probabilities.items()]
-            )
     tagged, runs = _sorted_runs(values, [F.col("_v")], by)
     counts = runs.groupBy(*by).agg(F.sum("_cnt").alias("_n"))
     wanted = counts.select(
@@ -137,7 +126,7 @@ def exact_quantiles(
         .where((F.col("_pos") > F.col("_offset")) & (F.col("_pos") <= F.col("_offset") + F.col("_cnt")))
         .select(*by, "_pos", "_pid", (F.col("_first") + F.col("_pos") - F.col("_offset") - 1).alias("_idx"))
     )
-    picked = tagged.select("_pid", "_idx", "_v").join(F.broadcast(located), ["_pid", "_idx"])
+    picked = tagged.select("_pid", "_idx", "_v").join(located, ["_pid", "_idx"])
     # At most 2 x probabilities entries per group.
     by_group = picked.groupBy(*by).agg(
         F.map_from_entries(F.collect_list(F.struct("_pos", "_v"))).alias("_vals")

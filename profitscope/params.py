@@ -27,7 +27,7 @@ class AnalysisParams:
     forest_cache_node_ids: bool = True
     # Training rows are laid out in ceil(rows / this) partitions in a fixed order, so a
     # fit is repeatable for the same data and its parallelism grows with the data.
-    forest_rows_per_partition: int = 200_000
+    forest_rows_per_partition: int = 2_500
 
     # Cost imputation from the type's cost ratio, adjusted per department above the mean.
     default_cost_ratio: float = 0.8

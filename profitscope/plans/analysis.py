@@ -35,7 +35,7 @@ def chart_tables(a: Analysis, fs: DataFrame, ds: DataFrame) -> dict[str, DataFra
         "gs_status_shares": charts.gs_status_shares(fs),
         "top_projects_by_profit": portfolio.top_projects(
             fs, "profit", a.params.top_n,
-            [*portfolio.IDENTITY, "project_code", "project_name", "profit", "profit_margin", "total_hours"],
+            [*portfolio.IDENTITY, "project_code", "project_name", "profit", "total_hours", "profit_margin"],
         ),
         "type_comparison": portfolio.type_comparison(fs),
         "margin_box_stats": box,

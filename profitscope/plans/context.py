@@ -2,16 +2,15 @@
 
 Every report, chart and snapshot reads the same two summaries. ``Analysis``
 builds each intermediate once, lazily, so a job that asks for many outputs plans
-the timesheet scan and shuffle once. ``persist()`` pins the summaries when many
-actions follow, as in the full batch run.
+the timesheet scan and shuffle once. ``write_summaries()`` stores the summaries
+when many actions follow, as in the full batch run.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from profitscope.operators import clean, costing
@@ -28,7 +27,6 @@ class Analysis:
     inputs: Inputs
     params: AnalysisParams = DEFAULT_PARAMS
     strategy: str = "auto"
-    _persisted: list[DataFrame] = field(default_factory=list, repr=False)
 
     @classmethod
     def from_folder(
@@ -102,15 +100,3 @@ class Analysis:
         self.__dict__["financial_summary"] = self.spark.read.parquet(f"{folder}/financial_summary")
         self.__dict__["department_summary"] = self.spark.read.parquet(f"{folder}/department_summary")
         return self
-
-    def persist(self) -> Analysis:
-        """Keep the shared summaries in memory (spilling to disk) for repeated use."""
-        for df in (self.code_department, self.financial_summary, self.department_summary):
-            df.persist(StorageLevel.MEMORY_AND_DISK)
-            self._persisted.append(df)
-        return self
-
-    def unpersist(self) -> None:
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()

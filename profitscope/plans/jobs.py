@@ -22,7 +22,7 @@ from profitscope.plans.context import Analysis
 from profitscope.sources import snapshots
 from profitscope.sources.sinks import write_table
 
-# Fixed inputs of the period and snapshot jobs, so runs are repeatable.
+# Defaults of the period and snapshot jobs; a scheduler passes its own dates.
 PERIOD_START = dt.date(2024, 9, 1)
 PERIOD_END = dt.date(2024, 9, 30)
 REPORT_DATE = dt.date(2024, 9, 30)
@@ -133,39 +133,39 @@ def department_summary(spark: SparkSession, folder: str) -> DataFrame:
 # Portfolio analyses (median-imputed summary).
 
 def efficiency_stats_by_type(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.metric_stats_by_type(_written(spark, folder).financial_summary, "efficiency_score")
+    return portfolio.metric_stats_by_type(_median(spark, folder).financial_summary, "efficiency_score")
 
 
 def profit_stats_by_type(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.metric_stats_by_type(_written(spark, folder).financial_summary, "profit")
+    return portfolio.metric_stats_by_type(_median(spark, folder).financial_summary, "profit")
 
 
 def efficiency_stats_by_status(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.metric_stats_by_status(_written(spark, folder).financial_summary, "efficiency_score")
+    return portfolio.metric_stats_by_status(_median(spark, folder).financial_summary, "efficiency_score")
 
 
 def margin_stats_by_status(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.metric_stats_by_status(_written(spark, folder).financial_summary, "profit_margin")
+    return portfolio.metric_stats_by_status(_median(spark, folder).financial_summary, "profit_margin")
 
 
 def efficiency_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.efficiency_distribution(_written(spark, folder).financial_summary)
+    return portfolio.efficiency_distribution(_median(spark, folder).financial_summary)
 
 
 def efficiency_distribution_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.efficiency_distribution_approx(_written(spark, folder).financial_summary)
+    return portfolio.efficiency_distribution_approx(_median(spark, folder).financial_summary)
 
 
 def overall_profitability(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.overall_profitability(_written(spark, folder).financial_summary)
+    return portfolio.overall_profitability(_median(spark, folder).financial_summary)
 
 
 def type_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.type_comparison(_written(spark, folder).financial_summary)
+    return portfolio.type_comparison(_median(spark, folder).financial_summary)
 
 
 def status_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.status_summary(_written(spark, folder).financial_summary)
+    return portfolio.status_summary(_median(spark, folder).financial_summary)
 
 
 def profit_by_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,15 +173,15 @@ def profit_by_type(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def margin_by_status(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.margin_by_status(_written(spark, folder).financial_summary)
+    return portfolio.margin_by_status(_median(spark, folder).financial_summary)
 
 
 def success_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.success_rate(_written(spark, folder).financial_summary)
+    return portfolio.success_rate(_median(spark, folder).financial_summary)
 
 
 def fail_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.fail_rate(_written(spark, folder).financial_summary)
+    return portfolio.fail_rate(_median(spark, folder).financial_summary)
 
 
 def labor_cost_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,25 +195,25 @@ def financial_highlights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_projects_by_efficiency(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.top_projects(_written(spark, folder).financial_summary, "efficiency_score")
+    return portfolio.top_projects(_median(spark, folder).financial_summary, "efficiency_score")
 
 
 def top_projects_by_profit(spark: SparkSession, folder: str) -> DataFrame:
-    fs = _written(spark, folder).financial_summary
-    cols = [*portfolio.IDENTITY, "project_code", "project_name", "profit", "profit_margin", "total_hours"]
+    fs = _median(spark, folder).financial_summary
+    cols = [*portfolio.IDENTITY, "project_code", "project_name", "profit", "total_hours", "profit_margin"]
     return portfolio.top_projects(fs, "profit", columns=cols)
 
 
 def bottom_projects_by_efficiency(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.bottom_projects(_written(spark, folder).financial_summary, "efficiency_score")
+    return portfolio.bottom_projects(_median(spark, folder).financial_summary, "efficiency_score")
 
 
 def profitable_projects(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.profitable_projects(_written(spark, folder).financial_summary)
+    return portfolio.profitable_projects(_median(spark, folder).financial_summary)
 
 
 def loss_making_projects(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.loss_making_projects(_written(spark, folder).financial_summary)
+    return portfolio.loss_making_projects(_median(spark, folder).financial_summary)
 
 
 def extreme_projects(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,11 +221,11 @@ def extreme_projects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gs_status_listing(spark: SparkSession, folder: str) -> DataFrame:
-    return _materialised(portfolio.status_listing(_written(spark, folder).financial_summary), "gs_status_listing")
+    return _materialised(portfolio.status_listing(_median(spark, folder).financial_summary), "gs_status_listing")
 
 
-def custom_report(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.filter_projects(_written(spark, folder).financial_summary, "GS", "In Progress")
+def custom_report(spark: SparkSession, folder: str, project_type: str = "GS", status: str = "In Progress") -> DataFrame:
+    return portfolio.filter_projects(_median(spark, folder).financial_summary, project_type, status)
 
 
 # Departments.
@@ -273,6 +273,11 @@ def efficiency_analysis(spark: SparkSession, folder: str) -> DataFrame:
     return bundles.efficiency_analysis(a.financial_summary, a.params)
 
 
+def profitability_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    a = _written(spark, folder)
+    return bundles.profitability_analysis(a.financial_summary, a.params)
+
+
 def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
     a = _written(spark, folder)
     return bundles.executive_summary(a.financial_summary, a.department_summary)
@@ -303,19 +308,19 @@ def margin_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def break_even_extent(spark: SparkSession, folder: str) -> DataFrame:
-    return charts.break_even_extent(_written(spark, folder).financial_summary)
+    return charts.break_even_extent(_median(spark, folder).financial_summary)
 
 
 def project_scatter(spark: SparkSession, folder: str) -> DataFrame:
-    return charts.project_scatter(_written(spark, folder).financial_summary)
+    return charts.project_scatter(_median(spark, folder).financial_summary)
 
 
 def gs_status_shares(spark: SparkSession, folder: str) -> DataFrame:
-    return charts.gs_status_shares(_written(spark, folder).financial_summary)
+    return charts.gs_status_shares(_median(spark, folder).financial_summary)
 
 
 def gs_revenue_shares(spark: SparkSession, folder: str) -> DataFrame:
-    return charts.gs_revenue_shares(_written(spark, folder).financial_summary)
+    return charts.gs_revenue_shares(_median(spark, folder).financial_summary)
 
 
 def efficiency_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,69 +340,74 @@ def _snapshots(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return a.inputs.project_snapshots, a.inputs.department_snapshots
 
 
-def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+def read_snapshots(spark: SparkSession, folder: str, start: dt.date = PERIOD_START, end: dt.date = PERIOD_END) -> DataFrame:
     snap, _ = _snapshots(spark, folder)
-    return snapshots.read_snapshots(snap, PERIOD_START, PERIOD_END)
+    return snapshots.read_snapshots(snap, start, end)
 
 
-def period_summary(spark: SparkSession, folder: str) -> DataFrame:
+def period_summary(spark: SparkSession, folder: str, start: dt.date = PERIOD_START, end: dt.date = PERIOD_END) -> DataFrame:
     snap, _ = _snapshots(spark, folder)
-    return period.period_summary(period.in_period(snap, PERIOD_START, PERIOD_END))
+    return period.period_summary(period.in_period(snap, start, end))
 
 
-def period_by_type(spark: SparkSession, folder: str) -> DataFrame:
+def period_by_type(spark: SparkSession, folder: str, start: dt.date = PERIOD_START, end: dt.date = PERIOD_END) -> DataFrame:
     snap, _ = _snapshots(spark, folder)
-    return period.period_by_type(period.in_period(snap, PERIOD_START, PERIOD_END))
+    return period.period_by_type(period.in_period(snap, start, end))
 
 
-def period_by_status(spark: SparkSession, folder: str) -> DataFrame:
+def period_by_status(spark: SparkSession, folder: str, start: dt.date = PERIOD_START, end: dt.date = PERIOD_END) -> DataFrame:
     snap, _ = _snapshots(spark, folder)
-    return period.period_by_status(period.in_period(snap, PERIOD_START, PERIOD_END))
+    return period.period_by_status(period.in_period(snap, start, end))
 
 
-def period_top_departments(spark: SparkSession, folder: str) -> DataFrame:
+def period_top_departments(spark: SparkSession, folder: str, start: dt.date = PERIOD_START, end: dt.date = PERIOD_END) -> DataFrame:
     _, dept = _snapshots(spark, folder)
-    return period.period_top_departments(period.in_period(dept, PERIOD_START, PERIOD_END))
+    return period.period_top_departments(period.in_period(dept, start, end))
 
 
-def loss_alert(spark: SparkSession, folder: str) -> DataFrame:
+def loss_alert(spark: SparkSession, folder: str, start: dt.date = PERIOD_START, end: dt.date = PERIOD_END) -> DataFrame:
     snap, _ = _snapshots(spark, folder)
-    return period.loss_alert(period.in_period(snap, PERIOD_START, PERIOD_END))
+    return period.loss_alert(period.in_period(snap, start, end))
 
 
-def low_efficiency_alert(spark: SparkSession, folder: str) -> DataFrame:
+def low_efficiency_alert(spark: SparkSession, folder: str, start: dt.date = PERIOD_START, end: dt.date = PERIOD_END) -> DataFrame:
     snap, _ = _snapshots(spark, folder)
-    return period.low_efficiency_alert(period.in_period(snap, PERIOD_START, PERIOD_END))
+    return period.low_efficiency_alert(period.in_period(snap, start, end))
 
 
-def period_report(spark: SparkSession, folder: str) -> DataFrame:
+def period_report(spark: SparkSession, folder: str, start: dt.date = PERIOD_START, end: dt.date = PERIOD_END) -> DataFrame:
     snap, dept = _snapshots(spark, folder)
-    report = reports.period_report(snap, dept, PERIOD_START, PERIOD_END)
+    report = reports.period_report(snap, dept, start, end)
     path = scratch_dir(spark, "period_report")
     report.write.mode("overwrite").json(path)
     return report
 
 
-def daily_report(spark: SparkSession, folder: str) -> DataFrame:
+def daily_report(spark: SparkSession, folder: str, run_date: dt.date = DAILY_RUN_DATE) -> DataFrame:
     snap, dept = _snapshots(spark, folder)
-    report = reports.daily_report(snap, dept, DAILY_RUN_DATE)
+    report = reports.daily_report(snap, dept, run_date)
     reports.write_daily_report(report, scratch_dir(spark, "daily_report"))
     return report
 
 
 # The whole batch run.
 
-def analysis_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the batch analysis with snapshots into a new history under the scratch folder."""
+def analysis_run(spark: SparkSession, folder: str, report_date: dt.date = REPORT_DATE, history: str | None = None) -> DataFrame:
+    """Run the batch analysis, append its snapshots to ``history`` and report on the month so far.
+
+    Without a history folder, a new one takes over the given snapshot tables first.
+    """
     a = Analysis.from_folder(spark, folder)
     out = scratch_dir(spark, "analysis_run")
-    return run_analysis(a, f"{out}/reports", snapshot_target=f"{out}/history", report_date=REPORT_DATE)
+    if history is None:
+        history = f"{out}/history"
+        snapshots.import_history(a.inputs.project_snapshots, a.inputs.department_snapshots, history)
+    return run_analysis(a, f"{out}/reports", snapshot_target=history, report_date=report_date)
 
 
-def report_log_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Log the executive summary as a report of type 'executive_summary'."""
+def report_log_append(spark: SparkSession, folder: str, report_date: dt.date = REPORT_DATE, history: str | None = None) -> DataFrame:
+    """Log the executive summary, as a report of type 'executive_summary', in ``history`` (default: a new one)."""
     a = _written(spark, folder)
     summary = bundles.executive_summary(a.financial_summary, a.department_summary)
-    return snapshots.log_report(
-        summary, scratch_dir(spark, "report_log"), "executive_summary", "reports/executive_summary.json", REPORT_DATE
-    )
+    target = history or scratch_dir(spark, "report_log")
+    return snapshots.log_report(summary, target, "executive_summary", "reports/executive_summary.json", report_date)

@@ -1,21 +1,20 @@
-"""Cutting lineage through the session's reliable checkpoint folder."""
+"""Cutting lineage through the session's shared checkpoint folder."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and return a frame that reads the stored result.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, or one in its warehouse where none is set."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", f"{warehouse}/_checkpoints"))
+    return context.getCheckpointDir()
+
 
-    Uses ``checkpoint`` into the shared folder named by ``spark.checkpoint.dir``,
-    which survives lost executors. Without a checkpoint folder the result is
-    persisted in memory and on local disk instead, and recomputed if lost.
-    """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, into the shared checkpoint folder, and return a frame that reads it from there."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from profitscope.sources.checkpoints import materialise
 from profitscope.functions.numeric import to_decimal
 from profitscope.operators.clean import UNKNOWN
 
@@ -104,6 +105,16 @@ def read_history(spark: SparkSession, target: str, table: str) -> DataFrame:
     return df.select(*schema.fieldNames())
 
 
+def import_history(project_snapshots: DataFrame, department_snapshots: DataFrame, target: str) -> None:
+    """Start a history under ``target`` with the rows of existing snapshot tables."""
+    for table, schema, df in (
+        (FINANCIAL_TABLE, FINANCIAL_SNAPSHOT_SCHEMA, project_snapshots),
+        (DEPARTMENT_TABLE, DEPARTMENT_SNAPSHOT_SCHEMA, department_snapshots),
+    ):
+        columns = [df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]
+        df.select(*columns).write.mode("append").partitionBy("report_date").parquet(_table_path(target, table))
+
+
 def _stamp(report_date: dt.date | str | None, created_at: dt.datetime | None) -> tuple[Column, Column]:
     day = F.lit(report_date).cast("date") if report_date is not None else F.current_date()
     stamp = F.lit(created_at).cast("timestamp") if created_at is not None else F.current_timestamp()
@@ -185,7 +196,7 @@ def append_financial_snapshot(
     """
     spark = fs.sparkSession
     create_snapshot_tables(spark, target)
-    stamp = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stamp = created_at or dt.datetime.now(dt.timezone.utc)
     day = report_date or dt.date.today()
     _append(financial_snapshot_rows(fs, day, stamp), target, FINANCIAL_TABLE)
     return _appended(spark, target, FINANCIAL_TABLE, day, stamp)
@@ -200,7 +211,7 @@ def append_department_snapshot(
     """Append the department summary under ``report_date``; return the appended rows."""
     spark = ds.sparkSession
     create_snapshot_tables(spark, target)
-    stamp = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stamp = created_at or dt.datetime.now(dt.timezone.utc)
     day = report_date or dt.date.today()
     _append(department_snapshot_rows(ds, day, stamp), target, DEPARTMENT_TABLE)
     return _appended(spark, target, DEPARTMENT_TABLE, day, stamp)
@@ -221,20 +232,16 @@ def replace_financial_snapshot(
 ) -> DataFrame:
     """Write the summary as the only rows of ``report_date``; return the whole table.
 
-    Uses dynamic partition overwrite: only the one date partition is replaced,
-    and the new files are committed only after every task has written them.
+    The rows are computed and stored first, so a failing summary leaves the table
+    as it was; then the one date's partition is overwritten, by no rows if the
+    summary is empty.
     """
     spark = fs.sparkSession
     create_snapshot_tables(spark, target)
-    stamp = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stamp = created_at or dt.datetime.now(dt.timezone.utc)
     day = report_date or dt.date.today()
-    rows = financial_snapshot_rows(fs, day, stamp)
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_date")
-        .parquet(_table_path(target, FINANCIAL_TABLE))
-    )
+    rows = materialise(financial_snapshot_rows(fs, day, stamp))
+    rows.drop("report_date").write.mode("overwrite").parquet(f"{_table_path(target, FINANCIAL_TABLE)}/report_date={day}")
     return read_history(spark, target, FINANCIAL_TABLE)
 
 
@@ -261,9 +268,9 @@ def log_report(
     """Append one audit row with ``summary`` (a one-row frame) as JSON; return that row."""
     spark = summary.sparkSession
     create_snapshot_tables(spark, target)
-    stamp = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stamp = created_at or dt.datetime.now(dt.timezone.utc)
     day = report_date or dt.date.today()
-    row = summary.select(F.to_json(F.struct(*summary.columns)).alias("summary")).select(
+    row = summary.select(F.to_json(F.struct(*summary.columns), {"ignoreNullFields": "false"}).alias("summary")).select(
         F.lit(report_type).alias("report_type"),
         F.lit(file_path).alias("file_path"),
         "summary",
@@ -283,6 +290,7 @@ __all__ = [
     "create_snapshot_tables",
     "department_snapshot_rows",
     "financial_snapshot_rows",
+    "import_history",
     "log_report",
     "read_history",
     "read_snapshots",

@@ -10,71 +10,39 @@
   current figures of the keys it touched, and ``foreachBatch`` upserts them.
   Writing full values rather than increments makes a replayed batch harmless.
 
-Keyed tables are Parquet folders partitioned by a hash bucket of the key, so an
-upsert rewrites only the buckets the batch touched.
+A keyed table is a Parquet folder with one partition a micro-batch; readers take
+the newest row of each key. Nothing is deleted or replaced but the partition of
+a batch that is replayed, so a crash at any point loses no row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from profitscope.functions.text import week_label
+from profitscope.operators.charts import with_week_numbers
 from profitscope.operators.clean import clean_timesheet
 from profitscope.operators.costing import cost_timesheet
 
-BUCKET = "_bucket"
+BATCH = "_batch"
+PAIR_KEYS = ("week_label", "project_code")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def upsert_by_key(updates: DataFrame, target: str, batch_id: int) -> None:
+    """Insert or replace rows in the keyed table at ``target``: their full values become its newest batch."""
+    updates.write.mode("overwrite").parquet(f"{target}/{BATCH}={batch_id}")
 
 
-def _bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def upsert_by_key(updates: DataFrame, target: str, keys: Sequence[str], buckets: int) -> None:
-    """Insert or replace the rows of ``updates`` in the keyed table at ``target``.
-
-    Only buckets holding an updated key are read and rewritten (dynamic partition
-    overwrite). The merged rows are checkpointed to the session's checkpoint
-    folder before the overwrite, so the write never reads the files it replaces.
-    Keys compare NULL-safely.
-    """
-    spark = updates.sparkSession
-    staged = updates.withColumn(BUCKET, _bucket_of(keys, buckets))
-    touched = [r[BUCKET] for r in staged.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    if _exists(spark, target):
-        current = spark.read.parquet(target).where(F.col(BUCKET).isin(touched))
-        cond = None
-        for k in keys:
-            c = current[k].eqNullSafe(staged[k])
-            cond = c if cond is None else cond & c
-        kept = current.join(staged.select(*keys), cond, "left_anti")
-        merged = kept.unionByName(staged.select(*current.columns))
-    else:
-        merged = staged
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(target)
-    )
-
-
-def read_keyed_table(spark: SparkSession, target: str) -> DataFrame:
-    """A keyed table without its bucket column."""
-    return spark.read.parquet(target).drop(BUCKET)
+def read_keyed_table(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFrame:
+    """The newest row of each key; NULL is a key like others."""
+    rows = spark.read.parquet(target)
+    columns = [c for c in rows.columns if c != BATCH]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), BATCH).alias("_row"))
+    return newest.select("_row.*")
 
 
 def start_timesheet_ingest(
@@ -116,15 +84,14 @@ def start_project_effort(
     salaries: DataFrame,
     target: str,
     checkpoint: str,
-    buckets: int = 64,
     hours_per_year: float = 2080.0,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep the table ``target`` (one row per code) current as timesheet rows arrive."""
     updates = project_effort_updates(stream, salaries, hours_per_year)
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        upsert_by_key(batch, target, ["project_code"], buckets)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        upsert_by_key(batch, target, batch_id)
 
     writer = (
         updates.writeStream.outputMode("update")
@@ -138,17 +105,16 @@ def start_project_effort(
 def weekly_pair_updates(stream: DataFrame) -> DataFrame:
     """Running hours per (week label, project code) of a timesheet stream; code may be NULL."""
     clean = clean_timesheet(stream)
-    labelled = clean.select(week_label(F.col("date_text")).alias("week"), "project_code", "hours").where(
-        F.col("week").isNotNull()
+    labelled = clean.select(week_label(F.col("date_text")).alias("week_label"), "project_code", "hours").where(
+        F.col("week_label").isNotNull()
     )
-    return labelled.groupBy("week", "project_code").agg(F.sum("hours").alias("total_hours"))
+    return labelled.groupBy(*PAIR_KEYS).agg(F.sum("hours").alias("total_hours"))
 
 
 def start_weekly_activity(
     stream: DataFrame,
     target: str,
     checkpoint: str,
-    buckets: int = 16,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep per-week hours and distinct codes current, late rows included.
@@ -160,15 +126,15 @@ def start_weekly_activity(
     pairs_path, weeks_path = f"{target}/pairs", f"{target}/weeks"
     updates = weekly_pair_updates(stream)
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
+    def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        upsert_by_key(batch, pairs_path, ["week", "project_code"], buckets)
-        weeks = [r["week"] for r in batch.select("week").distinct().collect()]
-        pairs = read_keyed_table(spark, pairs_path).where(F.col("week").isin(weeks))
-        per_week = pairs.groupBy("week").agg(
+        upsert_by_key(batch, pairs_path, batch_id)
+        weeks = spark.read.parquet(f"{pairs_path}/{BATCH}={batch_id}").select("week_label").distinct()
+        pairs = read_keyed_table(spark, pairs_path, PAIR_KEYS).join(weeks, "week_label", "left_semi")
+        per_week = pairs.groupBy("week_label").agg(
             F.sum("total_hours").alias("total_hours"), F.count("project_code").alias("num_projects")
         )
-        upsert_by_key(per_week, weeks_path, ["week"], buckets)
+        upsert_by_key(with_week_numbers(per_week), weeks_path, batch_id)
 
     writer = (
         updates.writeStream.outputMode("update")

@@ -1,4 +1,4 @@
-"""Small hand-made input tables written as Parquet, with the firm's own lookups."""
+"""Small hand-made input tables written as Parquet."""
 
 from __future__ import annotations
 
@@ -6,38 +6,15 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
-# The firm's rate card: yearly salary per department, in CNY.
-REFERENCE_SALARIES = [
-    ("IT部", 85000.0), ("市场部", 75000.0), ("设计部", 90000.0), ("施工部", 70000.0),
-    ("项目管理部", 95000.0), ("财务部", 80000.0), ("人力资源部", 72000.0), ("采购部", 78000.0),
-    ("质量控制部", 82000.0), ("研发部", 92000.0), ("客户服务部", 68000.0), ("法务部", 88000.0),
-    ("行政部", 65000.0), ("业务发展部", 87000.0),
-]
+# A rate card invented for the tests: 50, 30 and 40 CNY an hour, 40 on average.
+SALARIES = [("测绘组", 104000.0), ("选材组", 62400.0), ("模型组", 83200.0)]
 
-# Fill colour of GS sheet rows 1-120: Green 1-23, 25, 26, 33; Dark Green 27-29, 32, 34, 36,
-# 45, 47, 56, 58, 60, 62, 71, 76, 81; Yellow 31; White everywhere else.
-GREEN = [*range(1, 24), 25, 26, 33]
-DARK_GREEN = [27, 28, 29, 32, 34, 36, 45, 47, 56, 58, 60, 62, 71, 76, 81]
-YELLOW = [31]
+# Fill colours invented for the tests.
+ROW_COLORS = [(1, "Green", 1), (2, "White", 2), (3, "White", 3), (4, "Dark Green", 4), (6, "Yellow", 5)]
 
 COLOR_STATUS = [("Green", "Success"), ("Dark Green", "Negotiation"), ("White", "In Progress"), ("Yellow", "Fail")]
 
 
-def reference_row_colors() -> list[tuple[int, str, int]]:
-    rows = []
-    for position in range(1, 121):
-        if position in GREEN:
-            color = "Green"
-        elif position in DARK_GREEN:
-            color = "Dark Green"
-        elif position in YELLOW:
-            color = "Yellow"
-        else:
-            color = "White"
-        rows.append((position, color, position))
-    return rows
-
-
 TIMESHEET_SCHEMA = (
     "source string, row_index bigint, loaded_at timestamp, date_text string, project string, "
     "stage string, department string, task string, hours string"
@@ -83,8 +60,8 @@ def write_inputs(
         "timesheet": (timesheet, TIMESHEET_SCHEMA),
         "gs_register": (gs, REGISTER_SCHEMA),
         "iss_register": (iss, REGISTER_SCHEMA),
-        "salaries": (salaries if salaries is not None else REFERENCE_SALARIES, "department string, salary double"),
-        "row_colors": (reference_row_colors(), "row_index bigint, color_code string, priority int"),
+        "salaries": (salaries if salaries is not None else SALARIES, "department string, salary double"),
+        "row_colors": (ROW_COLORS, "row_index bigint, color_code string, priority int"),
         "color_status": (COLOR_STATUS, "color_code string, status string"),
         "project_snapshots": (project_snapshots or [], PROJECT_SNAPSHOT_SCHEMA),
         "department_snapshots": (department_snapshots or [], DEPARTMENT_SNAPSHOT_SCHEMA),

@@ -10,21 +10,21 @@ from profitscope.operators import charts, portfolio
 from profitscope.plans.context import Analysis
 
 TIMESHEET = [
-    ("7/1-7/7", "GS240001-BJ01 Office", "IT部", "draw", "10"),
-    ("7/1-7/7", "GS240001-BJ01 Office", "采购部", "buy", "20"),
+    ("7/1-7/7", "GS240001-BJ01 Office", "测绘组", "draw", "10"),
+    ("7/1-7/7", "GS240001-BJ01 Office", "选材组", "buy", "20"),
     ("7/8-7/14", "GS240001-BJ01 Office", "预算部", None, "10"),
-    ("7/8-7/14", "ISS24001-SH01 Repair", "IT部", "fix", "8"),
+    ("7/8-7/14", "ISS24001-SH01 Repair", "测绘组", "fix", "8"),
     ("7/15-7/21", "ISS24001-SH01 Repair", None, "fix", "2"),
     ("7/15-7/21", "GS240002-BJ02改造", "预算部", "quote", "5"),
     ("7/15-7/21", "Internal training", "内审部", "audit", "4"),
-    ("n/a", "GS240003-BJ03", "IT部", "call", "abc"),
+    ("n/a", "GS240003-BJ03", "测绘组", "call", "abc"),
 ]
 GS = [
     register_row(1, "GS240001-BJ01", "100000", "80000"),
     register_row(2, None, "1", "1"),
-    register_row(24, "GS240002-BJ02", "TBD", "30000"),
-    register_row(27, "GS240003-BJ03", "10000", "50000"),
-    register_row(31, "GS240004-BJ04", "20000", None),
+    register_row(3, "GS240002-BJ02", "TBD", "30000"),
+    register_row(4, "GS240003-BJ03", "10000", "50000"),
+    register_row(6, "GS240004-BJ04", "20000", None),
 ]
 ISS = [
     register_row(1, "ISS24001-SH01", "5000", "4000"),
@@ -48,11 +48,11 @@ def test_median_branch_and_per_project_figures(analysis):
                        "ISS24001-SH01", "OTHER24001-BJ01"}
     expected = {
         # code: (status, hours, labour, profit, margin, efficiency)
-        "GS240001-BJ01": ("Success", 40, 1545.6731, 18454.3269, 18.4543, 461.3582),
+        "GS240001-BJ01": ("Success", 40, 1500, 18500, 18.5, 462.5),
         "GS240002-BJ02": ("In Progress", 0, 0, -21500, -200, 0),
         "GS240003-BJ03": ("Negotiation", 0, 0, -40000, -200, 0),
         "GS240004-BJ04": ("Fail", 0, 0, -8500, -42.5, 0),
-        "ISS24001-SH01": ("Unknown", 10, 404.3269, 595.6731, 11.9135, 59.5673),
+        "ISS24001-SH01": ("Unknown", 10, 480, 520, 10.4, 52),
         "OTHER24001-BJ01": ("Unknown", 0, 0, 0, 0, 0),
     }
     for code, (status, hours, labour, profit, margin, eff) in expected.items():
@@ -72,9 +72,9 @@ def test_median_branch_and_per_project_figures(analysis):
 def test_overall_profitability(analysis):
     r = portfolio.overall_profitability(analysis.financial_summary).first()
     assert r["total_revenue"] == pytest.approx(150500)
-    assert r["total_cost"] == pytest.approx(201450)
-    assert r["total_profit"] == pytest.approx(-50950)
-    assert r["average_profit_margin"] == pytest.approx(-33.8538, abs=1e-4)
+    assert r["total_cost"] == pytest.approx(201480)
+    assert r["total_profit"] == pytest.approx(-50980)
+    assert r["average_profit_margin"] == pytest.approx(-33.8738, abs=1e-4)
     assert (r["profitable_projects"], r["loss_making_projects"], r["break_even_projects"]) == (2, 3, 1)
     assert r["total_projects"] == 6
 
@@ -82,19 +82,19 @@ def test_overall_profitability(analysis):
 def test_distribution_and_rates(analysis):
     fs, ds = analysis.financial_summary, analysis.department_summary
     d = portfolio.efficiency_distribution(fs).first()
-    assert d["mean"] == pytest.approx(86.8209, abs=1e-4)
-    assert d["std"] == pytest.approx(185.0256, abs=1e-4)
+    assert d["mean"] == pytest.approx(85.75, abs=1e-4)
+    assert d["std"] == pytest.approx(185.7374, abs=1e-4)
     assert d["median"] == 0
     assert portfolio.success_rate(fs).first()["success_rate"] == pytest.approx(25)
     assert portfolio.fail_rate(fs).first()["fail_rate"] == pytest.approx(25)
-    assert portfolio.labor_cost_share(fs, ds).first()["labor_cost_percentage"] == pytest.approx(1.1025, abs=1e-4)
+    assert portfolio.labor_cost_share(fs, ds).first()["labor_cost_percentage"] == pytest.approx(1.1217, abs=1e-4)
 
 
 def test_department_summary(analysis):
     ds = {r["department"]: r for r in analysis.department_summary.collect()}
-    assert set(ds) == {"IT部", "采购部", "预算部", "内审部"}
-    expected = {"IT部": (18, 3, 3, 735.5769), "采购部": (20, 1, 1, 750), "预算部": (15, 2, 1, 580.5288),
-                "内审部": (4, 0, 1, 154.8077)}
+    assert set(ds) == {"测绘组", "选材组", "预算部", "内审部"}
+    expected = {"测绘组": (18, 3, 3, 900), "选材组": (20, 1, 1, 600), "预算部": (15, 2, 1, 600),
+                "内审部": (4, 0, 1, 160)}
     for dept, (hours, projects, tasks, labour) in expected.items():
         r = ds[dept]
         assert (r["total_hours"], r["num_projects"], r["num_tasks"]) == (hours, projects, tasks)
@@ -103,8 +103,8 @@ def test_department_summary(analysis):
 
 
 def test_weekly_activity(analysis):
-    rows = charts.weekly_activity(analysis.timesheet).orderBy("week").collect()
-    assert [(r["week"], r["total_hours"], r["num_projects"]) for r in rows] == [
+    rows = charts.weekly_activity(analysis.timesheet).orderBy("position").collect()
+    assert [(r["week_label"], r["total_hours"], r["num_projects"]) for r in rows] == [
         ("7/1", 30, 1), ("7/15", 11, 2), ("7/8", 18, 2)]
 
 
@@ -124,7 +124,7 @@ def test_share_of_total_and_row_index(spark, analysis):
     assert shares["Success"]["count"] == 1
     by_hours = {r["department"]: r["share"] for r in charts.share_of_total(
         analysis.department_summary, "department", "total_hours").collect()}
-    assert by_hours["采购部"] == pytest.approx(20 / 57 * 100)
+    assert by_hours["选材组"] == pytest.approx(20 / 57 * 100)
     from profitscope.operators.clean import with_row_index
 
     raw = analysis.inputs.timesheet.drop("row_index")

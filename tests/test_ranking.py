@@ -19,45 +19,30 @@ def _data(seed: int = 7, n: int = 3000):
     return list(zip(groups.tolist(), values.tolist()))
 
 
-@pytest.mark.parametrize("limit", [None, 10_000_000])
-def test_global_quantiles_match_numpy(spark, limit):
+def test_global_quantiles_match_numpy(spark):
     rows = _data()
     df = spark.createDataFrame(rows, "g string, v double").repartition(7)
-    got = exact_quantiles(df, "v", PROBS, in_task_limit=limit).first().asDict()
+    got = exact_quantiles(df, "v", PROBS).first().asDict()
     values = np.array([v for _, v in rows])
     for k, q in PROBS.items():
         assert got[k] == pytest.approx(np.quantile(values, q), abs=1e-9)
 
 
-@pytest.mark.parametrize("limit", [None, 10_000_000])
-def test_grouped_quantiles_match_numpy(spark, limit):
+def test_grouped_quantiles_match_numpy(spark):
     rows = _data(11)
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
-    got = {r["g"]: r.asDict() for r in exact_quantiles(df, "v", PROBS, by=["g"], in_task_limit=limit).collect()}
+    got = {r["g"]: r.asDict() for r in exact_quantiles(df, "v", PROBS, by=["g"]).collect()}
     for g in ("A", "B", "C"):
         values = np.array([v for gg, v in rows if gg == g])
         for k, q in PROBS.items():
             assert got[g][k] == pytest.approx(np.quantile(values, q), abs=1e-9)
 
 
-@pytest.mark.parametrize("limit", [None, 10_000_000])
-def test_quantiles_of_nothing_are_null(spark, limit):
+def test_quantiles_of_nothing_are_null(spark):
     df = spark.createDataFrame([], "v double")
-    assert exact_quantiles(df, "v", {"m": 0.5}, in_task_limit=limit).collect()[0]["m"] is None
+    assert exact_quantiles(df, "v", {"m": 0.5}).collect()[0]["m"] is None
     one = spark.createDataFrame([(4.0,)], "v double")
-    assert exact_quantiles(one, "v", {"m": 0.5, "q": 0.9}, in_task_limit=limit).first().asDict() == {"m": 4.0, "q": 4.0}
-
-
-def test_a_group_over_the_limit_takes_the_distributed_path(spark):
-    rows = _data(5, 2000)
-    df = spark.createDataFrame(rows, "g string, v double")
-    small_limit = exact_quantiles(df, "v", PROBS, by=["g"], in_task_limit=100).collect()
-    in_task = exact_quantiles(df, "v", PROBS, by=["g"], in_task_limit=None).collect()
-    a = {r["g"]: r.asDict() for r in small_limit}
-    b = {r["g"]: r.asDict() for r in in_task}
-    for g in a:
-        for k in PROBS:
-            assert a[g][k] == pytest.approx(b[g][k], abs=1e-9)
+    assert exact_quantiles(one, "v", {"m": 0.5, "q": 0.9}).first().asDict() == {"m": 4.0, "q": 4.0}
 
 
 def test_positions_are_a_permutation_and_ordered(spark):
@@ -76,3 +61,10 @@ def test_positions_do_not_depend_on_partitioning(spark):
     a = {r["id"]: r["position"] for r in with_positions(base.repartition(3), [F.col("v"), F.col("id")]).collect()}
     b = {r["id"]: r["position"] for r in with_positions(base.repartition(11), [F.col("v"), F.col("id")]).collect()}
     assert a == b
+
+
+def test_positions_of_many_wide_rows_have_no_gap(spark):
+    wide = spark.range(0, 600_000, 1, 12).select("id", (F.col("id") * 7919 % 1000).alias("v"), F.repeat(F.lit("x"), 200).alias("text"))
+    out = with_positions(wide, [F.col("v"), F.col("id")])
+    r = out.agg(F.count_distinct("position").alias("n"), F.min("position").alias("lo"), F.max("position").alias("hi")).first()
+    assert (r["n"], r["lo"], r["hi"]) == (600_000, 1, 600_000)

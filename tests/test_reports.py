@@ -65,7 +65,7 @@ def test_empty_inputs_fire_only_the_margin_rule(spark):
 
 
 def test_batch_run_writes_every_output(spark, scratch):
-    lines = [("7/1-7/7", "GS240001-BJ01 a", "IT部", "t", "10"), ("7/8-7/14", "ISS24001-SH01 b", "X", "t", "4")]
+    lines = [("7/1-7/7", "GS240001-BJ01 a", "测绘组", "t", "10"), ("7/8-7/14", "ISS24001-SH01 b", "X", "t", "4")]
     gs = [register_row(1, "GS240001-BJ01", "100000", "50000"), register_row(3, "GS240002-BJ01", "TBD", "5000")]
     iss = [register_row(1, "ISS24001-SH01", "5000", "1000")]
     folder = write_inputs(spark, f"{scratch}/run-inputs", timesheet_rows(lines), gs, iss)

@@ -6,7 +6,7 @@ import pytest
 
 from profitscope.sources.sinks import write_table
 
-ROWS = [("IT部", 18.0, 3), ("采购部", 20.0, 1), ("内审部", 4.0, 0)]
+ROWS = [("测绘组", 18.0, 3), ("选材组", 20.0, 1), ("内审部", 4.0, 0)]
 SCHEMA = "department string, total_hours double, num_projects bigint"
 
 

@@ -14,7 +14,7 @@ from profitscope.plans import period_report as reports
 from profitscope.plans.context import Analysis
 from profitscope.sources import snapshots
 
-LINES = [("7/1-7/7", "GS240001-BJ01 x", "IT部", "t", "10"), ("7/1-7/7", "ISS24001-SH01 y", "X", "t", "5")]
+LINES = [("7/1-7/7", "GS240001-BJ01 x", "测绘组", "t", "10"), ("7/1-7/7", "ISS24001-SH01 y", "X", "t", "5")]
 GS = [register_row(1, "GS240001-BJ01", "100000", "50000"), register_row(2, "GS240002-BJ01", "1000", "2000")]
 ISS = [register_row(1, "ISS24001-SH01", "5000", "1000")]
 

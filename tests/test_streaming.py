@@ -10,14 +10,14 @@ from profitscope.operators.costing import code_department_effort, project_effort
 from profitscope.streaming import timesheet_streams as streams
 
 LINES = [
-    ("7/1-7/7", "GS240001-BJ01 a", "IT部", "t", "10"),
-    ("7/1-7/7", "GS240001-BJ01 a", "IT部", "t", "10"),  # a delivered-twice row, made up for the test
-    ("7/8-7/14", "GS240001-BJ01 a", "采购部", None, "2"),
+    ("7/1-7/7", "GS240001-BJ01 a", "测绘组", "t", "10"),
+    ("7/1-7/7", "GS240001-BJ01 a", "测绘组", "t", "10"),  # a delivered-twice row, made up for the test
+    ("7/8-7/14", "GS240001-BJ01 a", "选材组", None, "2"),
     ("7/8-7/14", "ISS24001-SH01 b", None, "t", "n/a"),
-    ("7/15-7/21", "leave", "IT部", "t", "8"),
+    ("7/15-7/21", "leave", "测绘组", "t", "8"),
     ("7/1-7/7", "ISS24001-SH01 b", "X部", "late", "3"),  # a late row about an old week
 ]
-SALARIES = [("IT部", 85000.0), ("采购部", 78000.0)]
+SALARIES = [("测绘组", 85000.0), ("选材组", 78000.0)]
 
 
 def _run(spark, scratch, name, start):
@@ -43,8 +43,8 @@ def test_ingest_survives_restart(spark, scratch):
 def test_effort_upserts_match_batch(spark, scratch):
     target = f"{scratch}/effort-target"
     salaries = spark.createDataFrame(SALARIES, "department string, salary double")
-    _run(spark, scratch, "effort", lambda s, ck: streams.start_project_effort(s, salaries, target, ck, buckets=4))
-    got = {r["project_code"]: r for r in streams.read_keyed_table(spark, target).collect()}
+    _run(spark, scratch, "effort", lambda s, ck: streams.start_project_effort(s, salaries, target, ck))
+    got = {r["project_code"]: r for r in streams.read_keyed_table(spark, target, ["project_code"]).collect()}
     ts = clean_timesheet(spark.createDataFrame(timesheet_rows(LINES), TIMESHEET_SCHEMA))
     want = {r["project_code"]: r for r in project_effort_and_labor(code_department_effort(ts, salaries)).collect()}
     assert set(got) == set(want) == {"GS240001-BJ01", "ISS24001-SH01"}
@@ -56,9 +56,9 @@ def test_effort_upserts_match_batch(spark, scratch):
 
 def test_weekly_activity_stream_matches_batch(spark, scratch):
     target = f"{scratch}/weekly-target"
-    _run(spark, scratch, "weekly", lambda s, ck: streams.start_weekly_activity(s, target, ck, buckets=4))
-    got = {r["week"]: (r["total_hours"], r["num_projects"])
-           for r in streams.read_keyed_table(spark, f"{target}/weeks").collect()}
+    _run(spark, scratch, "weekly", lambda s, ck: streams.start_weekly_activity(s, target, ck))
+    got = {r["week_label"]: (r["total_hours"], r["num_projects"])
+           for r in streams.read_keyed_table(spark, f"{target}/weeks", ["week_label"]).collect()}
     ts = clean_timesheet(spark.createDataFrame(timesheet_rows(LINES), TIMESHEET_SCHEMA))
-    want = {r["week"]: (r["total_hours"], r["num_projects"]) for r in charts.weekly_activity(ts).collect()}
+    want = {r["week_label"]: (r["total_hours"], r["num_projects"]) for r in charts.weekly_activity(ts).collect()}
     assert got == want == {"7/1": (23.0, 2), "7/8": (2.0, 2), "7/15": (8.0, 0)}
