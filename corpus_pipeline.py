@@ -11,7 +11,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from profitscope.llm import language_id, packing, simhash, source_mixing, suffix_dedup
-from profitscope.llm.tables import documents, shared_folder
+from profitscope.llm.tables import documents
+from profitscope.sources.checkpoints import shared_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -23,8 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 from tokenizers import Tokenizer
 
-from profitscope.llm.tables import documents, stored
+from profitscope.llm.tables import documents
 from profitscope.llm.text_arrays import blocks, text_bytes
+from profitscope.sources.checkpoints import materialise
 
 CAPACITY = 2048
 END_OF_TEXT = 0
@@ -39,7 +41,7 @@ class WordTokenizer(dict):
     words in turn. Maps a word to its number; ``limit`` bounds the words kept in memory.
     """
 
-    def __init__(self, path: str, limit: int = 400_000) -> None:
+    def __init__(self, path: str, limit: int = 200_000) -> None:
         super().__init__()
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
         self._reset()
@@ -83,6 +85,12 @@ class WordTokenizer(dict):
         return self.ids[places], ends[np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)]
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer a worker process, so that its tasks share the words seen."""
+    return WordTokenizer(path)
+
+
 def pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY) -> DataFrame:
     """(key, piece, start, length, ids_crc32): every document's ids and a final end-of-text id, cut at ``capacity``.
 
@@ -90,10 +98,10 @@ def pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "te
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer)
+        encoder = _tokenizer(tokenizer)
         for batch in batches:
             done = 0
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["text"], 1 << 21):
                 ids, bounds = encoder.encode(block)
                 rows = []
                 for row, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True), done):
@@ -194,8 +202,8 @@ def pack(lengths: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Rows may repeat; each has a place of its own. An empty table stays empty.
     """
-    rows = stored(lengths).withColumn("_part", F.spark_partition_id())
-    counted = stored(rows.groupBy("_part", "length").agg(F.count("*").alias("n")))
+    rows = materialise(lengths).withColumn("_part", F.spark_partition_id())
+    counted = materialise(rows.groupBy("_part", "length").agg(F.count("*").alias("n")))
     counts = np.zeros(capacity + 1, np.int64)
     for row in counted.groupBy("length").agg(F.sum("n").alias("n")).collect():  # one row a length
         counts[row["length"]] = row["n"]

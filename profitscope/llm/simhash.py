@@ -19,8 +19,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitscope.llm.tables import documents, stored
+from profitscope.llm.tables import documents
 from profitscope.llm.text_arrays import text_bytes
+from profitscope.sources.checkpoints import materialise
 
 WORDS = 3
 MAX_BITS = 2
@@ -133,7 +134,7 @@ def components(edges: DataFrame) -> DataFrame:
     def state(pairs: DataFrame) -> tuple:
         return tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
-    edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    edges = materialise(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = state(edges)
     while before[0]:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -142,7 +143,7 @@ def components(edges: DataFrame) -> DataFrame:
         large = large.unionByName(smallest.where("a <> root").select("a", F.col("root").alias("b"))).distinct()
         smallest = to_smallest(large)
         small = large.join(smallest, "a").where("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b"))
-        edges = stored(small.unionByName(smallest.select("a", F.col("root").alias("b"))).distinct())
+        edges = materialise(small.unionByName(smallest.select("a", F.col("root").alias("b"))).distinct())
         after = state(edges)
         if after == before:
             break
@@ -156,7 +157,7 @@ def groups(docs: DataFrame, key: str = "doc_id", text: str = "text", n_words: in
     Equal texts are one fingerprint and so one group; texts without words form a group. Null keys
     are never the smallest unless a group has no other.
     """
-    prints = stored(docs.select(F.col(key).alias("key"), fingerprint(text, n_words).alias("fp")))
+    prints = materialise(docs.select(F.col(key).alias("key"), fingerprint(text, n_words).alias("fp")))
     smallest = prints.groupBy("fp").agg(F.min("key").alias("least_key"))
     roots = components(links(smallest.select("fp"), max_bits))
     rooted = smallest.join(roots, smallest.fp == roots.node, "left").select("fp", "least_key", F.coalesce("root", "fp").alias("root"))

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
-from profitscope.llm.tables import documents, looked_up, stored
+from profitscope.llm.tables import documents, looked_up
+from profitscope.sources.checkpoints import materialise
 
 SOURCE_WEIGHTS = (3, 1, 2)
 SHARE = 1.5
@@ -66,10 +67,10 @@ def cuts(sized: DataFrame, **options) -> DataFrame:
     """
     interval = F.least(F.floor((1 - F.exp(-F.col("sample_key"))) * INTERVALS), F.lit(INTERVALS - 1)).alias("interval")
     sized = sized.select("source", "size", "sample_key", interval)
-    counted = stored(sized.groupBy("source", "interval").agg(F.sum("size").alias("words")))
+    counted = materialise(sized.groupBy("source", "interval").agg(F.sum("size").alias("words")))
     totals = budgets(counted.groupBy("source").agg(F.sum("words").alias("source_size")), **options)
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    totals = stored(totals.withColumn("passes", passes).withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size")))
+    totals = materialise(totals.withColumn("passes", passes).withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size")))
 
     up_to = F.sum("words").over(W.partitionBy("source").orderBy("interval"))
     placed = counted.withColumn("before", up_to - F.col("words")).withColumnRenamed("source", "of")
@@ -80,7 +81,7 @@ def cuts(sized: DataFrame, **options) -> DataFrame:
     last = inside.withColumn("reached", reached).groupBy(F.col("source").alias("of")).agg(
         F.max(F.when(F.col("reached") <= F.col("rest"), F.col("sample_key"))).alias("last_key"), F.first("at").alias("at"))
     cut = F.coalesce("last_key", -F.log(1 - F.col("at") / INTERVALS), F.lit(0.0))
-    return stored(totals.join(last, F.col("source").eqNullSafe(F.col("of")), "left").select("source", "source_size", "target", "passes", cut.alias("cut")))
+    return materialise(totals.join(last, F.col("source").eqNullSafe(F.col("of")), "left").select("source", "source_size", "target", "passes", cut.alias("cut")))
 
 
 def mix(sized: DataFrame, **options) -> DataFrame:
@@ -96,7 +97,7 @@ def mix(sized: DataFrame, **options) -> DataFrame:
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the mix takes, with its source's size and target."""
     key = sampling_key("doc_id", quality_weight())
-    mixed = mix(stored(documents(spark, folder).select("doc_id", "source", word_count().alias("size"), key.alias("sample_key"))))
+    mixed = mix(materialise(documents(spark, folder).select("doc_id", "source", word_count().alias("size"), key.alias("sample_key"))))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).cast("long").alias("taken"))
 
 
@@ -104,7 +105,7 @@ def repeat_to_targets(docs: DataFrame) -> DataFrame:
     """The documents as often as the mix takes them: repeated rows for two passes, none where a source is cut short."""
     columns = [F.col(name) for name in docs.columns]
     key = sampling_key("doc_id", quality_weight())
-    limits = cuts(stored(docs.select("source", word_count().alias("size"), key.alias("sample_key"))))
+    limits = cuts(materialise(docs.select("source", word_count().alias("size"), key.alias("sample_key"))))
     limits = looked_up(limits.select(F.col("source").alias("_of"), "passes", "cut"))
     joined = docs.join(limits, docs.source.eqNullSafe(limits["_of"]), "left")
     copies = (limits["passes"] + (key <= limits["cut"]).cast("int")).cast("int")

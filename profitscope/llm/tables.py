@@ -1,4 +1,4 @@
-"""Reading a corpus folder, splitting it into folds, and storing steps where every executor sees them."""
+"""Reading a corpus folder, splitting it into folds, and broadcasting what is small."""
 
 from __future__ import annotations
 
@@ -20,21 +20,6 @@ def chance(*keys: str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(1 << 32)) / float(1 << 32)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, or one in its warehouse where none is set."""
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", f"{warehouse}/_checkpoints"))
-    return context.getCheckpointDir()
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, into the shared checkpoint folder, and read it from there."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def looked_up(df: DataFrame, most_rows: int = 50_000) -> DataFrame:
     """``df``, marked for broadcast if it is counted to be small; a larger one is joined by shuffling."""
     return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df

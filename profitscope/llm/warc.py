@@ -22,7 +22,7 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitscope.llm.tables import shared_folder
+from profitscope.sources.checkpoints import shared_folder
 
 #: What ends a record; the text writer puts it after each.
 RECORD_END = "\r\n\r\n"
