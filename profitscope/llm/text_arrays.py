@@ -34,7 +34,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def blocks(texts: pa.Array, limit: int = 1 << 22):
+def blocks(texts: pa.Array, limit: int = 1 << 20):
     """Slices of ``texts`` of about ``limit`` bytes, so that arrays over their bytes stay small.
 
     A longer text makes a slice of its own.
