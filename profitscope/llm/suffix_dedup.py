@@ -34,8 +34,8 @@ SPAN = 50
 GRAM = 20
 #: Windows in one run at most; longer runs, as in periodic text, are split.
 RUN = 64
-#: Bytes of a shard at most: two ranks and a position then fit into one 64-bit sort key.
-SHARD = (1 << 21) - 2
+#: Bytes of a shard, which keep its arrays within some 100 MB. Below 2^21 - 1, two ranks and a position fit into one 64-bit sort key.
+SHARD = 1 << 19
 _RUNS = np.dtype([("start", "<i4"), ("count", "u1"), ("anchor", "<u4")])
 #: Anchor and content of a run, 48 bits each, sent as six numbers of 16 bits.
 _KEY = np.dtype(("<u2", (6,)))
@@ -183,7 +183,7 @@ def _send_text(parts: int):
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
-    """All suffixes of ``text`` (at most ``SHARD`` bytes) in the order of their first ``depth`` bytes or more.
+    """All suffixes of ``text`` (below 2^21 - 1 bytes) in the order of their first ``depth`` bytes or more.
 
     Larsson-Sadakane: a suffix's rank is the place of its group's head. Each round doubles the sorted
     depth by ordering the groups that still have several members by the rank of what follows.
