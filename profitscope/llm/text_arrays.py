@@ -6,6 +6,8 @@ every measure below costs a few array passes whatever the number of texts.
 
 from __future__ import annotations
 
+import ctypes
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -34,6 +36,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def _return_memory() -> None:
+    """Give freed memory back to the system, where its C library can: idle workers then hold little."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+    pa.default_memory_pool().release_unused()
+
+
 def blocks(texts: pa.Array, limit: int = 1 << 20):
     """Slices of ``texts`` of about ``limit`` bytes, so that arrays over their bytes stay small.
 
@@ -45,6 +55,7 @@ def blocks(texts: pa.Array, limit: int = 1 << 20):
         stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
         yield texts.slice(start, stop - start)
         start = stop
+    _return_memory()
 
 
 def in_blocks(measure, texts: pa.Array) -> list[np.ndarray]:
