@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profitscope.llm.tables import documents
-from profitscope.llm.text_arrays import text_bytes
+from profitscope.llm.text_arrays import blocks, text_bytes
 from profitscope.sources.checkpoints import materialise
 
 WORDS = 3
@@ -60,9 +60,12 @@ def fingerprint(text: str = "text", n_words: int = WORDS) -> Column:
     """The SimHash of a whole text as a (signed) long; null counts as empty."""
 
     def hashed(texts: pa.Array) -> pa.Array:
-        data, offsets = text_bytes(texts)
-        raw = data.tobytes()
-        return pa.array(np.array([simhash(raw[a:b], n_words) for a, b in zip(offsets[:-1], offsets[1:], strict=True)], np.uint64).view(np.int64))
+        found = []
+        for block in blocks(texts):
+            data, offsets = text_bytes(block)
+            raw = data.tobytes()
+            found += [simhash(raw[a:b], n_words) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+        return pa.array(np.array(found, np.uint64).view(np.int64))
 
     return F.arrow_udf(hashed, "long")(F.col(text))
 
