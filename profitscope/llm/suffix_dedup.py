@@ -352,7 +352,9 @@ def removal(text: str = "text", spans: str = "_spans"):
         types = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
         return pa.StructArray.from_arrays([pa.array(list(x), t) for x, t in zip(columns, types, strict=True)], ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return F.arrow_udf(cut, "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")(F.col(text), F.col(spans))
+    # Called non-deterministic so that a filter on the result doesn't cut every text a second time.
+    cut_once = F.arrow_udf(cut, "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string").asNondeterministic()
+    return cut_once(F.col(text), F.col(spans))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
