@@ -49,6 +49,18 @@ def parse_amount(text: Column) -> Column:
     ).otherwise(F.lit(0.0))
 
 
+def standard_code(text: Column) -> Column:
+    """The first project code in free text, whatever its case or character width; NULL when there is none.
+
+    Full-width characters count as their ASCII counterparts, a-z as A-Z, and hyphens at the end are dropped.
+    """
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    ascii_signs = "".join(map(chr, range(0x21, 0x7F)))
+    full_width = "".join(chr(ord(c) + 0xFEE0) for c in ascii_signs)
+    plain = F.translate(text, full_width + letters, (ascii_signs + letters).upper())
+    return F.regexp_replace(F.regexp_substr(plain, F.lit("(?:GS|ISS)[0-9]+[-A-Z0-9]*")), "-+$", "")
+
+
 def week_label(date_text: Column) -> Column:
     """The first "M/d" found in a week's date text, or NULL."""
     return F.regexp_substr(date_text, F.lit(WEEK_LABEL_PATTERN))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profitscope.functions.text import extract_project_code, parse_amount
+from profitscope.functions.text import extract_project_code, parse_amount, standard_code
 from profitscope.operators.ranking import with_positions
 
 PROJECT_COLUMNS = [
@@ -75,6 +75,41 @@ def clean_timesheet(raw: DataFrame, prefixes: tuple[str, ...] = ("GS", "ISS")) -
     )
 
 
+def current_loads(raw: DataFrame) -> DataFrame:
+    """The raw timesheet rows of each source's latest upload, one for each sheet row.
+
+    Rows of earlier uploads are superseded, also where the latest no longer has their sheet row. Of several
+    rows for one sheet row of an upload, the one that is smallest by its cells stays, in whatever order they arrive.
+    """
+    latest = raw.groupBy(F.col("source").alias("_source")).agg(F.max("loaded_at").alias("_latest"))
+    current = raw.join(latest, F.col("source").eqNullSafe(F.col("_source")) & F.col("loaded_at").eqNullSafe(F.col("_latest")))
+    key = ["source", "row_index", "loaded_at"]
+    cells = F.struct(*[c for c in raw.columns if c not in key])
+    return current.groupBy(*key).agg(F.min(cells).alias("_cells")).select(*key, "_cells.*").select(*raw.columns)
+
+
+def reconcile_codes(ts: DataFrame, *registers: DataFrame) -> DataFrame:
+    """Rows and hours of the clean timesheet by standard code and outcome, adding up to the whole timesheet.
+
+    The first outcome that applies counts: matched (the code is registered as typed), recoverable (registered
+    once both are standardised), unregistered, no_code. The rows are aggregated before they meet the registers.
+    """
+    codes = combine_projects(*[r.select("project_code") for r in registers]).where("project_code is not null")
+    exact = codes.select(F.col("project_code").alias("_exact")).distinct()
+    standard = codes.select(standard_code(F.col("project_code")).alias("_standard")).where("_standard is not null").distinct()
+    booked = ts.groupBy("project_code", standard_code(F.col("project")).alias("standard")).agg(
+        F.count(F.lit(1)).alias("num_rows"), F.sum("hours").alias("total_hours"))
+    joined = booked.join(exact, F.col("project_code") == F.col("_exact"), "left").join(standard, F.col("standard") == F.col("_standard"), "left")
+    outcome = (
+        F.when(F.col("_exact").isNotNull(), "matched")
+        .when(F.col("_standard").isNotNull(), "recoverable")
+        .when(F.coalesce("project_code", "standard").isNotNull(), "unregistered")
+        .otherwise("no_code")
+    )
+    return joined.groupBy(F.coalesce("standard", F.lit("")).alias("standard_code"), outcome.alias("outcome")).agg(
+        F.sum("num_rows").alias("num_rows"), F.sum("total_hours").alias("total_hours"))
+
+
 def latest_row_colors(row_colors: DataFrame) -> DataFrame:
     """One colour per sheet position: the entry listed last (highest priority) wins."""
     return row_colors.groupBy("row_index").agg(

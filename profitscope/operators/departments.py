@@ -57,6 +57,18 @@ def project_department_matrix(code_dept: DataFrame, departments: Sequence[str] |
     return filled.toDF("project_code", *_distinct_names(values, {"project_code"}))
 
 
+def department_collaboration(ts: DataFrame) -> DataFrame:
+    """The project codes that each pair of departments shares, and the hours both booked to them.
+
+    Hours are summed per code and department first, so a code meets itself once a department, not once an entry.
+    """
+    booked = ts.where("project_code is not null and department is not null").groupBy("project_code", "department").agg(F.sum("hours").alias("hours"))
+    one = booked.select("project_code", F.col("department").alias("department_a"), F.col("hours").alias("hours_a"))
+    other = booked.select("project_code", F.col("department").alias("department_b"), F.col("hours").alias("hours_b"))
+    return one.join(other, "project_code").where("department_a < department_b").groupBy("department_a", "department_b").agg(
+        F.count(F.lit(1)).alias("shared_projects"), F.sum("hours_a").alias("hours_a"), F.sum("hours_b").alias("hours_b"))
+
+
 def overloaded_departments(ds: DataFrame, factor: float = 1.5) -> DataFrame:
     """Departments whose project count is strictly above ``factor`` times the mean."""
     mean = ds.agg(F.avg("num_projects").alias("mean_projects"))

@@ -129,6 +129,30 @@ def alerts(snap: DataFrame, threshold: float = 100.0) -> DataFrame:
     )
 
 
+def period_trends(snap: DataFrame) -> DataFrame:
+    """Figures of each report date, their change since the date before, and projects that turned to a loss or back.
+
+    A project's profit is compared with that on its own latest earlier date. Rows without a code have none.
+    """
+    sums = {"revenue": "contract_price", "profit": "profit", "hours": "total_hours"}
+    dates = snap.groupBy("report_date").agg(
+        F.count_distinct("project_code").alias("total_projects"),
+        *[F.sum(c).alias(f"total_{name}") for name, c in sums.items()],
+        _mean("profit_margin").alias("avg_profit_margin"),
+    )
+    by_date = Window.orderBy(F.asc_nulls_last("report_date"))  # one row a date
+    changes = {f"{name}_change": F.col(f"total_{name}") - F.lag(f"total_{name}").over(by_date) for name in sums}
+    dates = dates.withColumns({name: c.cast(dates.schema[f"total_{name[:-7]}"].dataType) for name, c in changes.items()})
+    results = snap.where("project_code is not null").groupBy("report_date", "project_code").agg(F.sum("profit").alias("profit"))
+    before = F.lag("profit").over(Window.partitionBy("project_code").orderBy("report_date"))
+    turns = results.withColumn("before", before).groupBy(F.col("report_date").alias("_date")).agg(
+        F.count_if((F.col("profit") < 0) & (F.col("before") >= 0)).alias("new_losses"),
+        F.count_if((F.col("profit") >= 0) & (F.col("before") < 0)).alias("recovered"),
+    )
+    turned = [F.coalesce(c, F.lit(0)).alias(c) for c in ("new_losses", "recovered")]
+    return dates.join(turns, F.col("report_date").eqNullSafe(F.col("_date")), "left").select(*dates.columns, *turned)
+
+
 _IN_SEPTEMBER = "report_date BETWEEN DATE '2024-09-01' AND DATE '2024-09-30'"
 
 # Reference SQL (DuckDB) for the period queries over September 2024.

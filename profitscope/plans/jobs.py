@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from profitscope.operators import charts, departments, impute, period, portfolio
+from profitscope.operators import charts, clean, departments, impute, period, portfolio
 from profitscope.operators import costing
 from profitscope.plans import bundles
 from profitscope.plans import period_report as reports
@@ -80,6 +80,25 @@ def project_department_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return departments.project_department_matrix(_median(spark, folder).code_department)
 
 
+def department_collaboration(spark: SparkSession, folder: str) -> DataFrame:
+    return departments.department_collaboration(_median(spark, folder).timesheet)
+
+
+def project_code_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    a = _median(spark, folder)
+    return clean.reconcile_codes(a.timesheet, a.inputs.gs_register, a.inputs.iss_register)
+
+
+def timesheet_current_loads(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the clean timesheet of the latest uploads, and effort and labour per project over it, under ``target``."""
+    a, target = _median(spark, folder), target or scratch_dir(spark, "current_loads")
+    write_table(clean.clean_timesheet(clean.current_loads(a.inputs.timesheet)), f"{target}/timesheet", "parquet")
+    current = spark.read.parquet(f"{target}/timesheet")
+    effort = costing.code_department_effort(current, a.inputs.salaries, a.params.hours_per_year)
+    write_table(costing.project_effort_and_labor(effort), f"{target}/project_effort", "parquet")
+    return current
+
+
 # Imputation.
 
 def project_completeness(spark: SparkSession, folder: str) -> DataFrame:
@@ -375,6 +394,15 @@ def low_efficiency_alert(spark: SparkSession, folder: str, start: dt.date = PERI
     return period.low_efficiency_alert(period.in_period(snap, start, end))
 
 
+def snapshot_history_repair(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write both histories, each run's rows counted once, to the new folder ``target``."""
+    return snapshots.repair_history(*_snapshots(spark, folder), target or scratch_dir(spark, "repaired_history"))
+
+
+def period_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return period.period_trends(snapshot_history_repair(spark, folder))
+
+
 def period_report(spark: SparkSession, folder: str, start: dt.date = PERIOD_START, end: dt.date = PERIOD_END) -> DataFrame:
     snap, dept = _snapshots(spark, folder)
     report = reports.period_report(snap, dept, start, end)

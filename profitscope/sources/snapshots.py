@@ -115,6 +115,25 @@ def import_history(project_snapshots: DataFrame, department_snapshots: DataFrame
         df.select(*columns).write.mode("append").partitionBy("report_date").parquet(_table_path(target, table))
 
 
+def latest_rows(history: DataFrame, name: str) -> DataFrame:
+    """The rows of the latest run for each report date and ``name``; of rows equal in every column, one.
+
+    A rerun that covered only some names replaces only theirs.
+    """
+    latest = history.groupBy(F.col("report_date").alias("_date"), F.col(name).alias("_name")).agg(F.max("created_at").alias("_latest"))
+    same = F.col("report_date").eqNullSafe(F.col("_date")) & F.col(name).eqNullSafe(F.col("_name"))
+    return history.join(latest, same & F.col("created_at").eqNullSafe(F.col("_latest")), "left_semi").distinct()
+
+
+def repair_history(project_snapshots: DataFrame, department_snapshots: DataFrame, target: str) -> DataFrame:
+    """Write both histories without superseded and repeated rows to the new folder ``target``; return the projects' one.
+
+    The given histories are only read, so they stay as they are whether or not the job succeeds.
+    """
+    import_history(latest_rows(project_snapshots, "project_code"), latest_rows(department_snapshots, "department_name"), target)
+    return read_history(project_snapshots.sparkSession, target, FINANCIAL_TABLE)
+
+
 def _stamp(report_date: dt.date | str | None, created_at: dt.datetime | None) -> tuple[Column, Column]:
     day = F.lit(report_date).cast("date") if report_date is not None else F.current_date()
     stamp = F.lit(created_at).cast("timestamp") if created_at is not None else F.current_timestamp()
@@ -291,8 +310,10 @@ __all__ = [
     "department_snapshot_rows",
     "financial_snapshot_rows",
     "import_history",
+    "latest_rows",
     "log_report",
     "read_history",
     "read_snapshots",
+    "repair_history",
     "replace_financial_snapshot",
 ]
