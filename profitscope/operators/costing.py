@@ -10,6 +10,8 @@ code, rows with no code) before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,13 +63,27 @@ def code_department_effort(ts: DataFrame, salaries: DataFrame, hours_per_year: f
     Columns: total_hours, num_tasks (non-NULL tasks), labor_cost. Repeated rows
     count each time.
     """
-    costed = cost_timesheet(
-        ts.select("project_code", "department", "task", "hours"), salaries, hours_per_year
+    booked = ts.groupBy("project_code", "department").agg(F.sum("hours").alias("hours"), F.count("task").alias("num_tasks"))
+    costed = cost_timesheet(booked, salaries, hours_per_year)
+    return costed.select("project_code", "department", F.col("hours").alias("total_hours"), "num_tasks", "labor_cost")
+
+
+def effort_as_of(ts: DataFrame, salaries: DataFrame, dates: list[dt.date], hours_per_year: float = 2080.0) -> DataFrame:
+    """Hours and labour per (report_date, project_code) over the rows loaded by the end of each of ``dates``, in UTC.
+
+    The timesheet is aggregated once, by the first date that has a row; later dates add up the earlier ones.
+    """
+    days = sorted(set(dates))
+    midnights = [dt.datetime.combine(day + dt.timedelta(1), dt.time(), dt.timezone.utc) for day in days]
+    first = F.coalesce(*[F.when(F.col("loaded_at") < F.lit(after), F.lit(k)) for k, after in enumerate(midnights)])
+    known = ts.where("project_code is not null").withColumn("_first", first).where("_first is not null")
+    booked = known.groupBy("project_code", "department", "_first").agg(F.sum("hours").alias("hours"))
+    costed = cost_timesheet(booked, salaries, hours_per_year).groupBy("project_code", "_first").agg(
+        F.sum("hours").alias("hours"), F.sum("labor_cost").alias("labor_cost")
     )
-    return costed.groupBy("project_code", "department").agg(
-        F.sum("hours").alias("total_hours"),
-        F.count("task").alias("num_tasks"),
-        F.sum("labor_cost").alias("labor_cost"),
+    later = F.explode(F.slice(F.array(*map(F.lit, days)), F.col("_first") + 1, len(days)))
+    return costed.withColumn("report_date", later).groupBy("report_date", "project_code").agg(
+        F.sum("hours").alias("total_hours"), F.sum("labor_cost").alias("labor_cost")
     )
 
 

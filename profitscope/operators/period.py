@@ -89,6 +89,14 @@ def period_top_departments(dept_snap: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def _loss_message(n: Column, total_loss: Column) -> Column:
+    return F.format_string("%d projects with total loss of ¥%s", n, F.format_number(total_loss, 2))
+
+
+def _low_efficiency_message(n: Column) -> Column:
+    return F.format_string("%d projects with low efficiency scores", n)
+
+
 def loss_alert(snap: DataFrame) -> DataFrame:
     """One high-severity row when any snapshot row shows a loss; none otherwise."""
     losses = snap.where(F.col("profit") < 0).agg(
@@ -99,9 +107,7 @@ def loss_alert(snap: DataFrame) -> DataFrame:
         F.lit("high").alias("severity"),
         "n",
         F.col("total_loss").cast("decimal(25,2)").alias("total_loss"),
-        F.format_string(
-            "%d projects with total loss of ¥%s", F.col("n"), F.format_number(F.col("total_loss"), 2)
-        ).alias("message"),
+        _loss_message(F.col("n"), F.col("total_loss")).alias("message"),
     )
 
 
@@ -114,7 +120,56 @@ def low_efficiency_alert(snap: DataFrame, threshold: float = 100.0) -> DataFrame
         F.lit("low_efficiency").alias("alert_type"),
         F.lit("medium").alias("severity"),
         "n",
-        F.format_string("%d projects with low efficiency scores", F.col("n")).alias("message"),
+        _low_efficiency_message(F.col("n")).alias("message"),
+    )
+
+
+def month_to_date(snap: DataFrame, start: dt.date, end: dt.date, threshold: float = 100.0) -> DataFrame:
+    """For each day from ``start`` to ``end``: run_date, and the summary and alerts of its month up to that day.
+
+    The history is aggregated to its report dates first, and a day adds up the dates of its month
+    so far. A project counts on the first date of the month that has it.
+    """
+    rows = in_period(snap, start.replace(day=1), end)
+    month, losing = F.trunc("report_date", "month"), F.col("profit") < 0
+    summed = ("contract_price", "total_cost", "profit", "profit_margin", "total_hours")
+    dates = rows.groupBy("report_date").agg(
+        *[F.sum(c).alias(c) for c in summed],
+        F.count("profit_margin").alias("margins"),
+        F.count_if(losing).alias("losses"),
+        F.sum(F.when(losing, F.col("profit"))).alias("lost"),
+        F.count_if((F.col("efficiency_score") < threshold) & (F.col("total_hours") > 0)).alias("low"),
+    )
+    first_seen = rows.where("project_code is not null").groupBy(month, "project_code").agg(F.min("report_date").alias("report_date"))
+    dates = dates.join(first_seen.groupBy("report_date").agg(F.count("*").alias("projects")), "report_date", "left")
+    days = snap.sparkSession.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("run_date"))
+    so_far = (month == F.trunc("run_date", "month")) & (F.col("report_date") <= F.col("run_date"))
+    counted = ("projects", "margins", "losses", "low")
+    total = days.join(dates, so_far, "left").groupBy("run_date").agg(
+        *[F.sum(c).alias(c) for c in (*summed, "lost")], *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counted]
+    )
+
+    def figure(value: Column, name: str) -> Column:
+        return F.coalesce(_as_double(value), F.lit(0.0)).alias(name)
+
+    def alert(kind: str, severity: str, n: str, message: Column) -> Column:
+        return F.when(F.col(n) > 0, F.struct(F.lit(kind).alias("type"), F.lit(severity).alias("severity"), message.alias("message")))
+
+    lost = F.abs("lost").cast("decimal(25,2)")
+    return total.select(
+        "run_date",
+        F.struct(
+            F.col("projects").alias("total_projects"),
+            figure(F.col("contract_price"), "total_revenue"),
+            figure(F.col("total_cost"), "total_cost"),
+            figure(F.col("profit"), "total_profit"),
+            figure(_as_double(F.col("profit_margin")) / F.nullif("margins", F.lit(0)), "avg_profit_margin"),
+            figure(F.col("total_hours"), "total_hours"),
+        ).alias("summary"),
+        F.array_compact(F.array(
+            alert("loss_making_projects", "high", "losses", _loss_message(F.col("losses"), lost)),
+            alert("low_efficiency", "medium", "low", _low_efficiency_message(F.col("low"))),
+        )).alias("alerts"),
     )
 
 

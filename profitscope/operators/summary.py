@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,6 +85,19 @@ def financial_summary(
     return with_profit_metrics(imputed, params.margin_cap).select(*FINANCIAL_COLUMNS)
 
 
+def financial_summaries_as_of(
+    projects: DataFrame, effort: DataFrame, dates: list[dt.date], params: AnalysisParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """The summary with median imputation for each report_date in ``dates``; ``effort`` is per date and code.
+
+    Prices and costs don't depend on the date, so they are imputed once. Every project has a row on every date.
+    """
+    days = F.explode(F.array(*map(F.lit, sorted(set(dates)))))
+    dated = impute_prices(projects, params, "median").withColumn("report_date", days)
+    joined = dated.join(effort, ["report_date", "project_code"], "left").fillna({"total_hours": 0.0, "labor_cost": 0.0})
+    return with_profit_metrics(joined, params.margin_cap)
+
+
 def _financial_summary_sql() -> str:
     from profitscope.operators.clean import CLEAN_PROJECTS_SQL
     from profitscope.operators.costing import CLEAN_TS_CTE, DEPARTMENT_SUMMARY_CTE_BODY

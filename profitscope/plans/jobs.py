@@ -12,9 +12,10 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from profitscope.operators import charts, clean, departments, impute, period, portfolio
-from profitscope.operators import costing
+from profitscope.operators import costing, summary
 from profitscope.plans import bundles
 from profitscope.plans import period_report as reports
 from profitscope.plans.analysis import export_chart_data, run_analysis
@@ -27,6 +28,8 @@ PERIOD_START = dt.date(2024, 9, 1)
 PERIOD_END = dt.date(2024, 9, 30)
 REPORT_DATE = dt.date(2024, 9, 30)
 DAILY_RUN_DATE = dt.date(2024, 9, 20)
+BACKFILL_DAYS = (dt.date(2024, 7, 1), dt.date(2024, 9, 30))
+MONTH_ENDS = [dt.date(2024 + month // 12, month % 12 + 1, 1) - dt.timedelta(1) for month in range(1, 13)]
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
@@ -418,6 +421,32 @@ def daily_report(spark: SparkSession, folder: str, run_date: dt.date = DAILY_RUN
     return report
 
 
+def daily_report_backfill(
+    spark: SparkSession, folder: str, start: dt.date = BACKFILL_DAYS[0], end: dt.date = BACKFILL_DAYS[1], history: str | None = None
+) -> DataFrame:
+    """Write the daily report of every day from ``start`` to ``end`` and log each in ``history`` (default: a new one)."""
+    target = scratch_dir(spark, "daily_reports")
+    found = _materialised(reports.daily_reports(_snapshots(spark, folder)[0], start, end), "daily_report_rows")
+    reports.write_daily_reports(found, target)
+    path = F.concat(F.lit(f"{target}/run_date="), F.col("run_date").cast("string"))
+    snapshots.log_reports(
+        found.select(F.col("run_date").alias("report_date"), path.alias("file_path"), "summary"),
+        history or f"{target}-history",
+        "daily_report",
+    )
+    return found
+
+
+def snapshot_history_backfill(
+    spark: SparkSession, folder: str, dates: list[dt.date] = MONTH_ENDS, history: str | None = None
+) -> DataFrame:
+    """Rebuild the project snapshots of past ``dates`` in ``history`` (default: a new one), each from the timesheet as it stood then."""
+    a = _median(spark, folder)
+    effort = costing.effort_as_of(a.timesheet, a.inputs.salaries, dates, a.params.hours_per_year)
+    found = summary.financial_summaries_as_of(a.projects, effort, dates, a.params)
+    return snapshots.backfill_financial_snapshots(found, history or scratch_dir(spark, "rebuilt_history"), dates)
+
+
 # The whole batch run.
 
 def analysis_run(spark: SparkSession, folder: str, report_date: dt.date = REPORT_DATE, history: str | None = None) -> DataFrame:
@@ -436,6 +465,6 @@ def analysis_run(spark: SparkSession, folder: str, report_date: dt.date = REPORT
 def report_log_append(spark: SparkSession, folder: str, report_date: dt.date = REPORT_DATE, history: str | None = None) -> DataFrame:
     """Log the executive summary, as a report of type 'executive_summary', in ``history`` (default: a new one)."""
     a = _written(spark, folder)
-    summary = bundles.executive_summary(a.financial_summary, a.department_summary)
+    record = bundles.executive_summary(a.financial_summary, a.department_summary)
     target = history or scratch_dir(spark, "report_log")
-    return snapshots.log_report(summary, target, "executive_summary", "reports/executive_summary.json", report_date)
+    return snapshots.log_report(record, target, "executive_summary", "reports/executive_summary.json", report_date)

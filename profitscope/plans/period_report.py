@@ -77,8 +77,20 @@ def daily_report(
     return full.select("report_period", "summary", "alerts")
 
 
-def daily_report_text(report: DataFrame) -> DataFrame:
-    """The daily report as lines of text, one ``value`` row per report."""
+def daily_reports(snap: DataFrame, start: dt.date | str, end: dt.date | str, threshold: float = 100.0) -> DataFrame:
+    """What ``daily_report`` gives for each run_date from ``start`` to ``end``, from two passes over the history."""
+    days = period.month_to_date(snap, _as_date(start), _as_date(end), threshold)
+    label = F.concat_ws(" to ", F.trunc("run_date", "month"), "run_date")
+    return days.select("run_date", label.alias("report_period"), "summary", "alerts")
+
+
+def write_daily_reports(reports: DataFrame, path: str) -> None:
+    """Write each report as text to a folder ``run_date=<day>`` of its own under ``path``."""
+    daily_report_text(reports, "run_date").repartition("run_date").write.partitionBy("run_date").text(path)
+
+
+def daily_report_text(report: DataFrame, *keys: str) -> DataFrame:
+    """The daily report as lines of text, one ``value`` row per report, after its ``keys``."""
     s = F.col("summary")
     alert_lines = F.transform(
         F.col("alerts"), lambda a: F.format_string("[%s] %s: %s", F.upper(a["severity"]), a["type"], a["message"])
@@ -94,7 +106,8 @@ def daily_report_text(report: DataFrame) -> DataFrame:
         F.lit("Alerts:"),
     )
     return report.select(
-        F.array_join(F.concat(lines, F.coalesce(alert_lines, F.array().cast("array<string>"))), "\n").alias("value")
+        *keys,
+        F.array_join(F.concat(lines, F.coalesce(alert_lines, F.array().cast("array<string>"))), "\n").alias("value"),
     )
 
 

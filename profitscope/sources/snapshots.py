@@ -134,7 +134,7 @@ def repair_history(project_snapshots: DataFrame, department_snapshots: DataFrame
     return read_history(project_snapshots.sparkSession, target, FINANCIAL_TABLE)
 
 
-def _stamp(report_date: dt.date | str | None, created_at: dt.datetime | None) -> tuple[Column, Column]:
+def _stamp(report_date: dt.date | str | Column | None, created_at: dt.datetime | None) -> tuple[Column, Column]:
     day = F.lit(report_date).cast("date") if report_date is not None else F.current_date()
     stamp = F.lit(created_at).cast("timestamp") if created_at is not None else F.current_timestamp()
     return day, stamp
@@ -142,11 +142,12 @@ def _stamp(report_date: dt.date | str | None, created_at: dt.datetime | None) ->
 
 def financial_snapshot_rows(
     fs: DataFrame,
-    report_date: dt.date | str | None = None,
+    report_date: dt.date | str | Column | None = None,
     created_at: dt.datetime | None = None,
 ) -> DataFrame:
     """The summary as stored: rounded to the history's decimals, absent values as 0 or Unknown.
 
+    ``report_date`` is one date for all rows, or a column of ``fs``.
     A value too large for its decimal type fails the job instead of being stored
     as NULL.
     """
@@ -264,6 +265,20 @@ def replace_financial_snapshot(
     return read_history(spark, target, FINANCIAL_TABLE)
 
 
+def backfill_financial_snapshots(fs: DataFrame, target: str, dates: list[dt.date], created_at: dt.datetime | None = None) -> DataFrame:
+    """Write summaries of several ``report_date``s as the only rows of their dates; return the rows of ``dates``.
+
+    All dates are written first and then take the place of their partitions; other dates stay. A date
+    without any row in ``fs`` stays too.
+    """
+    spark = fs.sparkSession
+    create_snapshot_tables(spark, target)
+    rows = financial_snapshot_rows(fs, F.col("report_date"), created_at or dt.datetime.now(dt.timezone.utc))
+    writer = rows.repartition("report_date", F.pmod(F.hash("project_code"), F.lit(8))).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(_table_path(target, FINANCIAL_TABLE))
+    return read_history(spark, target, FINANCIAL_TABLE).where(F.col("report_date").isin(dates))
+
+
 def read_snapshots(
     snap: DataFrame,
     start: dt.date | str | None = None,
@@ -285,18 +300,24 @@ def log_report(
     created_at: dt.datetime | None = None,
 ) -> DataFrame:
     """Append one audit row with ``summary`` (a one-row frame) as JSON; return that row."""
-    spark = summary.sparkSession
+    day = report_date or dt.date.today()
+    report = summary.select(F.lit(day).alias("report_date"), F.lit(file_path).alias("file_path"), F.struct(*summary.columns).alias("summary"))
+    return log_reports(report, target, report_type, created_at)
+
+
+def log_reports(reports: DataFrame, target: str, report_type: str, created_at: dt.datetime | None = None) -> DataFrame:
+    """Append one audit row for each of ``reports`` (report_date, file_path, summary struct); return these rows."""
+    spark = reports.sparkSession
     create_snapshot_tables(spark, target)
     stamp = created_at or dt.datetime.now(dt.timezone.utc)
-    day = report_date or dt.date.today()
-    row = summary.select(F.to_json(F.struct(*summary.columns), {"ignoreNullFields": "false"}).alias("summary")).select(
+    rows = reports.select(
         F.lit(report_type).alias("report_type"),
-        F.lit(file_path).alias("file_path"),
-        "summary",
-        F.lit(day).cast("date").alias("report_date"),
+        "file_path",
+        F.to_json("summary", {"ignoreNullFields": "false"}).alias("summary"),
+        F.col("report_date").cast("date").alias("report_date"),
         F.lit(stamp).cast("timestamp").alias("created_at"),
     )
-    _append(row, target, REPORT_LOG_TABLE, partitioned=False)
+    _append(rows, target, REPORT_LOG_TABLE, partitioned=False)
     log = read_history(spark, target, REPORT_LOG_TABLE)
     return log.where(
         (F.col("report_type") == report_type) & (F.col("created_at") == F.lit(stamp).cast("timestamp"))
@@ -306,12 +327,14 @@ def log_report(
 __all__ = [
     "append_department_snapshot",
     "append_financial_snapshot",
+    "backfill_financial_snapshots",
     "create_snapshot_tables",
     "department_snapshot_rows",
     "financial_snapshot_rows",
     "import_history",
     "latest_rows",
     "log_report",
+    "log_reports",
     "read_history",
     "read_snapshots",
     "repair_history",

@@ -7,7 +7,8 @@ from decimal import Decimal
 
 import pytest
 
-from profitscope.operators import clean, departments, period
+from profitscope.operators import clean, costing, departments, period, summary
+from profitscope.plans import period_report as reports
 from profitscope.sources import snapshots
 
 LINE = "source string, row_index long, loaded_at timestamp, date_text string, project string, stage string, department string, task string, hours string"
@@ -70,3 +71,41 @@ def test_trends_compare_each_date_with_the_one_before(history):
     assert [t for _, t in found.dtypes] == ["date", "bigint", "decimal(25,2)", "decimal(25,2)", "decimal(20,2)", "double", "decimal(25,2)", "decimal(25,2)", "decimal(20,2)", "bigint", "bigint"]
     columns = ["total_projects", "total_profit", "profit_change", "hours_change", "new_losses", "recovered"]
     assert [tuple(r) for r in found.select(*columns).collect()] == [(2, 12, None, None, 0, 0), (1, -3, -15, -2, 1, 0), (1, 2, 5, 4, 0, 1)]
+
+
+def test_daily_reports_of_a_range_equal_the_single_ones(spark, history):
+    start, end = dt.date(2024, 8, 30), dt.date(2024, 10, 1)
+    found = {r.run_date: r for r in reports.daily_reports(history, start, end).collect()}
+    assert len(found) == 33
+    departments = spark.createDataFrame([], snapshots.DEPARTMENT_SNAPSHOT_SCHEMA)
+    for day in (start, dt.date(2024, 9, 1), dt.date(2024, 9, 2), dt.date(2024, 9, 30), end):
+        assert tuple(found[day])[1:] == tuple(reports.daily_report(history, departments, day).first())
+    assert found[end].alerts == [] and found[end].summary.total_projects == 0
+    assert found[dt.date(2024, 9, 3)].summary.total_projects == 2
+
+
+def test_report_log_keeps_earlier_rows(spark, scratch, history):
+    found = reports.daily_reports(history, dt.date(2024, 9, 1), dt.date(2024, 9, 3))
+    rows = found.selectExpr("run_date as report_date", "'x' as file_path", "summary")
+    assert snapshots.log_reports(rows, f"{scratch}/log", "daily_report").count() == 3
+    snapshots.log_reports(rows, f"{scratch}/log", "daily_report")
+    assert snapshots.read_history(spark, f"{scratch}/log", snapshots.REPORT_LOG_TABLE).count() == 6
+
+
+def test_backfilled_dates_use_the_timesheet_as_it_stood(spark, scratch):
+    ts = clean.clean_timesheet(spark.createDataFrame([_line("a", 1, 1, "GS1", hours="2"), _line("a", 1, 1, "GS1", hours="2"), _line("b", 1, 3, "GS1", "B", "4")], LINE))
+    salaries = spark.createDataFrame([("A", 2080.0), ("C", 6240.0)], "department string, salary double")
+    schema = "project_type string, source string, row_index long, project_code string, project_name string, contract_price double, purchase_cost double, color_code string, status string"
+    projects = spark.createDataFrame([("GS", "r", 1, "GS1", None, 100.0, 10.0, None, None), ("GS", "r", 2, None, None, 0.0, 20.0, None, None)], schema)
+    dates = [dt.date(2024, 9, 2), dt.date(2024, 8, 31), dt.date(2024, 9, 3)]
+    for _ in range(2):
+        fs = summary.financial_summaries_as_of(projects, costing.effort_as_of(ts, salaries, dates), dates)
+        found = snapshots.backfill_financial_snapshots(fs, f"{scratch}/rebuilt", dates)
+    assert found.schema == snapshots.FINANCIAL_SNAPSHOT_SCHEMA
+    # B is not on the rate card, so its hours cost the mean rate of 2.
+    assert sorted((str(r.report_date), str(r.project_code), int(r.total_hours), int(r.labor_cost), int(r.profit)) for r in found.collect()) == [
+        ("2024-08-31", "GS1", 0, 0, 90), ("2024-08-31", "None", 0, 0, 80), ("2024-09-02", "GS1", 4, 4, 86), ("2024-09-02", "None", 0, 0, 80),
+        ("2024-09-03", "GS1", 8, 12, 78), ("2024-09-03", "None", 0, 0, 80)]
+    one = summary.financial_summaries_as_of(projects, costing.effort_as_of(ts, salaries, dates[:1]), dates[:1])
+    snapshots.backfill_financial_snapshots(one, f"{scratch}/rebuilt", dates[:1])
+    assert snapshots.read_history(spark, f"{scratch}/rebuilt", snapshots.FINANCIAL_TABLE).count() == 6
