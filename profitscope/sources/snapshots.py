@@ -244,6 +244,20 @@ def _appended(spark: SparkSession, target: str, table: str, day, stamp: dt.datet
     )
 
 
+def _replace_dates(rows: DataFrame, target: str, dates: list[dt.date | str]) -> None:
+    """Make ``rows`` the only ones of ``dates`` in the project history; other dates stay.
+
+    All rows are stored first, then written beside the table, and take the place of their partitions
+    when the whole write has succeeded. Dates without rows are emptied.
+    """
+    path, rows = _table_path(target, FINANCIAL_TABLE), materialise(rows)
+    filled = {str(r[0]) for r in rows.select("report_date").distinct().collect()}  # some of ``dates``
+    if filled:
+        rows.hint("rebalance", "report_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(path)
+    for day in {str(d) for d in dates} - filled:
+        rows.limit(0).drop("report_date").write.mode("overwrite").parquet(f"{path}/report_date={day}")
+
+
 def replace_financial_snapshot(
     fs: DataFrame,
     target: str,
@@ -252,30 +266,22 @@ def replace_financial_snapshot(
 ) -> DataFrame:
     """Write the summary as the only rows of ``report_date``; return the whole table.
 
-    The rows are computed and stored first, so a failing summary leaves the table
-    as it was; then the one date's partition is overwritten, by no rows if the
-    summary is empty.
+    A failing summary leaves the table as it was; an empty one leaves the date without rows.
     """
     spark = fs.sparkSession
     create_snapshot_tables(spark, target)
     stamp = created_at or dt.datetime.now(dt.timezone.utc)
     day = report_date or dt.date.today()
-    rows = materialise(financial_snapshot_rows(fs, day, stamp))
-    rows.drop("report_date").write.mode("overwrite").parquet(f"{_table_path(target, FINANCIAL_TABLE)}/report_date={day}")
+    _replace_dates(financial_snapshot_rows(fs, day, stamp), target, [day])
     return read_history(spark, target, FINANCIAL_TABLE)
 
 
 def backfill_financial_snapshots(fs: DataFrame, target: str, dates: list[dt.date], created_at: dt.datetime | None = None) -> DataFrame:
-    """Write summaries of several ``report_date``s as the only rows of their dates; return the rows of ``dates``.
-
-    All dates are written first and then take the place of their partitions; other dates stay. A date
-    without any row in ``fs`` stays too.
-    """
+    """Write summaries with a ``report_date`` among ``dates`` as the only rows of ``dates``; return these rows."""
     spark = fs.sparkSession
     create_snapshot_tables(spark, target)
     rows = financial_snapshot_rows(fs, F.col("report_date"), created_at or dt.datetime.now(dt.timezone.utc))
-    writer = rows.repartition("report_date", F.pmod(F.hash("project_code"), F.lit(8))).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(_table_path(target, FINANCIAL_TABLE))
+    _replace_dates(rows, target, dates)
     return read_history(spark, target, FINANCIAL_TABLE).where(F.col("report_date").isin(dates))
 
 

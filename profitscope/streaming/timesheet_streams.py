@@ -45,6 +45,14 @@ def read_keyed_table(spark: SparkSession, target: str, keys: Sequence[str]) -> D
     return newest.select("_row.*")
 
 
+def merge_batches(spark: SparkSession, source: str, target: str, keys: Sequence[str]) -> None:
+    """Write the newest row of each key in ``source`` to the new folder ``target``, as a batch older than any other.
+
+    A stream that was stopped goes on with ``target`` and its old checkpoint; a batch that it replays counts as newer.
+    """
+    upsert_by_key(read_keyed_table(spark, source, keys), target, -1)
+
+
 def start_timesheet_ingest(
     stream: DataFrame,
     target: str,

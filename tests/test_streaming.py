@@ -54,6 +54,22 @@ def test_effort_upserts_match_batch(spark, scratch):
         assert abs(g["labor_cost"] - w["labor_cost"]) < 1e-9
 
 
+def test_stream_goes_on_after_its_batches_are_merged(spark, scratch):
+    salaries = spark.createDataFrame(SALARIES, "department string, salary double")
+    first, merged = f"{scratch}/unmerged", f"{scratch}/merged-target"
+    targets = iter([first, merged])
+
+    def start(stream, checkpoint):
+        target = next(targets)
+        if target == merged:
+            streams.merge_batches(spark, first, merged, ["project_code"])
+        return streams.start_project_effort(stream, salaries, target, checkpoint)
+
+    _run(spark, scratch, "merged", start)
+    found = streams.read_keyed_table(spark, merged, ["project_code"]).select("project_code", "total_hours", "num_tasks")
+    assert sorted(map(tuple, found.collect())) == [("GS240001-BJ01", 22.0, 2), ("ISS24001-SH01", 3.0, 2)]
+
+
 def test_weekly_activity_stream_matches_batch(spark, scratch):
     target = f"{scratch}/weekly-target"
     _run(spark, scratch, "weekly", lambda s, ck: streams.start_weekly_activity(s, target, ck))
