@@ -15,6 +15,10 @@ by their anchor, so equal windows always meet. Three steps, in one plan:
 
 Copies within a batch are settled there, so a passage that many documents
 share reaches a partition once a batch, not once a document.
+
+Where such a passage ends, the text differs in every document but the anchor
+doesn't. Runs of these common anchors are split into single windows, which meet
+by their own hash: they spread over all partitions and need no suffix array.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +41,11 @@ GRAM = 20
 RUN = 64
 #: Bytes of a shard, which keep its arrays within some 100 MB. Below 2^21 - 1, two ranks and a position fit into one 64-bit sort key.
 SHARD = 1 << 19
+#: Runs of different content from which on an anchor is common, and how many of them a sample of the documents should show.
+COMMON = 1 << 12
+_SEEN = 64
+#: Common anchors that are split at most, the commonest first; any other has less than a millionth of all runs.
+_MOST_COMMON = 1 << 20
 _RUNS = np.dtype([("start", "<i4"), ("count", "u1"), ("anchor", "<u4")])
 #: Anchor and content of a run, 48 bits each, sent as six numbers of 16 bits.
 _KEY = np.dtype(("<u2", (6,)))
@@ -114,7 +124,44 @@ def _spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(np.stack([starts, starts + counts + (SPAN - 1)], axis=1).astype(np.int32)).view(np.int64).ravel()
 
 
-def _send_runs(parts: int):
+def common_anchors(docs: DataFrame, text: str = "text", common: int = COMMON) -> np.ndarray:
+    """The low 32 bits of anchors with about ``common`` runs of different content or more, in order.
+
+    Estimated from a sample: which anchors are split decides where windows meet, not what is found.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch["text"]):
+                data, offsets = text_bytes(block)
+                first, counts, anchors = anchor_runs(data, offsets)
+                distinct = np.unique(span_hashes(data, first, first + counts + SPAN - 1), return_index=True)[1]
+                found, times = np.unique(_low(anchors[distinct]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(times)], ["anchor", "n"])
+
+    share = min(1.0, _SEEN / common)
+    some = docs.select(F.col(text).alias("text")).where(F.octet_length("text") >= SPAN)
+    some = some.sample(share, 1) if share < 1 else some
+    found = some.mapInArrow(counted, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where(F.col("n") >= common * share)
+    return np.sort(found.orderBy(F.desc("n")).limit(_MOST_COMMON).toPandas()["anchor"].to_numpy().astype(np.uint32))
+
+
+def _low(anchors: np.ndarray) -> np.ndarray:
+    return (anchors & np.uint64((1 << 32) - 1)).astype(np.uint32)
+
+
+def split_common(data: np.ndarray, first: np.ndarray, counts: np.ndarray, anchors: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs, with those of ``common`` anchors as single windows whose anchors are their own hashes."""
+    split = np.isin(_low(anchors), common)
+    if not split.any():
+        return first, counts, anchors
+    windows = ragged(first[split], counts[split])
+    # The upper 48 bits; with the lower 48 as content, all 64 are compared.
+    own = span_hashes(data, windows, windows + SPAN) >> np.uint64(16)
+    return tuple(np.concatenate(x) for x in ((first[~split], windows), (counts[~split], np.ones(len(windows), np.int64)), (anchors[~split], own)))
+
+
+def _send_runs(parts: int, common: Broadcast):
     """Step 1: all runs to their anchor's partition; those settled within the batch to one of their document's."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +169,7 @@ def _send_runs(parts: int):
             done, all_ids = 0, batch["id"].to_numpy()
             for block in blocks(batch["text"]):
                 data, offsets = text_bytes(block)
-                first, counts, anchors = anchor_runs(data, offsets)
+                first, counts, anchors = split_common(data, *anchor_runs(data, offsets), common.value)
                 row = np.searchsorted(offsets, first, "right") - 1
                 ids = all_ids[done : done + len(block)][row]
                 done += len(block)
@@ -313,7 +360,7 @@ def _merged(spans: list[bytes] | None) -> tuple[np.ndarray, np.ndarray]:
     return pairs[heads, 0], reach[np.append(heads[1:], len(pairs)) - 1]
 
 
-def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", common: int = COMMON) -> DataFrame:
     """Add ``_spans`` (array of binary) to the documents: the bytes that an earlier document has too.
 
     Every ``SPAN``-byte string is judged on the input: it goes if it also starts in a document of smaller key.
@@ -323,7 +370,8 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     identity = F.coalesce(F.col(key).cast("long"), F.lit(_NO_ID))
     records = "part int, {} binary, ids binary, starts binary, counts binary, {} binary"
     keyed = docs.select(identity.alias("id"), F.col(text).alias("text")).where(F.octet_length("text") >= SPAN)
-    sent = keyed.mapInArrow(_send_runs(parts), records.format("keys", "settled")).repartitionById(parts, "part")
+    split = docs.sparkSession.sparkContext.broadcast(common_anchors(docs, text, common))
+    sent = keyed.mapInArrow(_send_runs(parts, split), records.format("keys", "settled")).repartitionById(parts, "part")
     found = sent.mapInArrow(_settle_runs, "id long, spans binary, runs binary").groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("spans", "runs")).alias("_found"))
     dealt = docs.select(identity.alias("_id"), *docs.columns).repartition(parts, "_id").join(found, "_id", "left")
     # All columns go along, so that this branch and the result read the same exchanges.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -88,6 +89,24 @@ def test_removal_equals_brute_force(spark):
     assert {r["doc_id"]: tuple(r)[1:5] for r in got} == plain_removal([(k, (x or "").encode()) for k, x in rows])
 
 
+def test_passage_with_other_surroundings_in_every_document(spark):
+    """Its edges have one anchor and a different content in each document, yet no partition gets them all."""
+    rng = random.Random(5)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(90))
+    rows = [(k, "".join(rng.choice("uvwxyz ") for _ in range(60)) + passage + "".join(rng.choice("uvwxyz ") for _ in range(60))) for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    common = suffix_dedup.common_anchors(docs, common=200)
+    assert len(common)
+    data, offsets = suffix_dedup.text_bytes(pa.array([x for _, x in rows]))
+    runs = suffix_dedup.anchor_runs(data, offsets)
+    first, counts, anchors = suffix_dedup.split_common(data, *runs, common)
+    assert counts.sum() == runs[1].sum()
+    contents = {(a, data[i : i + n + 49].tobytes()) for i, n, a in zip(first.tolist(), counts.tolist(), anchors.tolist(), strict=True)}
+    assert max(Counter(a for a, _ in contents).values()) < 200
+    got = suffix_dedup.repeated_spans(docs, common=200).select("doc_id", suffix_dedup.removal().alias("r")).select("doc_id", "r.*").collect()
+    assert {r["doc_id"]: tuple(r)[1:5] for r in got} == plain_removal([(k, x.encode()) for k, x in rows])
+
+
 def test_shards_merge_to_the_same_result():
     rows = [(k, x.encode()) for k, x in overlapping_rows() if x and len(x.encode()) >= 50]
     text, sizes = np.frombuffer(b"".join(x for _, x in rows), np.uint8), np.array([len(x) for _, x in rows])
