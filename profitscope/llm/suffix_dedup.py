@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from profitscope.llm.tables import documents
 from profitscope.llm.text_arrays import blocks, gram_hashes, mixed, ragged, span_hashes, text_bytes
+from profitscope.sources.checkpoints import materialise
 
 SPAN = 50
 GRAM = 20
@@ -84,8 +85,8 @@ def _deal(part: np.ndarray, columns: dict[str, np.ndarray], sizes: np.ndarray |
     bounds = np.append(heads, len(part))
     arrays = [pa.array(part[order][heads].astype(np.int32))]
     for values in columns.values():
-        held = np.ascontiguousarray(values[order])
-        width = held.nbytes // len(held)
+        held = np.ascontiguousarray(values[order] if len(values) else values)  # a column may be left out
+        width = held.nbytes // len(order)
         arrays.append(pa.Array.from_buffers(pa.binary(), len(heads), [None, pa.py_buffer((bounds * width).astype(np.int32)), pa.py_buffer(held)]))
     if data is not None:
         ends = np.concatenate([[0], np.cumsum(sizes[order])])
@@ -161,35 +162,46 @@ def split_common(data: np.ndarray, first: np.ndarray, counts: np.ndarray, anchor
     return tuple(np.concatenate(x) for x in ((first[~split], windows), (counts[~split], np.ones(len(windows), np.int64)), (anchors[~split], own)))
 
 
+def _identity(rows: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whose a record is: its row's number, or its id where records go without numbers because ids are unique."""
+    return rows if len(rows) else ids
+
+
+def _row_numbers(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["row"].to_numpy() if "row" in batch.schema.names else np.zeros(0, np.int64)
+
+
 def _send_runs(parts: int, common: Broadcast):
     """Step 1: all runs to their anchor's partition; those settled within the batch to one of their document's."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done, all_ids = 0, batch["id"].to_numpy()
+            done, all_ids, all_rows = 0, batch["id"].to_numpy(), _row_numbers(batch)
             for block in blocks(batch["text"]):
                 data, offsets = text_bytes(block)
                 first, counts, anchors = split_common(data, *anchor_runs(data, offsets), common.value)
                 row = np.searchsorted(offsets, first, "right") - 1
-                ids = all_ids[done : done + len(block)][row]
+                ids, rows = all_ids[done : done + len(block)][row], all_rows[done : done + len(block)]
+                rows = rows[row] if len(rows) else rows
                 done += len(block)
                 if not len(first):
                     continue
                 content = span_hashes(data, first, first + counts + SPAN - 1)
                 settled = _first_of_equal(content, ids)[0] < ids
-                part = np.where(settled, mixed(ids.view(np.uint64)), anchors) % np.uint64(parts)
+                part = np.where(settled, mixed(_identity(rows, ids).view(np.uint64)), anchors) % np.uint64(parts)
                 keys = np.concatenate([x.view("<u2").reshape(-1, 4)[:, :3] for x in (anchors, content)], axis=1)
-                yield _deal(part.astype(np.int64), {"keys": keys, "ids": ids, "starts": (first - offsets[row]).astype(np.int32), "counts": counts.astype(np.uint8), "settled": settled.astype(np.uint8)})
+                yield _deal(part.astype(np.int64), {"keys": keys, "ids": ids, "rows": rows, "starts": (first - offsets[row]).astype(np.int32), "counts": counts.astype(np.uint8), "settled": settled.astype(np.uint8)})
 
     return send
 
 
 def _settle_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Step 1, in a partition: the spans of settled runs, and the runs whose anchor has several contents, by document."""
-    records = _gathered(batches, {"keys": _KEY, "ids": np.int64, "starts": np.int32, "counts": np.uint8, "settled": np.uint8})
+    records = _gathered(batches, {"keys": _KEY, "ids": np.int64, "rows": np.int64, "starts": np.int32, "counts": np.uint8, "settled": np.uint8})
     if records is None:
         return
-    keys, ids, starts, counts, settled = records
+    keys, ids, rows, starts, counts, settled = records
+    owners = _identity(rows, ids)
     anchors, content = (keys[:, k : k + 3].astype(np.uint64) @ np.array([1, 1 << 16, 1 << 32], np.uint64) for k in (0, 3))
     settled, rivals = settled.astype(bool), np.zeros(0, np.int64)
     left = np.flatnonzero(~settled)
@@ -202,7 +214,7 @@ def _settle_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rivals = left[np.isin(anchors[left], several)]
     runs = np.empty(len(rivals), _RUNS)
     runs["start"], runs["count"], runs["anchor"] = starts[rivals], counts[rivals], anchors[rivals] & np.uint64((1 << 32) - 1)
-    for name, other, of, values in (("spans", "runs", ids[settled], _spans(starts[settled], counts[settled].astype(np.int64))), ("runs", "spans", ids[rivals], runs)):
+    for name, other, of, values in (("spans", "runs", owners[settled], _spans(starts[settled], counts[settled].astype(np.int64))), ("runs", "spans", owners[rivals], runs)):
         found = _by_document(of, values, name)
         columns = {"id": found["id"], name: found[name], other: pa.nulls(found.num_rows, pa.binary())}
         yield pa.RecordBatch.from_pydict({k: columns[k] for k in ("id", "spans", "runs")})
@@ -213,18 +225,17 @@ def _send_text(parts: int):
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done, all_ids, found = 0, batch["id"].to_numpy(), batch["found"].to_pylist()
+            done, all_ids, all_rows, found = 0, batch["id"].to_numpy(), _row_numbers(batch), batch["found"].to_pylist()
             for block in blocks(batch["text"]):
                 data, offsets = text_bytes(block)
                 own = [np.frombuffer(b"".join(x["runs"] for x in rows if x["runs"]), _RUNS) for rows in found[done : done + len(block)]]
                 row = np.repeat(np.arange(len(block)), [len(x) for x in own])
-                runs, ids = np.concatenate(own), all_ids[done : done + len(block)][row]
+                runs, ids, rows = np.concatenate(own), all_ids[done : done + len(block)][row], all_rows[done : done + len(block)]
+                rows = rows[row] if len(rows) else rows
                 done += len(block)
                 first, sizes = offsets[row] + runs["start"], runs["count"].astype(np.int64) + SPAN - 1
-                fits = first + sizes <= offsets[row + 1]  # not so if rows of one id have several texts
-                runs, ids, first, sizes = runs[fits], ids[fits], first[fits], sizes[fits]
                 if len(runs):
-                    yield _deal((runs["anchor"] % np.uint32(parts)).astype(np.int64), {"anchors": runs["anchor"], "ids": ids, "starts": runs["start"], "counts": runs["count"]}, sizes, data[ragged(first, sizes)])
+                    yield _deal((runs["anchor"] % np.uint32(parts)).astype(np.int64), {"anchors": runs["anchor"], "ids": ids, "rows": rows, "starts": runs["start"], "counts": runs["count"]}, sizes, data[ragged(first, sizes)])
 
     return send
 
@@ -334,19 +345,20 @@ def seen_before(text: np.ndarray, sizes: np.ndarray, anchors: np.ndarray, ids: n
 
 def _find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Step 2, in a partition: the spans to remove, by document."""
-    records = _gathered(batches, {"anchors": np.uint32, "ids": np.int64, "starts": np.int32, "counts": np.uint8, "data": np.uint8})
+    records = _gathered(batches, {"anchors": np.uint32, "ids": np.int64, "rows": np.int64, "starts": np.int32, "counts": np.uint8, "data": np.uint8})
     if records is None:
         return
-    anchors, ids, starts, counts, text = records
+    anchors, ids, rows, starts, counts, text = records
     order, sizes = np.lexsort((ids, anchors)), counts.astype(np.int64) + SPAN - 1
     text = text[ragged((np.cumsum(sizes) - sizes)[order], sizes[order])]
+    owners = _identity(rows, ids)[order]
     anchors, ids, starts, sizes = anchors[order], ids[order], starts[order], sizes[order]
     found = np.flatnonzero(seen_before(text, sizes, anchors, ids))
     begins = np.cumsum(sizes) - sizes
     run = np.searchsorted(begins, found, "right") - 1
     head = np.flatnonzero((np.diff(found, prepend=-2) != 1) | (np.diff(run, prepend=-1) != 0))
     if len(head):
-        yield _by_document(ids[run[head]], _spans(found[head] - begins[run[head]] + starts[run[head]], np.diff(np.append(head, len(found)))), "spans")
+        yield _by_document(owners[run[head]], _spans(found[head] - begins[run[head]] + starts[run[head]], np.diff(np.append(head, len(found)))), "spans")
 
 
 def _merged(spans: list[bytes] | None) -> tuple[np.ndarray, np.ndarray]:
@@ -366,18 +378,22 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", com
     Every ``SPAN``-byte string is judged on the input: it goes if it also starts in a document of smaller key.
     Rows that share a key don't count as earlier than each other; rows without a key come last.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    identity = F.coalesce(F.col(key).cast("long"), F.lit(_NO_ID))
-    records = "part int, {} binary, ids binary, starts binary, counts binary, {} binary"
-    keyed = docs.select(identity.alias("id"), F.col(text).alias("text")).where(F.octet_length("text") >= SPAN)
+    parts, columns = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), docs.columns
+    order = F.coalesce(F.col(key).cast("long"), F.lit(_NO_ID))
+    identity, number = order, []
+    if not docs.groupBy(order.alias("id")).count().where("count > 1").isEmpty():
+        # Keys don't tell rows apart. Their numbers are stored, so that a row has the same one each time it is read.
+        docs = materialise(docs.withColumn("_row", F.monotonically_increasing_id()))
+        identity, number = F.col("_row"), [F.col("_id").alias("row")]
+    records = "part int, {} binary, ids binary, rows binary, starts binary, counts binary, {} binary"
+    keyed = docs.withColumn("_id", identity).select(order.alias("id"), *number, F.col(text).alias("text")).where(F.octet_length("text") >= SPAN)
     split = docs.sparkSession.sparkContext.broadcast(common_anchors(docs, text, common))
     sent = keyed.mapInArrow(_send_runs(parts, split), records.format("keys", "settled")).repartitionById(parts, "part")
     found = sent.mapInArrow(_settle_runs, "id long, spans binary, runs binary").groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("spans", "runs")).alias("_found"))
-    dealt = docs.select(identity.alias("_id"), *docs.columns).repartition(parts, "_id").join(found, "_id", "left")
+    dealt = docs.select(identity.alias("_id"), *columns).repartition(parts, "_id").join(found, "_id", "left")
     # All columns go along, so that this branch and the result read the same exchanges.
-    rivals = dealt.where(F.exists("_found", lambda x: x["runs"].isNotNull()))
-    rivals = rivals.select(*[F.col(name).alias(f"_{k}") for k, name in enumerate(rivals.columns)])
-    rivals = rivals.withColumnsRenamed({"_0": "id", f"_{1 + docs.columns.index(text)}": "text", f"_{len(docs.columns) + 1}": "found"})
+    others = [F.col(name).alias(f"_{k}") for k, name in enumerate(columns) if name != text]
+    rivals = dealt.where(F.exists("_found", lambda x: x["runs"].isNotNull())).select(order.alias("id"), *number, F.col(text).alias("text"), F.col("_found").alias("found"), *others)
     texts = rivals.mapInArrow(_send_text(parts), records.format("anchors", "data")).repartitionById(parts, "part")
     windows = texts.mapInArrow(_find_windows, "id long, spans binary").groupBy(F.col("id").alias("_id")).agg(F.collect_list("spans").alias("_windows"))
     settled = F.transform(F.filter("_found", lambda x: x["spans"].isNotNull()), lambda x: x["spans"])

@@ -107,6 +107,15 @@ def test_passage_with_other_surroundings_in_every_document(spark):
     assert {r["doc_id"]: tuple(r)[1:5] for r in got} == plain_removal([(k, x.encode()) for k, x in rows])
 
 
+def test_rows_without_a_key_of_their_own_lose_only_what_they_repeat(spark):
+    rng = random.Random(6)
+    one, other, *own = ("".join(rng.choice("abcdefgh ") for _ in range(200)) for _ in range(8))
+    rows = [(1, one), (2, other), (None, own[0] + one), (None, own[1]), (None, other[:120] + own[2] + own[0]), (3, own[3] + other[20:]), (3, own[4] + own[5]), (3, one[:90] + own[3])]
+    docs = spark.createDataFrame([(k, x, n) for n, (k, x) in enumerate(rows)], "doc_id long, text string, n long").repartition(3)
+    kept = {r["n"]: r["r"]["kept"] for r in suffix_dedup.repeated_spans(docs).select("n", suffix_dedup.removal().alias("r")).collect()}
+    assert kept == {0: one, 1: other, 2: own[0], 3: own[1], 4: own[2] + own[0], 5: own[3], 6: own[4] + own[5], 7: own[3]}
+
+
 def test_shards_merge_to_the_same_result():
     rows = [(k, x.encode()) for k, x in overlapping_rows() if x and len(x.encode()) >= 50]
     text, sizes = np.frombuffer(b"".join(x for _, x in rows), np.uint8), np.array([len(x) for _, x in rows])
