@@ -176,10 +176,14 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents with the smallest doc_id of their near-duplicate group; of repeated rows, one stays.
+    """One document of each near-duplicate group: that with the smallest doc_id, then the smallest text digest.
 
-    A document without a doc_id stays only if nothing in its group has one.
+    A document without a doc_id stays only if nothing in its group has one. Rows that share a doc_id, or
+    have none, are told apart by their texts; of rows equal in both, one stays.
     """
-    found = groups(docs)
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(first, docs.doc_id.eqNullSafe(first.kept_id), "left_semi").dropDuplicates(["doc_id"])
+    digest = F.md5(F.coalesce("text", F.lit("")).cast("binary"))
+    rows = docs.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", digest.alias("digest")).alias("row"), "text")
+    first = groups(rows, "row").select(F.col("component_id.doc_id").alias("kept_id"), F.col("component_id.digest").alias("kept_digest")).distinct()
+    marked = docs.withColumn("_digest", digest)
+    kept = marked.join(first, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("_digest") == F.col("kept_digest")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "_digest"]).drop("_digest")

@@ -42,6 +42,15 @@ def test_groups_equal_brute_force(spark):
     assert {k: r["component_id"] for k, r in got.items()} == group
 
 
+def test_one_row_of_each_group_stays_whatever_its_key(spark):
+    rng = random.Random(7)
+    a, b, c, d, e = (" ".join(str(rng.randrange(10**6)) for _ in range(30)) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (5, c), (5, d), (5, d), (4, e), (None, e), (5, e), (6, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in simhash.keep_one_of_each_group(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(None, a), (None, b), (5, c), (5, d), (4, e), (6, None)], key=str)
+
+
 def test_links_find_every_close_pair(spark):
     rng = random.Random(2)
     values = {rng.getrandbits(64) for _ in range(40)}
