@@ -7,6 +7,7 @@ whole texts are scored in NumPy, a batch at a time.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,9 +35,9 @@ class LanguageModel:
 
 
 def _folding() -> np.ndarray:
-    """Lower case for letters of the basic plane, a space for all else."""
-    table = np.full(1 << 16, _SPACE, np.uint32)
-    for code in range(1 << 16):
+    """Lower case for all letters of Unicode, a space for all else."""
+    table = np.full(sys.maxunicode + 1, _SPACE, np.uint32)
+    for code in range(len(table)):
         char = chr(code)
         if char.isalpha():
             table[code] = ord(char.lower()[0])
@@ -57,8 +58,7 @@ def gram_buckets(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     first_bytes = np.zeros(len(data) + 1, np.int64)
     np.cumsum((data & 0xC0) != 0x80, out=first_bytes[1:])
     bounds = first_bytes[offsets]
-    codes = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
-    codes = np.where(codes < 1 << 16, _FOLD[0][np.minimum(codes, (1 << 16) - 1)], codes)
+    codes = _FOLD[0][np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)]
     space = np.append(codes == _SPACE, True)
     grams, value = [], np.zeros(len(codes), np.uint32)
     for order in range(1, max(ORDERS) + 1):

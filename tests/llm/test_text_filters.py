@@ -66,9 +66,9 @@ def test_language_of_held_out_texts(spark):
 
 def test_texts_without_letters_have_no_language(spark):
     model = language_id.train(labelled(spark))
-    texts = [None, "", "123 ### \n", "é", "the " * 100_000]
+    texts = [None, "", "123 ### \n", "é", "the " * 100_000, "😀 12 🎉🎉!", "𠀀𠀁"]
     found = spark.createDataFrame([(x,) for x in texts], "text string").select(language_id.language(spark, model).alias("f")).collect()
-    assert [r["f"]["lang"] == "und" for r in found] == [True, True, True, False, False]
+    assert [r["f"]["lang"] == "und" for r in found] == [True, True, True, False, False, True, False]
     nothing = language_id.train(labelled(spark).where("false"))
     assert labelled(spark, 3).select(language_id.language(spark, nothing).alias("f")).first()["f"].asDict() == {"lang": "und", "score": 0.0}
 
