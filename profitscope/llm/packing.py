@@ -137,18 +137,17 @@ def _fill(values: np.ndarray) -> np.ndarray:
     return np.array(chosen, np.int64)
 
 
-def _solve_program(counts: np.ndarray, rounds: int = 300, rate: float = 2.0, stop: float = 0.2) -> list[tuple[np.ndarray, float]]:
-    """Configurations and how often to use each (fractions), covering most pieces.
+def _solve_program(counts: np.ndarray, rate: float = 2.0, stop: float = 0.2) -> list[tuple[np.ndarray, float]]:
+    """Configurations and how often to use each (fractions), covering all but a share ``stop`` of the pieces.
 
     Multiplicative weights: lengths of which more is left than of others gain value, so each round's
-    best-filled configuration serves those that lag behind. The rounds don't depend on the number of pieces.
+    best-filled configuration serves those that lag behind. A round uses up a length or half its pieces, so the
+    rounds are bounded by the number of lengths, not of pieces.
     """
     capacity, some = len(counts) - 1, counts > 0
     left, size = counts.astype(float), np.arange(len(counts)) / capacity
     program = []
-    for _ in range(rounds):
-        if left.sum() <= stop * counts.sum():
-            break
+    while left.sum() > stop * counts.sum():
         share = left / np.maximum(counts, 1)
         chosen = _fill(np.where(left >= 1, size * np.exp(rate * (share - share[some].mean())), 0))
         if not len(chosen):

@@ -95,3 +95,10 @@ def test_archives_return_every_payload(spark):
             assert r["digest_so_far"] == r["stated_digest"]
     assert {k: v[1] for k, v in payloads.items()} == {"1": None, "2": "1", "3": None, "4": "3", "5": None, "6": None}
     assert all(payloads[str(k)][0] == (html or "").encode() for k, _, html in pages if payloads[str(k)][1] is None)
+
+
+def test_program_covers_most_pieces_of_many_lengths():
+    counts = np.full(801, 1000)
+    counts[0] = 0
+    placed = sum(len(chosen) * times for chosen, times in packing._solve_program(counts))
+    assert placed >= 0.8 * counts.sum()
