@@ -12,7 +12,6 @@ scanned like others.
 
 from __future__ import annotations
 
-from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +21,7 @@ from profitscope.llm.tables import documents
 from profitscope.sources.checkpoints import materialise
 
 #: Everything in ASCII but digits and letters separates words.
-SEPARATORS = r"[\x00-/:-@\[-`{-\x7F]+"
+SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 
 #: Phrases that name a licence or a reservation wherever they stand.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -59,44 +58,59 @@ def vocabulary(notices: list[tuple[str, str, str]] = NOTICES, phrases: dict[str,
     return sorted({word for words in placed for _, word in words})
 
 
-def licence_words(docs: DataFrame, words: list[str], key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, n_words, hits) for every row: its number of words, and which of ``words`` stand where, from 0."""
-    plain = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), SEPARATORS, " "))
-    split = docs.select(F.col(key).alias("key"), F.split(F.translate(plain, ascii_uppercase, ascii_lowercase), " ").alias("words"))
+def anchors(notices: list[tuple[str, str, str]] = NOTICES, phrases: dict[str, str] = PHRASES) -> list[str]:
+    """One word of every phrase and key phrase, the longest: a text without any of them has no label."""
+    return sorted({max(text.split(), key=len) for text in [*phrases, *(key for _, _, key in notices)]})
+
+
+def licence_words(docs: DataFrame, words: list[str], needed: list[str], key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(key, n_words, present, hits) for every row: its number of words, which of ``words`` it has, and where, from 0.
+
+    The places are looked up only where one of the ``needed`` words stands; other rows have no hits.
+    """
+    plain = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase + SEPARATORS, ascii_lowercase + " " * len(SEPARATORS))
+    split = docs.select(F.col(key).alias("key"), F.array_remove(F.split(plain, " "), "").alias("words"))
+    present = split.select("key", "words", F.array_intersect("words", F.array(*map(F.lit, words))).alias("present"))
     placed = F.transform("words", lambda word, at: F.struct(at.alias("at"), word.alias("word")))
-    n_words = F.when(F.get("words", F.lit(0)) == "", 0).otherwise(F.size("words")).cast("long")
-    return split.select("key", n_words.alias("n_words"), F.filter(placed, lambda hit: hit["word"].isin(words)).alias("hits"))
+    hits = F.when(F.arrays_overlap("present", F.array(*map(F.lit, needed))), F.filter(placed, lambda hit: hit["word"].isin(words)))
+    return present.select("key", F.size("words").cast("long").alias("n_words"), "present", hits.alias("hits"))
 
 
-def document_frequencies(hits: DataFrame) -> dict[str, int]:
+def document_frequencies(found: DataFrame) -> dict[str, int]:
     """In how many rows each licence word stands; at most as many entries as the index has words."""
-    distinct = hits.select(F.explode(F.array_distinct("hits.word")).alias("word"))
-    return {r["word"]: r["count"] for r in distinct.groupBy("word").count().collect()}
+    return {r["word"]: r["count"] for r in found.select(F.explode("present").alias("word")).groupBy("word").count().collect()}
+
+
+def _as_array(words: list[tuple[int, str]]) -> Column:
+    return F.array(*[F.struct(F.lit(at).alias("at"), F.lit(word).alias("word")) for at, word in words])
 
 
-def _starts(at: int, word: str) -> Column:
-    """Where a phrase would begin that has ``word`` at its place ``at``."""
-    return F.transform(F.filter("hits", lambda hit: hit["word"] == word), lambda hit: hit["at"] - at)
+def _starts(placed: Column) -> Column:
+    """Where a phrase would begin that has the word of ``placed`` at its place."""
+    same = F.filter("hits", lambda hit: hit["word"] == placed["word"])
+    return F.transform(same, lambda hit: hit["at"] - placed["at"]).cast("array<int>")
 
 
-def _phrase_starts(phrase: str) -> Column:
-    return reduce(F.array_intersect, [_starts(*placed) for placed in _placed(phrase)])
+def _agreed(words: Column, starts: Column) -> Column:
+    """Those of ``starts`` where all ``words`` of a phrase stand in their places."""
+    return F.aggregate(words, starts, lambda left, placed: F.array_intersect(left, _starts(placed)).cast("array<int>"))
 
 
-def _notice_starts(notice: str, key_phrase: str, frequencies: dict[str, int]) -> Column:
-    """Where the notice's two rarest words that the text has agree, and the key phrase stands too."""
-    by_rarity = sorted(_placed(notice, COMMON), key=lambda placed: (frequencies.get(placed[1], 0), placed))
-    present = F.filter(F.array(*[_starts(*placed) for placed in by_rarity]), lambda starts: F.size(starts) > 0)
-    rarest = F.array_intersect(F.get(present, F.lit(0)), F.coalesce(F.get(present, F.lit(1)), F.get(present, F.lit(0))))
-    offset = f" {notice} ".index(f" {key_phrase} ")
-    skipped = len(notice[:offset].split())
-    return F.array_intersect(rarest, F.transform(_phrase_starts(key_phrase), lambda start: start - skipped))
+def _rarest_agreed(words: Column) -> Column:
+    """Where the first two of ``words`` that the text has agree."""
+    present = F.filter(F.transform(words, _starts), lambda starts: F.size(starts) > 0)
+    return F.aggregate(F.slice(present, 2, 1), F.get(present, F.lit(0)), lambda left, starts: F.array_intersect(left, starts).cast("array<int>"))
 
 
-def _share(notice: str, starts: Column) -> Column:
-    """The share of the notice's uncommon words that stand in their places."""
-    words = _placed(notice, COMMON)
-    return sum(F.coalesce(F.arrays_overlap(_starts(*placed), starts), F.lit(False)).cast("int") for placed in words) / F.lit(float(len(words)))
+def _index(notices: list[tuple[str, str, str]], frequencies: dict[str, int]) -> Column:
+    """The notices as an array of label, words from the rarest on, and key phrase, all with their places."""
+    entries = []
+    for label, notice, key in notices:
+        by_rarity = sorted(_placed(notice, COMMON), key=lambda placed: (frequencies.get(placed[1], 0), placed))
+        skipped = len(notice[: f" {notice} ".index(f" {key} ")].split())
+        key_words = [(at + skipped, word) for at, word in _placed(key)]
+        entries.append(F.struct(F.lit(label).alias("label"), _as_array(by_rarity).alias("words"), _as_array(key_words).alias("key")))
+    return F.array(*entries)
 
 
 def _sorted_labels(labels: Column) -> Column:
@@ -117,21 +131,25 @@ def scan(
     found) to 1 (every uncommon word of a notice in its place; a phrase alone counts as half); and the found
     notices with label, start and share.
     """
-    hits = materialise(licence_words(docs, vocabulary(notices, phrases), key, text))
-    frequencies = document_frequencies(hits)
-    bases = F.array(*[F.struct(F.lit(label).alias("label"), _phrase_starts(phrase).alias("starts")) for phrase, label in phrases.items()])
-    starts = [_notice_starts(notice, phrase, frequencies).alias(f"start_{n}") for n, (_, notice, phrase) in enumerate(notices)]
-    placed = hits.select("key", "n_words", "hits", bases.alias("bases"), *starts)
-    found = F.array(*[
-        F.struct(F.lit(label).alias("label"), F.array_min(f"start_{n}").alias("start"), _share(notice, F.col(f"start_{n}")).alias("share"))
-        for n, (label, notice, _) in enumerate(notices)
-    ])
+    found = materialise(licence_words(docs, vocabulary(notices, phrases), anchors(notices, phrases), key, text))
+    frequencies = document_frequencies(found)
+    licensed = F.col("hits").isNotNull()
+    named = F.array(*[F.struct(F.lit(label).alias("label"), _as_array(_placed(phrase)).alias("words")) for phrase, label in phrases.items()])
+    bases = F.transform(named, lambda phrase: F.struct(phrase["label"].alias("label"), _agreed(phrase["words"], _starts(phrase["words"][0])).alias("starts")))
+    aligned = F.transform(_index(notices, frequencies), lambda notice: F.struct(
+        notice["label"].alias("label"), notice["words"].alias("words"), _agreed(notice["key"], _rarest_agreed(notice["words"])).alias("starts")))
+    shared = F.transform(F.filter("aligned", lambda notice: F.size(notice["starts"]) > 0), lambda notice: F.struct(
+        notice["label"].alias("label"),
+        F.array_min(notice["starts"]).alias("start"),
+        (F.size(F.filter(notice["words"], lambda placed: F.arrays_overlap(_starts(placed), notice["starts"]))) / F.size(notice["words"])).alias("share"),
+    ))
+    placed = found.select("key", "n_words", "hits", F.when(licensed, F.filter(bases, lambda base: F.size(base["starts"]) > 0)).alias("bases"), F.when(licensed, aligned).alias("aligned"))
     judged = placed.select(
         "key",
         "n_words",
-        F.flatten("bases.starts").alias("places"),
-        F.transform(F.filter("bases", lambda base: F.size(base["starts"]) > 0), lambda base: base["label"]).alias("base"),
-        F.filter(found, lambda notice: notice["share"] > 0).alias("notices"),
+        F.coalesce(F.flatten("bases.starts"), F.array().cast("array<int>")).alias("places"),
+        F.coalesce("bases.label", F.array().cast("array<string>")).alias("base"),
+        F.coalesce(F.when(licensed, shared), F.array().cast("array<struct<label:string,start:int,share:double>>")).alias("notices"),
     )
     half = F.when(F.size("base") > 0, 0.5).otherwise(0.0)
     return judged.select(
