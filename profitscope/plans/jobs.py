@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitscope.operators import charts, clean, departments, impute, period, portfolio
+from profitscope.operators import charts, clean, code_matching, departments, impute, period, portfolio
 from profitscope.operators import costing, summary
 from profitscope.plans import bundles
 from profitscope.plans import period_report as reports
@@ -92,6 +92,11 @@ def project_code_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return clean.reconcile_codes(a.timesheet, a.inputs.gs_register, a.inputs.iss_register)
 
 
+def mistyped_code_matches(spark: SparkSession, folder: str) -> DataFrame:
+    a = _median(spark, folder)
+    return code_matching.mistyped_codes(a.timesheet, a.inputs.gs_register, a.inputs.iss_register)
+
+
 def timesheet_current_loads(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the clean timesheet of the latest uploads, and effort and labour per project over it, under ``target``."""
     a, target = _median(spark, folder), target or scratch_dir(spark, "current_loads")

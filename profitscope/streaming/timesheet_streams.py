@@ -29,7 +29,9 @@ from profitscope.operators.clean import clean_timesheet
 from profitscope.operators.costing import cost_timesheet
 
 BATCH = "_batch"
-PAIR_KEYS = ("week_label", "project_code")
+#: A week's project codes are counted in this many parts. A stream keeps the number that it started with.
+CODE_BUCKETS = 64
+WEEK_KEYS = ("week_label", "bucket")
 
 
 def upsert_by_key(updates: DataFrame, target: str, batch_id: int) -> None:
@@ -110,13 +112,12 @@ def start_project_effort(
     return writer.start()
 
 
-def weekly_pair_updates(stream: DataFrame) -> DataFrame:
-    """Running hours per (week label, project code) of a timesheet stream; code may be NULL."""
-    clean = clean_timesheet(stream)
-    labelled = clean.select(week_label(F.col("date_text")).alias("week_label"), "project_code", "hours").where(
-        F.col("week_label").isNotNull()
-    )
-    return labelled.groupBy(*PAIR_KEYS).agg(F.sum("hours").alias("total_hours"))
+def weekly_activity_updates(stream: DataFrame, buckets: int = CODE_BUCKETS) -> DataFrame:
+    """Running hours and distinct codes of a timesheet stream per week label and bucket of project codes."""
+    labelled = clean_timesheet(stream).withColumn("week_label", week_label(F.col("date_text"))).where("week_label is not null")
+    bucket = F.pmod(F.xxhash64("project_code"), F.lit(buckets)).alias("bucket")
+    return labelled.groupBy("week_label", bucket).agg(
+        F.sum("hours").alias("total_hours"), F.size(F.collect_set("project_code")).cast("long").alias("num_projects"))
 
 
 def start_weekly_activity(
@@ -125,24 +126,15 @@ def start_weekly_activity(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep per-week hours and distinct codes current, late rows included.
+    """Keep per-week hours and distinct codes current, late rows included; ``read_weekly_activity`` reads them.
 
-    State is kept per (week, code) pair, so the distinct count needs no set of
-    codes per week. Each batch upserts its pairs into ``<target>/pairs`` and
-    recomputes the touched weeks into ``<target>/weeks``.
+    The codes that a week has had are kept in the state store, split into buckets, so that a batch touches only
+    parts of a week, spread over all tasks. No batch reads what an earlier one has written.
     """
-    pairs_path, weeks_path = f"{target}/pairs", f"{target}/weeks"
-    updates = weekly_pair_updates(stream)
+    updates = weekly_activity_updates(stream)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        upsert_by_key(batch, pairs_path, batch_id)
-        weeks = spark.read.parquet(f"{pairs_path}/{BATCH}={batch_id}").select("week_label").distinct()
-        pairs = read_keyed_table(spark, pairs_path, PAIR_KEYS).join(weeks, "week_label", "left_semi")
-        per_week = pairs.groupBy("week_label").agg(
-            F.sum("total_hours").alias("total_hours"), F.count("project_code").alias("num_projects")
-        )
-        upsert_by_key(with_week_numbers(per_week), weeks_path, batch_id)
+        upsert_by_key(batch, target, batch_id)
 
     writer = (
         updates.writeStream.outputMode("update")
@@ -151,3 +143,10 @@ def start_weekly_activity(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def read_weekly_activity(spark: SparkSession, target: str) -> DataFrame:
+    """Hours and distinct codes per week label, as kept by ``start_weekly_activity``."""
+    weeks = read_keyed_table(spark, target, WEEK_KEYS).groupBy("week_label").agg(
+        F.sum("total_hours").alias("total_hours"), F.sum("num_projects").alias("num_projects"))
+    return with_week_numbers(weeks)

@@ -74,7 +74,7 @@ def test_weekly_activity_stream_matches_batch(spark, scratch):
     target = f"{scratch}/weekly-target"
     _run(spark, scratch, "weekly", lambda s, ck: streams.start_weekly_activity(s, target, ck))
     got = {r["week_label"]: (r["total_hours"], r["num_projects"])
-           for r in streams.read_keyed_table(spark, f"{target}/weeks", ["week_label"]).collect()}
+           for r in streams.read_weekly_activity(spark, target).collect()}
     ts = clean_timesheet(spark.createDataFrame(timesheet_rows(LINES), TIMESHEET_SCHEMA))
     want = {r["week_label"]: (r["total_hours"], r["num_projects"]) for r in charts.weekly_activity(ts).collect()}
     assert got == want == {"7/1": (23.0, 2), "7/8": (2.0, 2), "7/15": (8.0, 0)}
