@@ -17,13 +17,7 @@ BOX_PROBABILITIES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 def with_week_numbers(per_week: DataFrame) -> DataFrame:
     """Add the numbers in ``week_label`` as week_month and week_day, for a calendar sort."""
     parts = F.split(F.col("week_label"), "/")
-    return per_week.select(
-        "week_label",
-        "total_hours",
-        "num_projects",
-        parts.getItem(0).try_cast("int").alias("week_month"),
-        parts.getItem(1).try_cast("int").alias("week_day"),
-    )
+    return per_week.withColumns({"week_month": parts.getItem(0).try_cast("int"), "week_day": parts.getItem(1).try_cast("int")})
 
 
 def weekly_activity(ts: DataFrame) -> DataFrame:
@@ -180,20 +174,12 @@ def share_of_total(df: DataFrame, key: str, value: str | None = None) -> DataFra
 
 def gs_status_shares(fs: DataFrame) -> DataFrame:
     """GS project count per status and its percentage of all GS rows."""
-    per_status = fs.where(F.col("project_type") == "GS").groupBy("status").agg(
-        F.count(F.lit(1)).alias("num_projects")
-    )
-    total = F.sum("num_projects").over(Window.partitionBy())
-    return per_status.select("status", "num_projects", (F.col("num_projects") / total * 100).alias("share"))
+    return share_of_total(fs.where(F.col("project_type") == "GS"), "status").withColumnRenamed("count", "num_projects")
 
 
 def gs_revenue_shares(fs: DataFrame) -> DataFrame:
     """GS revenue per status and its percentage of GS revenue (NULL when that is 0)."""
-    per_status = fs.where(F.col("project_type") == "GS").groupBy("status").agg(
-        F.sum("contract_price").alias("revenue")
-    )
-    total = F.sum("revenue").over(Window.partitionBy())
-    return per_status.select("status", "revenue", (ratio(F.col("revenue"), total) * 100).alias("share"))
+    return share_of_total(fs.where(F.col("project_type") == "GS"), "status", "contract_price").withColumnRenamed("contract_price", "revenue")
 
 
 def efficiency_trend(fs: DataFrame) -> DataFrame:

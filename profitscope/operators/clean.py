@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profitscope.functions.text import extract_project_code, parse_amount, standard_code
+from profitscope.functions.text import PLAIN_NUMBER_PATTERN, extract_project_code, parse_amount, standard_code, strip_edges
 from profitscope.operators.ranking import with_positions
 
 PROJECT_COLUMNS = [
@@ -26,6 +26,8 @@ PROJECT_COLUMNS = [
 ]
 
 UNKNOWN = "Unknown"
+#: The hours of a week: no timesheet line can hold more.
+MOST_WEEKLY_HOURS = 168.0
 
 
 def register_order() -> list[Column]:
@@ -75,6 +77,25 @@ def clean_timesheet(raw: DataFrame, prefixes: tuple[str, ...] = ("GS", "ISS")) -
     )
 
 
+def hours_outcome(hours: Column, most: float = MOST_WEEKLY_HOURS) -> Column:
+    """Whether a row's hours, as typed, can be used: missing, unreadable, impossible (below 0 or above ``most``) or accepted."""
+    text = strip_edges(hours)
+    return (
+        F.when(F.coalesce(text, F.lit("")) == "", "missing")
+        .when(~text.rlike(PLAIN_NUMBER_PATTERN), "unreadable")
+        .when(~parse_amount(hours).between(0, most), "impossible")
+        .otherwise("accepted")
+    )
+
+
+def outcome_tally(accepted: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Per source: its rows, those of each outcome, and the accepted hours, 0 if there are none."""
+    good = accepted.select("source", F.lit("accepted").alias("outcome"), "hours")
+    rows = good.unionByName(quarantined.select("source", "outcome", F.lit(0.0).alias("hours")))
+    counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in ("accepted", "missing", "unreadable", "impossible")]
+    return rows.groupBy("source").agg(F.count(F.lit(1)).alias("num_rows"), *counts, F.sum("hours").alias("accepted_hours"))
+
+
 def current_loads(raw: DataFrame) -> DataFrame:
     """The raw timesheet rows of each source's latest upload, one for each sheet row.
 

@@ -87,6 +87,34 @@ def effort_as_of(ts: DataFrame, salaries: DataFrame, dates: list[dt.date], hours
     )
 
 
+def dated_labor_cost(ts: DataFrame, card: DataFrame, salaries: DataFrame, hours_per_year: float = 2080.0) -> DataFrame:
+    """Per non-NULL code: total_hours, labor_cost and fallback_hours, each row paid by the rate valid when it was loaded.
+
+    ``card`` has department, salary, valid_from and valid_to (dates, both included; NULL: open). A row loaded on a
+    day (in UTC) for which its department has no salary is paid the mean of all salaries valid that day, or of
+    ``salaries`` if there is none; fallback_hours are the hours of such rows. Where periods overlap, the one that
+    began last counts. The timesheet is summed by day first; a department's periods then arrive as one array, so
+    that each sum meets one row however often the department's pay changed.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / F.lit(86400)).cast("int")).alias("day")
+    booked = ts.where("project_code is not null").groupBy("project_code", "department", day).agg(F.sum("hours").alias("hours"))
+    periods = card.groupBy(F.col("department").alias("_department")).agg(
+        F.sort_array(F.collect_list(F.struct("valid_from", "valid_to", "salary")), asc=False).alias("_periods"))
+    valid = F.filter("_periods", lambda p: F.coalesce(p["valid_from"] <= F.col("day"), F.lit(True)) & F.coalesce(p["valid_to"] >= F.col("day"), F.lit(True)))
+    known = booked.join(periods, F.col("department") == F.col("_department"), "left").withColumn("_own", F.get(valid, F.lit(0))["salary"])
+
+    span = booked.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    start, end = F.greatest("valid_from", "first"), F.least("valid_to", "last")
+    daily = card.crossJoin(span).where(start <= end).select(F.explode(F.sequence(start, end)).alias("day"), "salary")
+    means = daily.groupBy("day").agg(F.avg("salary").alias("_mean"))
+    pay = F.coalesce("_own", "_mean", fallback_salary(salaries))
+    return known.join(means, "day", "left").groupBy("project_code").agg(
+        F.sum("hours").alias("total_hours"),
+        F.sum(F.col("hours") * pay / F.lit(hours_per_year)).alias("labor_cost"),
+        F.sum(F.when(F.col("_own").isNull(), F.col("hours")).otherwise(0.0)).alias("fallback_hours"),
+    )
+
+
 def project_effort_and_labor(code_dept: DataFrame) -> DataFrame:
     """Per non-NULL code: hours, distinct non-NULL departments, tasks, labour cost."""
     return (

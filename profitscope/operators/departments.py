@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from profitscope.functions.numeric import ratio
+from profitscope.functions.numeric import ratio, ratio_or_zero
+from profitscope.operators.charts import share_of_total
 from profitscope.operators.clean import register_order_key
 from profitscope.operators.summary import FINANCIAL_SUMMARY_MEDIAN_CTE
 
@@ -120,10 +121,25 @@ def departments_by_cost(ds: DataFrame, n: int | None = None) -> DataFrame:
 
 def department_hour_shares(ds: DataFrame) -> DataFrame:
     """Hours per department and their percentage of all department hours."""
-    total = F.sum("total_hours").over(Window.partitionBy())
-    return ds.select("department", "total_hours", ratio(F.col("total_hours"), total).alias("_r")).select(
-        "department", "total_hours", (F.col("_r") * 100).alias("share")
-    )
+    return share_of_total(ds, "department", "total_hours")
+
+
+def department_projects(code_dept: DataFrame, fs: DataFrame, department: str | None = None) -> DataFrame:
+    """Every registered project that each department (or the given one) worked on, with its share of hours and profit.
+
+    Of summary rows sharing a code, the first in register order describes the project. Rows without a department
+    or a code are in no row of the result.
+    """
+    described = ["project_name", "project_type", "status", "total_hours", "profit"]
+    projects = fs.groupBy("project_code").agg(F.min_by(F.struct(*described), register_order_key()).alias("project"))
+    booked = code_dept.where("department is not null and project_code is not null")
+    if department is not None:
+        booked = booked.where(F.col("department") == department)
+    joined = booked.withColumnRenamed("total_hours", "hours").join(projects, "project_code").select("*", "project.*")
+    share = ratio_or_zero(F.col("hours"), F.col("total_hours"))
+    return joined.select(
+        "department", "project_code", "project_name", "project_type", "status", "hours", "labor_cost",
+        share.alias("hours_share"), F.col("profit").alias("project_profit"), (share * F.col("profit")).alias("profit_share"))
 
 
 def department_efficiency(code_dept: DataFrame, fs: DataFrame) -> DataFrame:

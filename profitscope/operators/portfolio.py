@@ -16,6 +16,7 @@ from profitscope.functions.text import truncate_name
 from profitscope.operators.clean import UNKNOWN, register_order, register_order_key
 from profitscope.operators.ranking import exact_quantiles, with_positions
 from profitscope.operators.summary import FINANCIAL_SUMMARY_MEDIAN_CTE
+from profitscope.sources.checkpoints import materialise
 
 IDENTITY = ["project_type", "source", "row_index"]
 STATUS_ORDER = ["Success", "Negotiation", "In Progress", "Fail", "Unknown"]
@@ -44,11 +45,12 @@ def metric_stats_by_status(fs: DataFrame, metric: str) -> DataFrame:
 
 
 def efficiency_distribution(fs: DataFrame) -> DataFrame:
-    """Mean, median, sample std and exact p25/p50/p75/p90 of efficiency_score."""
-    moments = fs.agg(
+    """Mean, median, sample std and exact p25/p50/p75/p90 of efficiency_score. The scores are worked out once and stored."""
+    scores = materialise(fs.select("efficiency_score"))
+    moments = scores.agg(
         F.avg("efficiency_score").alias("mean"), F.stddev_samp("efficiency_score").alias("std")
     )
-    quantiles = exact_quantiles(fs, "efficiency_score", DISTRIBUTION_PROBABILITIES)
+    quantiles = exact_quantiles(scores, "efficiency_score", DISTRIBUTION_PROBABILITIES)
     return moments.crossJoin(quantiles).select(
         "mean", F.col("p50").alias("median"), "std", "p25", "p50", "p75", "p90"
     )

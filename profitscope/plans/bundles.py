@@ -126,7 +126,7 @@ def recommendations(fs: DataFrame, ds: DataFrame, params: AnalysisParams = DEFAU
     The inputs of all nine rules are one-row aggregates joined into a single KPI
     row; each rule is a conditional struct and the firing ones are exploded.
     """
-    dist = portfolio.efficiency_distribution(fs).select(F.col("std").alias("efficiency_std"))
+    dist = fs.agg(F.stddev_samp("efficiency_score").alias("efficiency_std"))
     overall = portfolio.overall_profitability(fs).select(
         F.col("loss_making_projects").alias("losses"),
         F.col("average_profit_margin").alias("weighted_margin"),

@@ -14,9 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitscope.operators import charts, clean, code_matching, departments, impute, period, portfolio
-from profitscope.operators import costing, summary
-from profitscope.plans import bundles
+from profitscope.operators import charts, clean, code_matching, costing, department_patterns, departments, impute
+from profitscope.operators import period, period_digests, portfolio, price_error, summary
+from profitscope.plans import bundles, summary_store
 from profitscope.plans import period_report as reports
 from profitscope.plans.analysis import export_chart_data, run_analysis
 from profitscope.plans.context import Analysis
@@ -28,6 +28,8 @@ PERIOD_START = dt.date(2024, 9, 1)
 PERIOD_END = dt.date(2024, 9, 30)
 REPORT_DATE = dt.date(2024, 9, 30)
 DAILY_RUN_DATE = dt.date(2024, 9, 20)
+FIRST_UPLOADS_UNTIL = dt.datetime(2024, 6, 11, tzinfo=dt.timezone.utc)
+TIMESHEET_YEAR = 2024  # week labels carry no year
 BACKFILL_DAYS = (dt.date(2024, 7, 1), dt.date(2024, 9, 30))
 MONTH_ENDS = [dt.date(2024 + month // 12, month % 12 + 1, 1) - dt.timedelta(1) for month in range(1, 13)]
 
@@ -107,6 +109,15 @@ def timesheet_current_loads(spark: SparkSession, folder: str, target: str | None
     return current
 
 
+def timesheet_quality_gate(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write rows with usable hours, cleaned, and the others as they came under ``target``; return a tally per workbook."""
+    raw, target = _median(spark, folder).inputs.timesheet, target or scratch_dir(spark, "quality_gate")
+    judged = raw.withColumn("outcome", clean.hours_outcome(F.col("hours")))
+    write_table(clean.clean_timesheet(judged.where("outcome = 'accepted'").drop("outcome")), f"{target}/accepted", "parquet")
+    write_table(judged.where("outcome <> 'accepted'"), f"{target}/quarantined", "parquet")
+    return clean.outcome_tally(spark.read.parquet(f"{target}/accepted"), spark.read.parquet(f"{target}/quarantined"))
+
+
 # Imputation.
 
 def project_completeness(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,6 +153,13 @@ def imputed_projects(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def price_imputation_error(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write fold, actual and predicted price of every complete project to ``target``; return the error per type."""
+    a, target = _median(spark, folder), target or scratch_dir(spark, "held_out_prices")
+    write_table(price_error.held_out_prices(a.completeness, a.params), target, "parquet")
+    return price_error.imputation_error(spark.read.parquet(target))
+
+
 # Summaries.
 
 def financial_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,6 +175,18 @@ def department_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _materialised(_median(spark, folder).department_summary, "department_summary")
 
 
+def financial_summary_update(
+    spark: SparkSession, folder: str, first_until: dt.datetime = FIRST_UPLOADS_UNTIL, store: str | None = None
+) -> DataFrame:
+    """Store the summary of uploads loaded before ``first_until`` in the new folder ``store``, then take in the later ones."""
+    a, store = _median(spark, folder), store or scratch_dir(spark, "summary_store")
+    early = F.col("loaded_at") < F.lit(first_until)
+    summary_store.create_store(a.projects, store, a.params)
+    for uploads in (a.inputs.timesheet.where(early), a.inputs.timesheet.where(~early)):
+        summary_store.take_in(spark, store, uploads, a.inputs.salaries, a.params)
+    return summary_store.read_summary(spark, store)
+
+
 # Portfolio analyses (median-imputed summary).
 
 def efficiency_stats_by_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,6 +314,20 @@ def department_efficiency(spark: SparkSession, folder: str) -> DataFrame:
     return departments.department_efficiency(a.code_department, a.financial_summary)
 
 
+def department_project_report(spark: SparkSession, folder: str, department: str | None = None) -> DataFrame:
+    """The projects of ``department``, or of all departments, written as a table."""
+    a = _written(spark, folder)
+    return _materialised(departments.department_projects(a.code_department, a.financial_summary, department), "department_projects")
+
+
+def department_hour_breaks(spark: SparkSession, folder: str, year: int = TIMESHEET_YEAR) -> DataFrame:
+    return department_patterns.department_hour_breaks(_median(spark, folder).timesheet, year)
+
+
+def department_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return department_patterns.department_groups(department_collaboration(spark, folder))
+
+
 def department_hour_shares(spark: SparkSession, folder: str) -> DataFrame:
     return departments.department_hour_shares(_median(spark, folder).department_summary)
 
@@ -407,21 +451,27 @@ def snapshot_history_repair(spark: SparkSession, folder: str, target: str | None
     return snapshots.repair_history(*_snapshots(spark, folder), target or scratch_dir(spark, "repaired_history"))
 
 
+def period_digest_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store a digest of each report date under ``target`` and answer every month from the digests."""
+    target = target or scratch_dir(spark, "period_digests")
+    period_digests.store_digests(_snapshots(spark, folder)[0], target)
+    return period_digests.monthly_digest_report(period_digests.read_digests(spark, target))
+
+
 def period_trends(spark: SparkSession, folder: str) -> DataFrame:
     return period.period_trends(snapshot_history_repair(spark, folder))
 
 
 def period_report(spark: SparkSession, folder: str, start: dt.date = PERIOD_START, end: dt.date = PERIOD_END) -> DataFrame:
     snap, dept = _snapshots(spark, folder)
-    report = reports.period_report(snap, dept, start, end)
+    report = _materialised(reports.period_report(snap, dept, start, end), "period_report_rows")
     path = scratch_dir(spark, "period_report")
     report.write.mode("overwrite").json(path)
     return report
 
 
 def daily_report(spark: SparkSession, folder: str, run_date: dt.date = DAILY_RUN_DATE) -> DataFrame:
-    snap, dept = _snapshots(spark, folder)
-    report = reports.daily_report(snap, dept, run_date)
+    report = _materialised(reports.daily_report(_snapshots(spark, folder)[0], run_date), "daily_report_row")
     reports.write_daily_report(report, scratch_dir(spark, "daily_report"))
     return report
 

@@ -67,14 +67,16 @@ def period_report(
 
 def daily_report(
     snap: DataFrame,
-    dept_snap: DataFrame,
     run_date: dt.date | str | None = None,
     threshold: float = 100.0,
 ) -> DataFrame:
     """Month-to-date summary and alerts as of ``run_date`` (default today)."""
     day = _as_date(run_date) if run_date is not None else dt.date.today()
-    full = period_report(snap, dept_snap, day.replace(day=1), day, threshold)
-    return full.select("report_period", "summary", "alerts")
+    rows = period.in_period(snap, day.replace(day=1), day)
+    summary = period.period_summary(rows)
+    alerts = collect_sorted(period.alerts(rows, threshold), ["_order"], ["type", "severity", "message"], "alerts")
+    label = F.lit(f"{day.replace(day=1).isoformat()} to {day.isoformat()}").alias("report_period")
+    return summary.select(label, F.struct(*summary.columns).alias("summary")).crossJoin(alerts)
 
 
 def daily_reports(snap: DataFrame, start: dt.date | str, end: dt.date | str, threshold: float = 100.0) -> DataFrame:

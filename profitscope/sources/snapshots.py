@@ -1,19 +1,22 @@
-"""Dated snapshot history: Parquet tables partitioned by ``report_date``.
+"""Dated snapshot history that changes in single steps.
 
-Appends add new files and never touch existing ones, so a failed append leaves
-the table as it was and a rerun adds a second copy. ``replace_financial_snapshot``
-overwrites exactly one date partition, which makes reruns of a date safe.
+Every change of a table goes to a folder of its own, a version, partitioned by ``report_date``.
+Readers skip it until it is published: one small file then names its dates, and which of them it
+replaces. So a change that fails at any point leaves the history as it was, and a period read
+still prunes date partitions. Appends add to a date, so a rerun of one adds a second copy;
+replacements supersede all that the date had before.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from profitscope.sources.checkpoints import materialise
 from profitscope.functions.numeric import to_decimal
 from profitscope.operators.clean import UNKNOWN
 
@@ -62,6 +65,7 @@ REPORT_LOG_SCHEMA = T.StructType(
 FINANCIAL_TABLE = "project_snapshots"
 DEPARTMENT_TABLE = "department_snapshots"
 REPORT_LOG_TABLE = "report_log"
+_SCHEMAS = {FINANCIAL_TABLE: FINANCIAL_SNAPSHOT_SCHEMA, DEPARTMENT_TABLE: DEPARTMENT_SNAPSHOT_SCHEMA, REPORT_LOG_TABLE: REPORT_LOG_SCHEMA}
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -76,43 +80,54 @@ def _table_path(target: str, table: str) -> str:
 
 
 def create_snapshot_tables(spark: SparkSession, target: str) -> None:
-    """Create the three history tables under ``target`` if they are absent.
+    """Create the three history tables under ``target`` if they are absent, without rows."""
+    for table, schema in _SCHEMAS.items():
+        if table == REPORT_LOG_TABLE:
+            if not _exists(spark, _table_path(target, table)):
+                spark.createDataFrame([], schema).write.mode("ignore").parquet(_table_path(target, table))
+        elif not _exists(spark, _versions_path(target, table)):
+            _publish(spark.createDataFrame([], schema), target, table)
 
-    An empty table is written as its schema (a partitioned Parquet folder with
-    no rows), so readers always find the expected columns.
-    """
-    for table, schema, partitioned in (
-        (FINANCIAL_TABLE, FINANCIAL_SNAPSHOT_SCHEMA, True),
-        (DEPARTMENT_TABLE, DEPARTMENT_SNAPSHOT_SCHEMA, True),
-        (REPORT_LOG_TABLE, REPORT_LOG_SCHEMA, False),
-    ):
-        path = _table_path(target, table)
-        if not _exists(spark, path):
-            writer = spark.createDataFrame([], schema).write.mode("ignore")
-            if partitioned:
-                writer = writer.partitionBy("report_date")
-            writer.parquet(path)
+
+def _versions_path(target: str, table: str) -> str:
+    return f"{_table_path(target, table)}_versions"
+
+
+def _publish(rows: DataFrame, target: str, table: str, replaced: Sequence[dt.date | str] = ()) -> None:
+    """Add ``rows`` to a history table as one version, which supersedes all earlier rows of the ``replaced`` dates."""
+    spark, version = rows.sparkSession, time.time_ns()
+    path = f"{_table_path(target, table)}/version={version}"
+    # All rows of a date go to few tasks, so that it gets few files.
+    rows.hint("rebalance", "report_date").write.partitionBy("report_date").parquet(path)
+    written = spark.read.schema(_SCHEMAS[table]).parquet(path).select("report_date").distinct()
+    entries = written.select(F.lit(version).alias("version"), "report_date", F.lit(False).alias("replaces"))
+    superseded = spark.createDataFrame([(version, str(day), True) for day in replaced], "version long, report_date string, replaces boolean")
+    entries = entries.unionByName(superseded.withColumn("report_date", F.col("report_date").cast("date")))
+    entries.coalesce(1).write.mode("append").parquet(_versions_path(target, table))
+
+
+def _live_versions(spark: SparkSession, target: str, table: str) -> DataFrame:
+    """(version, report_date) of all that counts: a date's latest replacement and what came after it."""
+    versions = spark.read.schema("version long, report_date date, replaces boolean").parquet(_versions_path(target, table))
+    since = versions.where("replaces").groupBy("report_date").agg(F.max("version").alias("since"))
+    return versions.join(since, "report_date", "left").where("since is null or version >= since").select("version", "report_date").distinct()
 
 
 def read_history(spark: SparkSession, target: str, table: str) -> DataFrame:
     """A history table with its declared column order."""
-    schema = {
-        FINANCIAL_TABLE: FINANCIAL_SNAPSHOT_SCHEMA,
-        DEPARTMENT_TABLE: DEPARTMENT_SNAPSHOT_SCHEMA,
-        REPORT_LOG_TABLE: REPORT_LOG_SCHEMA,
-    }[table]
-    df = spark.read.schema(schema).parquet(_table_path(target, table))
-    return df.select(*schema.fieldNames())
+    schema = _SCHEMAS[table]
+    if table == REPORT_LOG_TABLE:
+        return spark.read.schema(schema).parquet(_table_path(target, table))
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("version", T.LongType())])).parquet(_table_path(target, table))
+    live = _live_versions(spark, target, table)
+    published = (rows.version == live.version) & rows.report_date.eqNullSafe(live.report_date)
+    return rows.join(live, published, "left_semi").select(*schema.fieldNames())
 
 
 def import_history(project_snapshots: DataFrame, department_snapshots: DataFrame, target: str) -> None:
     """Start a history under ``target`` with the rows of existing snapshot tables."""
-    for table, schema, df in (
-        (FINANCIAL_TABLE, FINANCIAL_SNAPSHOT_SCHEMA, project_snapshots),
-        (DEPARTMENT_TABLE, DEPARTMENT_SNAPSHOT_SCHEMA, department_snapshots),
-    ):
-        columns = [df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]
-        df.select(*columns).write.mode("append").partitionBy("report_date").parquet(_table_path(target, table))
+    for table, df in ((FINANCIAL_TABLE, project_snapshots), (DEPARTMENT_TABLE, department_snapshots)):
+        _publish(df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in _SCHEMAS[table].fields]), target, table)
 
 
 def latest_rows(history: DataFrame, name: str) -> DataFrame:
@@ -196,13 +211,6 @@ def department_snapshot_rows(
     )
 
 
-def _append(rows: DataFrame, target: str, table: str, partitioned: bool = True) -> None:
-    writer = rows.write.mode("append")
-    if partitioned:
-        writer = writer.partitionBy("report_date")
-    writer.parquet(_table_path(target, table))
-
-
 def append_financial_snapshot(
     fs: DataFrame,
     target: str,
@@ -218,7 +226,7 @@ def append_financial_snapshot(
     create_snapshot_tables(spark, target)
     stamp = created_at or dt.datetime.now(dt.timezone.utc)
     day = report_date or dt.date.today()
-    _append(financial_snapshot_rows(fs, day, stamp), target, FINANCIAL_TABLE)
+    _publish(financial_snapshot_rows(fs, day, stamp), target, FINANCIAL_TABLE)
     return _appended(spark, target, FINANCIAL_TABLE, day, stamp)
 
 
@@ -233,7 +241,7 @@ def append_department_snapshot(
     create_snapshot_tables(spark, target)
     stamp = created_at or dt.datetime.now(dt.timezone.utc)
     day = report_date or dt.date.today()
-    _append(department_snapshot_rows(ds, day, stamp), target, DEPARTMENT_TABLE)
+    _publish(department_snapshot_rows(ds, day, stamp), target, DEPARTMENT_TABLE)
     return _appended(spark, target, DEPARTMENT_TABLE, day, stamp)
 
 
@@ -244,20 +252,6 @@ def _appended(spark: SparkSession, target: str, table: str, day, stamp: dt.datet
     )
 
 
-def _replace_dates(rows: DataFrame, target: str, dates: list[dt.date | str]) -> None:
-    """Make ``rows`` the only ones of ``dates`` in the project history; other dates stay.
-
-    All rows are stored first, then written beside the table, and take the place of their partitions
-    when the whole write has succeeded. Dates without rows are emptied.
-    """
-    path, rows = _table_path(target, FINANCIAL_TABLE), materialise(rows)
-    filled = {str(r[0]) for r in rows.select("report_date").distinct().collect()}  # some of ``dates``
-    if filled:
-        rows.hint("rebalance", "report_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(path)
-    for day in {str(d) for d in dates} - filled:
-        rows.limit(0).drop("report_date").write.mode("overwrite").parquet(f"{path}/report_date={day}")
-
-
 def replace_financial_snapshot(
     fs: DataFrame,
     target: str,
@@ -272,7 +266,7 @@ def replace_financial_snapshot(
     create_snapshot_tables(spark, target)
     stamp = created_at or dt.datetime.now(dt.timezone.utc)
     day = report_date or dt.date.today()
-    _replace_dates(financial_snapshot_rows(fs, day, stamp), target, [day])
+    _publish(financial_snapshot_rows(fs, day, stamp), target, FINANCIAL_TABLE, [day])
     return read_history(spark, target, FINANCIAL_TABLE)
 
 
@@ -281,7 +275,7 @@ def backfill_financial_snapshots(fs: DataFrame, target: str, dates: list[dt.date
     spark = fs.sparkSession
     create_snapshot_tables(spark, target)
     rows = financial_snapshot_rows(fs, F.col("report_date"), created_at or dt.datetime.now(dt.timezone.utc))
-    _replace_dates(rows, target, dates)
+    _publish(rows, target, FINANCIAL_TABLE, dates)
     return read_history(spark, target, FINANCIAL_TABLE).where(F.col("report_date").isin(dates))
 
 
@@ -323,7 +317,7 @@ def log_reports(reports: DataFrame, target: str, report_type: str, created_at: d
         F.col("report_date").cast("date").alias("report_date"),
         F.lit(stamp).cast("timestamp").alias("created_at"),
     )
-    _append(rows, target, REPORT_LOG_TABLE, partitioned=False)
+    rows.write.mode("append").parquet(_table_path(target, REPORT_LOG_TABLE))
     log = read_history(spark, target, REPORT_LOG_TABLE)
     return log.where(
         (F.col("report_type") == report_type) & (F.col("created_at") == F.lit(stamp).cast("timestamp"))

@@ -77,9 +77,8 @@ def test_daily_reports_of_a_range_equal_the_single_ones(spark, history):
     start, end = dt.date(2024, 8, 30), dt.date(2024, 10, 1)
     found = {r.run_date: r for r in reports.daily_reports(history, start, end).collect()}
     assert len(found) == 33
-    departments = spark.createDataFrame([], snapshots.DEPARTMENT_SNAPSHOT_SCHEMA)
     for day in (start, dt.date(2024, 9, 1), dt.date(2024, 9, 2), dt.date(2024, 9, 30), end):
-        assert tuple(found[day])[1:] == tuple(reports.daily_report(history, departments, day).first())
+        assert tuple(found[day])[1:] == tuple(reports.daily_report(history, day).first())
     assert found[end].alerts == [] and found[end].summary.total_projects == 0
     assert found[dt.date(2024, 9, 3)].summary.total_projects == 2
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from fixture_tables import register_row, timesheet_rows, write_inputs
@@ -99,5 +101,19 @@ def test_period_reads_prune_date_partitions(spark, scratch, capsys):
     capsys.readouterr()
     in_range.explain()
     plan = capsys.readouterr().out
-    assert "PartitionFilters: [isnotnull(report_date" in plan
+    assert re.search(r"PartitionFilters: [^\n]*report_date#\d+ >= 2024-09-01", plan)
     assert in_range.count() == 3
+
+
+def test_a_change_that_fails_leaves_the_history_as_it_was(spark, scratch):
+    a = _analysis(spark, scratch, "crash")
+    target, day = f"{scratch}/history-crash", dt.date(2024, 9, 30)
+    snapshots.append_financial_snapshot(a.financial_summary, target, day)
+    before = sorted(map(str, snapshots.read_history(spark, target, snapshots.FINANCIAL_TABLE).collect()))
+    broken = F.when(F.col("project_type") == "ISS", F.raise_error(F.lit("lost"))).otherwise(F.col("project_name"))
+    with pytest.raises(Exception, match="lost"):
+        snapshots.replace_financial_snapshot(a.financial_summary.withColumn("project_name", broken), target, day)
+    # A run that ends after writing its rows and before publishing them.
+    spark.createDataFrame([("left behind",)], "project_code string").write.parquet(f"{target}/{snapshots.FINANCIAL_TABLE}/version=9/report_date=2024-09-30")
+    assert sorted(map(str, snapshots.read_history(spark, target, snapshots.FINANCIAL_TABLE).collect())) == before
+    assert snapshots.replace_financial_snapshot(a.financial_summary.limit(0), target, day).count() == 0
