@@ -44,6 +44,7 @@ class WordTokenizer(dict):
     def __init__(self, path: str, limit: int = 200_000) -> None:
         super().__init__()
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._reset()
 
     def _reset(self) -> None:
@@ -62,12 +63,25 @@ class WordTokenizer(dict):
         others = iter(self.tokenizer.encode_batch_fast([x for x in words if not (x.isascii() and x.isalpha())], add_special_tokens=False))
         return [[t.id for t in plain(x)] if x.isascii() and x.isalpha() else next(others).ids for x in words]
 
+    def _lowered(self, raw: bytes) -> np.ndarray:
+        """The bytes with A-Z in lower case, but for places like special tokens: those are told by their case."""
+        lowered = raw.lower()
+        data = np.frombuffer(lowered, np.uint8)
+        for token in self.special:
+            at = lowered.find(token.lower())
+            if at >= 0 and not data.flags.writeable:
+                data = data.copy()
+            while at >= 0:
+                data[at : at + len(token)] = np.frombuffer(raw, np.uint8, len(token), at)
+                at = lowered.find(token.lower(), at + len(token))
+        return data
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the n + 1 bounds between texts."""
         if len(self) > self.limit:
             self._reset()
         data, offsets = text_bytes(texts)
-        data = np.frombuffer(data.tobytes().lower(), np.uint8)
+        data = self._lowered(data.tobytes())
         # A full stop or comma after a letter is a token of its own: parting them leaves fewer distinct words.
         part = np.flatnonzero(_LETTER[data[:-1]] & _STOP[data[1:]]) + 1
         raw = np.insert(data, part, 32).tobytes()
