@@ -36,9 +36,14 @@ def quality_weight(text: str = "text") -> Column:
     return F.coalesce(1 / (1 + 20 * symbols / F.greatest(F.length(text), F.lit(1))), F.lit(1.0))
 
 
-def sampling_key(key: str, weight: Column, seed: int = 1) -> Column:
-    """An exponential variate of rate ``weight`` that depends on the document's key and the seed alone."""
-    uniform = (F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1 << 50)) + 1) / float(1 << 50)
+def sampling_key(weight: Column, key: str = "doc_id", text: str = "text", seed: int = 1) -> Column:
+    """An exponential variate of rate ``weight`` that depends on the document's key, its text and the seed.
+
+    Rows without a key are told apart by their places in the table too, so copies among them are not taken
+    together. Runs over the same stored table agree.
+    """
+    place = F.when(F.col(key).isNull(), F.monotonically_increasing_id())
+    uniform = (F.pmod(F.xxhash64(F.col(key), F.col(text), place, F.lit(seed)), F.lit(1 << 50)) + 1) / float(1 << 50)
     return -F.log(uniform) / weight
 
 
@@ -96,17 +101,18 @@ def mix(sized: DataFrame, **options) -> DataFrame:
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the mix takes, with its source's size and target."""
-    key = sampling_key("doc_id", quality_weight())
+    key = sampling_key(quality_weight())
     mixed = mix(materialise(documents(spark, folder).select("doc_id", "source", word_count().alias("size"), key.alias("sample_key"))))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).cast("long").alias("taken"))
 
 
 def repeat_to_targets(docs: DataFrame) -> DataFrame:
-    """The documents as often as the mix takes them: repeated rows for two passes, none where a source is cut short."""
-    columns = [F.col(name) for name in docs.columns]
-    key = sampling_key("doc_id", quality_weight())
-    limits = cuts(materialise(docs.select("source", word_count().alias("size"), key.alias("sample_key"))))
-    limits = looked_up(limits.select(F.col("source").alias("_of"), "passes", "cut"))
-    joined = docs.join(limits, docs.source.eqNullSafe(limits["_of"]), "left")
-    copies = (limits["passes"] + (key <= limits["cut"]).cast("int")).cast("int")
-    return joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).select(*columns)
+    """The documents as often as the mix takes them: repeated rows for two passes, none where a source is cut short.
+
+    ``docs`` is read twice and must give the same rows in the same places, as a stored table does.
+    """
+    keyed = docs.select(F.struct("*").alias("row"), F.col("source").alias("from"), sampling_key(quality_weight()).alias("sample_key"))
+    sized = docs.select("source", word_count().alias("size"), sampling_key(quality_weight()).alias("sample_key"))
+    joined = keyed.join(looked_up(cuts(materialise(sized))), F.col("source").eqNullSafe(F.col("from")), "left")
+    copies = (F.col("passes") + (F.col("sample_key") <= F.col("cut")).cast("int")).cast("int")
+    return joined.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")

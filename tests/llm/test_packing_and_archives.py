@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ TEXTS = [None, "", "Hello, world. It's É. İ 漢字 12.5,a", "a\n\nb c\n", "\n\
 
 def test_mix_meets_capped_targets(spark):
     rows = [(k, f"s{k % 4}" if k % 4 else None, 10 + k % 7) for k in range(4000)] + [(9000 + k, "tiny", 5) for k in range(3)] + [(9999, "none", 0)]
-    sized = spark.createDataFrame(rows, "doc_id long, source string, size long").withColumn("sample_key", source_mixing.sampling_key("doc_id", F.lit(0.5)))
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long").withColumn("sample_key", source_mixing.sampling_key(F.lit(0.5), text="source"))
     got = source_mixing.mix(sized).collect()
     again = source_mixing.mix(sized.repartition(7)).collect()
     assert {(r["doc_id"], r["copies"]) for r in got} == {(r["doc_id"], r["copies"]) for r in again}
@@ -33,6 +34,35 @@ def test_mix_meets_capped_targets(spark):
     assert max(level.values()) == pytest.approx(min(level.values()))
 
 
+def test_documents_are_taken_in_the_order_of_their_keys(spark, scratch):
+    """Also where none of a source has an identifier, and copies are many. The texts are made up for the test."""
+    rows = [(k if k % 3 else None, f"{'w ' * (k % 9)}{k}", f"s{k % 3}", None, 0) for k in range(3000)] + [(None, "same old text", "s0", 5, 1)] * 900
+    spark.createDataFrame(rows, "doc_id long, text string, source string, row long, _copy int").repartition(5).write.parquet(f"{scratch}/mixed")
+    docs = spark.read.parquet(f"{scratch}/mixed")
+    sized = docs.select("*", source_mixing.word_count().alias("size"), source_mixing.sampling_key(source_mixing.quality_weight()).alias("sample_key"))
+    got = source_mixing.mix(sized).collect()
+    for source in ("s0", "s1", "s2"):
+        of = sorted((r["sample_key"], r["size"], r["copies"]) for r in got if r["source"] == source)
+        total, target = sum(size for _, size, _ in of), next(r["target"] for r in got if r["source"] == source)
+        left, want = target % total if target < 2 * total else 0, []
+        for _, size, _ in of:
+            want.append(int(target // total) + (left > 0 and size / 2 <= left))
+            left -= size
+        assert [copies for _, _, copies in of] == want
+        assert abs(sum(size * copies for _, size, copies in of) - target) <= 5
+    repeated = source_mixing.repeat_to_targets(docs)
+    assert repeated.columns == docs.columns
+    assert repeated.groupBy("text").count().where("text <> 'same old text'").count() == len({r["text"] for r in got if r["copies"] and r["text"] != "same old text"})
+    assert repeated.count() == sum(r["copies"] for r in got)
+
+
+def test_mix_of_nothing(spark, scratch):
+    nothing = spark.createDataFrame([], "doc_id long, text string, source string")
+    nothing.write.parquet(f"{scratch}/nothing-to-mix")
+    for docs in (nothing, spark.read.parquet(f"{scratch}/nothing-to-mix")):
+        assert source_mixing.repeat_to_targets(docs).count() == 0
+
+
 def test_word_count_ignores_only_ascii_space(spark):
     texts = {None: 0, "": 0, " \n": 0, " a b\x0bc ": 3, "a b": 1, "x\r\ny": 2}
     rows = spark.createDataFrame([(x,) for x in texts], "text string").select("text", source_mixing.word_count().alias("n")).collect()
@@ -54,6 +84,22 @@ def test_packed_pieces_fill_sequences_without_gaps(spark):
     assert len(end) <= -(-sum(r["length"] for r in rows) // packing.CAPACITY) + 2
 
 
+def test_pieces_equal_whole_text_encoding(spark):
+    """Special tokens, in capitals too, accents, other scripts and long texts, all made up for the test."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [*TEXTS, "<|EndOfText|>", "A<|endoftext|>B <|STARTOFTEXT|>, x", "<|endoftext|><|ENDOFTEXT|>.", "ÀÉ e\u0301. ΣΑΣ ǅ ﬁ İI", "Привет, МИР. 漢字かな", "It's WE'LL 'S 3.14,15 A.B.C, a..b,,c", "\x00\x1c\u2028\u3000x\xa0y\u200b.", "<|endof text|>", "MiXeD, Case. " * 3000]
+    rng = np.random.default_rng(3)
+    parts = ["<|", "|>", "endoftext", "EndOfText", "<|endoftext|>", "é", "É.", " ", ",", ".", "Ab", "\n", "'s", "٣"]
+    texts += ["".join(rng.choice(parts, 40)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = sorted(tuple(r) for r in packing.pieces(docs, path).select("doc_id", "piece", "start", "length", "ids_crc32").collect())
+    tokenizer, want = Tokenizer.from_file(path), []
+    for k, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        want += [(k, n, at, len(ids[at : at + 2048]), zlib.crc32(ids[at : at + 2048])) for n, at in enumerate(range(0, len(ids), 2048))]
+    assert got == want
+
+
 def test_configurations_place_every_length_once():
     counts = np.random.default_rng(5).poisson(3, 257)
     counts[0] = 0
