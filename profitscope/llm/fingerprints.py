@@ -22,6 +22,8 @@ PRIME = (1 << 31) - 1
 BASES = (1_103_515_245, 742_938_285)
 SPAN = 16
 CLASSES = 64
+#: Texts of fewer bytes also count every short span: few long ones would outlive an edit.
+SHORT_TEXT, SHORT_SPAN = 512, 3
 _P, _SHIFT = np.uint64(PRIME), np.uint64(31)
 _powers: dict[int, np.ndarray] = {}
 
@@ -86,10 +88,14 @@ def _sketches(texts: pa.Array) -> np.ndarray:
     # Spans begin where the two bytes there say so: equal passages choose the same spans, in any script.
     chosen = (data * np.uint8(37) + after * np.uint8(101)) < 64
     starts = np.flatnonzero(chosen & (np.arange(len(data)) + SPAN <= owner_ends))
+    sizes = np.diff(offsets)
+    short = np.flatnonzero(np.repeat(sizes < SHORT_TEXT, sizes) & (np.arange(len(data)) + SHORT_SPAN <= owner_ends))
+    lengths = np.repeat([SPAN, SHORT_SPAN], [len(starts), len(short)])
+    starts = np.concatenate([starts, short])
     owner = np.searchsorted(offsets, starts, "right") - 1
     rest = np.flatnonzero(np.bincount(owner, minlength=len(texts)) == 0)  # these texts are one span each
     owner = np.concatenate([owner, rest])
-    found = mixed(hashes.spans(np.concatenate([starts, offsets[rest]]), np.concatenate([starts + SPAN, offsets[rest + 1]])))
+    found = mixed(hashes.spans(np.concatenate([starts, offsets[rest]]), np.concatenate([starts + lengths, offsets[rest + 1]])))
     sketch = np.full((len(texts), CLASSES), np.iinfo(np.uint64).max, np.uint64)
     np.minimum.at(sketch.reshape(-1), owner * CLASSES + (found >> np.uint64(58)).astype(np.int64), found & np.uint64((1 << 58) - 1))
     return np.where(sketch == np.iinfo(np.uint64).max, 0, (mixed(sketch) & np.uint64(0xFFFF)) | np.uint64(1)).astype(">u2")

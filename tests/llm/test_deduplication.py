@@ -152,6 +152,14 @@ def test_fingerprint_likeness(spark):
     assert got[2]["shared"] == len(os.path.commonprefix([one, half])) and got[6]["shared"] == 2 * 10**6
 
 
+def test_short_texts_with_an_equal_half_are_alike(spark):
+    long = "x" + "".join(random.Random(9).choices("abcdefghij ", k=600))
+    rows = [("abcdefghijklmnopqrst", "abcdefghij0123456789"), ("abcdefghijklmnopqrst", "01234567890123456789"), (long, long[:500])]
+    docs = spark.createDataFrame(rows, "a string, b string").withColumns({"fa": fingerprints.fingerprint("a"), "fb": fingerprints.fingerprint("b")})
+    near = [r["near"] for r in docs.select("a", "b", fingerprints.likeness("fa", "fb").alias("near")).orderBy("a", F.desc("b")).collect()]
+    assert 0.2 < near[0] < 0.8 and near[1] == 0 and near[2] > 0
+
+
 def test_common_extensions_from_any_position():
     a, b = (np.frombuffer(x, np.uint8) for x in (b"xxhello worldyy", b"say hello wormhole"))
     one, other = fingerprints.PrefixHashes.of(a), fingerprints.PrefixHashes.of(b)
