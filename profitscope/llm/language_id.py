@@ -153,6 +153,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents whose text is in a language that the labelled ones among them teach; letterless and empty ones go."""
-    found = language(spark, train(docs))
-    return docs.where(found["lang"] != UNKNOWN)
+    """The documents with a letter, their ``lang`` replaced by the language that the labelled ones among them teach.
+
+    Empty and letterless texts go. Without any label no language can be told: then ``lang`` stays null.
+    """
+    model = train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = docs.select(F.struct("*").alias("row"), language(spark, model).alias("found")).where(F.col("found.lang") != UNKNOWN)
+    return judged.select(*[F.col("found.lang" if name == "lang" else f"row.`{name}`").alias(name) for name in docs.columns])
