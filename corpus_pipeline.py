@@ -16,7 +16,7 @@ from profitscope.sources.checkpoints import shared_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a known language; those without any letter go."""
+    """Documents with their language as told from the text; those without any letter go."""
     return language_id.keep_identified(spark, docs)
 
 
