@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitscope.llm.tables import documents
+from profitscope.llm.tables import documents, with_plain_names
 from profitscope.llm.text_arrays import blocks, text_bytes
 from profitscope.sources.checkpoints import materialise
 
@@ -184,6 +184,6 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     digest = F.md5(F.coalesce("text", F.lit("")).cast("binary"))
     rows = docs.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", digest.alias("digest")).alias("row"), "text")
     first = groups(rows, "row").select(F.col("component_id.doc_id").alias("kept_id"), F.col("component_id.digest").alias("kept_digest")).distinct()
-    marked = docs.withColumn("_digest", digest)
+    marked = with_plain_names(docs, "doc_id", "text").withColumn("_digest", digest)
     kept = marked.join(first, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("_digest") == F.col("kept_digest")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_digest"]).drop("_digest")
+    return kept.dropDuplicates(["doc_id", "_digest"]).drop("_digest").toDF(*docs.columns)

@@ -32,7 +32,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitscope.llm.tables import documents
+from profitscope.llm.tables import documents, with_plain_names
 from profitscope.llm.text_arrays import blocks, gram_hashes, mixed, ragged, span_hashes, text_bytes
 from profitscope.sources.checkpoints import materialise
 
@@ -429,8 +429,9 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """The documents without passages that an earlier one has; those of which nothing is left go."""
-    cut = repeated_spans(docs).withColumn("_cut", removal()).where("_cut.n_removed = 0 or _cut.kept <> ''")
+    plain = with_plain_names(docs, "doc_id", "text", "n_chars")
+    cut = repeated_spans(plain).withColumn("_cut", removal()).where("_cut.n_removed = 0 or _cut.kept <> ''")
     changed = F.col("_cut.n_removed") > 0
     text = F.when(changed, F.col("_cut.kept")).otherwise(F.col("text"))
     values = {"text": text, "n_chars": F.when(changed, F.length("_cut.kept").cast("long")).otherwise(F.col("n_chars"))}
-    return cut.select(*[values.get(name, F.col(name)).alias(name) for name in docs.columns])
+    return cut.select(*[values.get(name, F.col(name)) for name in plain.columns]).toDF(*docs.columns)

@@ -23,3 +23,8 @@ def chance(*keys: str) -> Column:
 def looked_up(df: DataFrame, most_rows: int = 50_000) -> DataFrame:
     """``df``, marked for broadcast if it is counted to be small; a larger one is joined by shuffling."""
     return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+
+
+def with_plain_names(docs: DataFrame, *kept: str) -> DataFrame:
+    """``docs`` with all columns but ``kept`` numbered instead of named, so that none clashes with an operator's own."""
+    return docs.toDF(*[name if name in kept else f"column_{n}" for n, name in enumerate(docs.columns)])

@@ -125,6 +125,18 @@ def test_rows_without_a_key_of_their_own_lose_only_what_they_repeat(spark):
     assert kept == {0: one, 1: other, 2: own[0], 3: own[1], 4: own[2] + own[0], 5: own[3], 6: own[4] + own[5], 7: own[3]}
 
 
+def test_columns_named_like_the_operators_own_come_through(spark):
+    passage = " ".join(str(k) for k in range(100, 140))
+    names = ["_digest", "_id", "_row", "_cut", "_spans", "id", "key", "fp", "column_2", "n_chars"]
+    rows = [(1, f"first {passage}"), (2, f"second {passage}"), (2, f"third {passage} x"), (None, None), (None, "first")]
+    docs = spark.createDataFrame([(*row, *[f"{n}{row[0]}" for n in names[:-1]], 7) for row in rows], ["doc_id", "text", *names])
+    for operator, left in ((simhash.keep_one_of_each_group, 5), (suffix_dedup.remove_repeats, 5)):
+        kept = operator(docs)
+        assert kept.columns == docs.columns
+        assert sorted(r["_digest"] + r["column_2"] for r in kept.collect()) == sorted(f"_digest{k}column_2{k}" for k, _ in rows)
+        assert kept.count() == left
+
+
 def test_shards_merge_to_the_same_result():
     rows = [(k, x.encode()) for k, x in overlapping_rows() if x and len(x.encode()) >= 50]
     text, sizes = np.frombuffer(b"".join(x for _, x in rows), np.uint8), np.array([len(x) for _, x in rows])
