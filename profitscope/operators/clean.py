@@ -245,3 +245,18 @@ SELECT project_type, source, row_index, project_code, project_name,
 FROM both_sheets
 WHERE project_code IS NOT NULL
 """
+
+TIMESHEET_QUALITY_GATE_SQL = r"""
+WITH typed AS (
+  SELECT source, regexp_replace(coalesce(hours, ''), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS hours FROM timesheet
+), judged AS (
+  SELECT source, CASE WHEN regexp_full_match(hours, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                      THEN TRY_CAST(hours AS DOUBLE) END AS number, hours
+  FROM typed
+)
+SELECT source, count(*) AS num_rows, count(*) FILTER (number BETWEEN 0 AND 168) AS accepted,
+       count(*) FILTER (hours = '') AS missing, count(*) FILTER (hours <> '' AND number IS NULL) AS unreadable,
+       count(*) FILTER (number < 0 OR number > 168) AS impossible,
+       coalesce(sum(number) FILTER (number BETWEEN 0 AND 168), 0) AS accepted_hours
+FROM judged GROUP BY source
+"""

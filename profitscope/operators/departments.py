@@ -211,3 +211,19 @@ SELECT department, avg_efficiency,
        CAST(row_number() OVER (ORDER BY avg_efficiency DESC, department) AS INTEGER) AS position
 FROM per"""
 
+
+DEPARTMENT_PROJECT_REPORT_SQL = f"""{_FS},
+firsts AS (
+  SELECT * FROM fs
+  QUALIFY row_number() OVER (PARTITION BY project_code ORDER BY project_type, source, row_index) = 1
+),
+booked AS (
+  SELECT ts.department, project_code, sum(hours) AS hours,
+         sum(hours * (coalesce(s.salary, (SELECT avg(salary) FROM salaries)) / 2080.0)) AS labor_cost
+  FROM ts LEFT JOIN salaries s ON s.department = ts.department
+  WHERE ts.department IS NOT NULL AND project_code IS NOT NULL GROUP BY ALL
+)
+SELECT b.department, b.project_code, f.project_name, f.project_type, f.status, b.hours, b.labor_cost,
+       CASE WHEN f.total_hours > 0 THEN b.hours / f.total_hours ELSE 0 END AS hours_share, f.profit AS project_profit,
+       CASE WHEN f.total_hours > 0 THEN b.hours / f.total_hours ELSE 0 END * f.profit AS profit_share
+FROM booked b JOIN firsts f ON f.project_code = b.project_code"""

@@ -145,6 +145,15 @@ FINANCIAL_SUMMARY_MEDIAN_CTE = _financial_summary_sql()
 FINANCIAL_SUMMARY_MEDIAN_SQL = FINANCIAL_SUMMARY_MEDIAN_CTE + "\nSELECT * FROM fs\n"
 
 
+# The same summary over the latest upload of each workbook alone.
+FINANCIAL_SUMMARY_UPDATE_SQL = f"""
+WITH timesheet AS (
+  SELECT * FROM main.timesheet
+  QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY source)
+      AND row_number() OVER (PARTITION BY source, row_index, loaded_at) = 1
+),{FINANCIAL_SUMMARY_MEDIAN_SQL.split("WITH", 1)[1]}"""
+
+
 def _completeness_sql() -> str:
     return f"""{FINANCIAL_SUMMARY_MEDIAN_CTE}
 SELECT p.project_type, p.source, p.row_index, p.project_code, p.contract_price, p.purchase_cost,
