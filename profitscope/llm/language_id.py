@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitscope.llm.tables import chance, documents, in_fold
+from profitscope.llm.tables import chance, documents, in_fold, with_plain_names
 from profitscope.llm.text_arrays import blocks, in_blocks, span_sums, text_bytes
 
 BUCKETS = 1 << 16
@@ -140,7 +140,8 @@ def language(spark: SparkSession, model: LanguageModel, text: str = "text") -> C
         top, score = in_blocks(best, texts)
         return pa.StructArray.from_arrays([names.take(pa.array(top)), pa.array(score)], ["lang", "score"])
 
-    return F.arrow_udf(predict, "lang string, score double")(F.col(text))
+    # Called non-deterministic so that a filter on the result doesn't score every text a second time.
+    return F.arrow_udf(predict, "lang string, score double").asNondeterministic()(F.col(text))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,5 +161,6 @@ def keep_identified(spark: SparkSession, docs: DataFrame) -> DataFrame:
     model = train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = docs.select(F.struct("*").alias("row"), language(spark, model).alias("found")).where(F.col("found.lang") != UNKNOWN)
-    return judged.select(*[F.col("found.lang" if name == "lang" else f"row.`{name}`").alias(name) for name in docs.columns])
+    plain = with_plain_names(docs, "text", "lang")
+    judged = plain.withColumn("found", language(spark, model)).where(F.col("found.lang") != UNKNOWN)
+    return judged.select(*[F.col("found.lang" if name == "lang" else name) for name in plain.columns]).toDF(*docs.columns)

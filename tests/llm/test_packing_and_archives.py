@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from profitscope.llm import packing, source_mixing, token_counts, warc
+from profitscope.llm import packing, simhash, source_mixing, suffix_dedup, token_counts, warc
 from profitscope.sources.checkpoints import shared_folder
 
 TEXTS = [None, "", "Hello, world. It's É. İ 漢字 12.5,a", "a\n\nb c\n", "\n\nstart", "word " * 5000, "<|endoftext|> as text", "end."]
@@ -122,6 +123,26 @@ def test_section_tokens_add_up_to_whole_documents(spark):
         assert sum(r["n_bytes"] for r in got[key]) == len((text or "").encode())
 
 
+def test_tokens_belong_to_the_line_that_they_start_in(spark):
+    """Against a walk over every token of every text."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoding = token_counts.OffsetEncoder(ranks).encoding
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").repartition(3)
+    got = {(r["doc_id"], r["section"]): (r["start"], r["n_bytes"], r["n_tokens"], r["n_crossing"]) for r in token_counts.section_tokens(docs, ranks).collect()}
+    want = {}
+    for key, text in enumerate(TEXTS):
+        raw, at, spans = (text or "").encode(), 0, []
+        for token in encoding.encode_ordinary(text or ""):
+            size = len(encoding.decode_single_token_bytes(token))
+            spans.append((at, at + size))
+            at += size
+        lines = [m.span() for m in re.finditer(rb"\A\n*[^\n]+\n*|[^\n]+\n*|\A\n+\Z", raw)] or [(0, 0)]
+        for n, (start, end) in enumerate(lines):
+            inside = [b for a, b in spans if start <= a < end]
+            want[key, n] = (start, end - start, len(inside), sum(b > end for b in inside))
+    assert got == want
+
+
 def test_crossing_tokens_belong_where_they_start():
     bounds = np.array([0, 3, 5, 9])  # tokens 0-3, 3-5, 5-9
     tokens, crossing = token_counts.attribute(bounds, np.array([0, 4]), np.array([4, 9]))
@@ -143,6 +164,16 @@ def test_archives_return_every_payload(spark):
     assert all(payloads[str(k)][0] == (html or "").encode() for k, _, html in pages if payloads[str(k)][1] is None)
 
 
+def test_empty_tables(spark):
+    nothing = spark.createDataFrame([], "doc_id long, text string, source string, lang string, n_chars long")
+    tokenizer, ranks = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("word_bpe_49k.json", "byte_bpe_50k.tiktoken"))
+    for found in (packing.pack_documents(nothing, tokenizer), token_counts.section_tokens(nothing, ranks), simhash.groups(nothing), suffix_dedup.remove_repeats(nothing)):
+        assert found.count() == 0
+    folder = f"{shared_folder(spark)}/no-archives"
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder)
+    assert warc.read_chunks(spark, folder).count() == 0
+
+
 def test_program_covers_most_pieces_of_many_lengths():
     counts = np.full(801, 1000)
     counts[0] = 0
