@@ -29,7 +29,7 @@ def digests(snap: DataFrame) -> DataFrame:
 
 def store_digests(snap: DataFrame, target: str) -> None:
     """Write the digests of the report dates in ``snap`` to the table ``target``; those of other dates stay as they are."""
-    writer = digests(snap).repartition("report_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = digests(snap).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("report_date").parquet(target)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fixture_tables import register_row, timesheet_rows, write_inputs
 from profitscope.operators import charts, portfolio
+from profitscope.plans import bundles
 from profitscope.plans.context import Analysis
 
 TIMESHEET = [
@@ -130,3 +131,50 @@ def test_share_of_total_and_row_index(spark, analysis):
     raw = analysis.inputs.timesheet.drop("row_index")
     indexed = with_row_index(raw, [F.col("date_text"), F.col("project"), F.col("department")])
     assert sorted(r["row_index"] for r in indexed.collect()) == list(range(1, len(TIMESHEET) + 1))
+
+
+def codes(listed) -> list[str]:
+    return [r["project_code"] for r in listed]
+
+
+def test_types_and_extremes(analysis):
+    fs = analysis.financial_summary
+    types = {r["project_type"]: tuple(r)[1:] for r in portfolio.type_comparison(fs).collect()}
+    assert types["GS"] == pytest.approx((4, 138500, -51500, -106, 115.625), abs=1e-4)
+    assert types["ISS"] == pytest.approx((2, 12000, 520, 5.2, 26), abs=1e-4)
+    extremes = {r["kind"]: r for r in portfolio.extreme_projects(fs).collect()}
+    assert (extremes["top_performer"]["project_code"], extremes["biggest_concern"]["project_code"]) == ("GS240001-BJ01", "GS240003-BJ03")
+    assert extremes["biggest_concern"]["profit"] == pytest.approx(-40000) and extremes["top_performer"]["profit_margin"] == pytest.approx(18.5)
+    by_profit = portfolio.top_projects(fs, "profit").orderBy("rank").collect()
+    assert codes(by_profit) == ["GS240001-BJ01", "ISS24001-SH01", "OTHER24001-BJ01", "GS240004-BJ04", "GS240002-BJ02", "GS240003-BJ03"]
+
+
+def test_analysis_bundles(analysis):
+    fs, ds = analysis.financial_summary, analysis.department_summary
+    found = bundles.efficiency_analysis(fs).first()
+    assert codes(found["top_efficient"]) == ["GS240001-BJ01", "ISS24001-SH01", "GS240002-BJ02", "GS240003-BJ03", "GS240004-BJ04", "OTHER24001-BJ01"]
+    assert codes(found["bottom_efficient"]) == ["GS240002-BJ02", "GS240003-BJ03", "GS240004-BJ04", "OTHER24001-BJ01", "ISS24001-SH01", "GS240001-BJ01"]
+    assert [tuple(r)[:2] for r in found["by_type"]] == [("GS", 115.62), ("ISS", 26)]  # rounded, halves to even
+    assert found["by_type"][0]["std"] == pytest.approx(231.25) and found["distribution"]["mean"] == pytest.approx(85.75)
+
+    found = bundles.profitability_analysis(fs).first()
+    assert codes(found["profitable_projects"]) == ["GS240001-BJ01", "ISS24001-SH01"]
+    assert codes(found["loss_making_projects"]) == ["GS240003-BJ03", "GS240002-BJ02", "GS240004-BJ04"]
+    assert found["overall_metrics"]["total_profit"] == pytest.approx(-50980)
+    assert {r["status"]: r["mean"] for r in found["profit_margin_by_status"]}["Success"] == pytest.approx(18.5)
+    assert found["profit_by_type"][0]["mean"] == pytest.approx(-12875)
+
+    found = bundles.executive_summary(fs, ds).first()
+    findings = found["key_findings"]
+    assert found["overview"]["total_projects"] == 6 and findings["top_performer"]["profit"] == pytest.approx(18500)
+    assert findings["biggest_concern"]["loss"] == pytest.approx(-40000) and findings["project_success_rate"] == pytest.approx(25)
+    assert findings["most_efficient_department"] == "测绘组"
+
+
+def test_approximate_percentiles_are_values_found_there(analysis):
+    fs = analysis.financial_summary
+    found = portfolio.efficiency_distribution_approx(fs).first()
+    assert [found[p] for p in ("p25", "p50", "p75", "p90")] == pytest.approx([0, 0, 52, 462.5], abs=1e-4)
+    assert found["mean"] == pytest.approx(85.75) and found["std"] == pytest.approx(185.7374, abs=1e-4)
+    boxes = {r["project_type"]: r for r in charts.margin_box_stats_approx(fs).collect()}
+    assert [boxes["GS"][c] for c in ("n", "q1", "median", "q3", "n_outliers")] == pytest.approx([4, -200, -200, -42.5, 0], abs=1e-4)
