@@ -9,30 +9,58 @@ edits leave at least one third as it was, moved by at most two characters.
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profitscope.sources.checkpoints import materialise
 
+# Keys are made on executors, which need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MOST_EDITS = 2
 #: Registered codes up to this length are indexed by deletions, longer ones by thirds.
 SHORT = 40
+#: Codes that one task turns into keys, some 150 each.
+CODES_PER_TASK = 20_000
 
 
-def _without(text: Column, place: Column) -> Column:
-    """``text`` without its character at ``place``, from 1; places after its end leave it whole."""
-    return F.concat(F.substr(text, F.lit(1), place - 1), F.substr(text, place + 1))
+def _deleted(texts: list[str], size: int, edits: int) -> np.ndarray:
+    """A row for each of ``texts``, all of ``size`` characters: hashes of it without any ``edits`` characters or fewer.
+
+    A text's hash is the sum of its characters' values, each times a power of one odd number that its place sets.
+    So sums up to each place, with the powers as they are and moved by one and two places, give all hashes.
+    """
+    signs = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(len(texts), size).astype(np.uint64)
+    signs = (signs + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    signs ^= signs >> np.uint64(32)
+    powers = np.cumprod(np.full(size + 2, 0xD6E8FEB86659FD93, np.uint64))
+    sums = np.zeros((3, len(texts), size + 1), np.uint64)
+    for moved in range(3):
+        np.cumsum(signs * powers[2 - moved : 2 - moved + size], axis=1, out=sums[moved, :, 1:])
+    at = np.arange(size)
+    found = [sums[0, :, -1:], sums[0, :, at].T + sums[1, :, -1:] - sums[1, :, at + 1].T]
+    if edits == 2:
+        first, second = np.triu_indices(size, 1)
+        found.append(sums[0][:, first] + sums[1][:, second] - sums[1][:, first + 1] + sums[2, :, -1:] - sums[2][:, second + 1])
+    return np.concatenate(found, axis=1).view(np.int64)
 
 
 def _deletion_keys(code: Column, edits: int) -> Column:
-    """Hashes of ``code`` without any ``edits`` characters or fewer."""
-    size = F.char_length(code)
-    once = F.transform(F.sequence(F.lit(1), size + 1), lambda first: _without(code, first))
-    twice = F.flatten(F.transform(
-        F.sequence(F.lit(1), size + 1),
-        lambda first: F.transform(F.sequence(first, F.greatest(first, size)), lambda second: _without(_without(code, first), second)),
-    ))
-    return F.array_distinct(F.transform(twice if edits == 2 else once, lambda variant: F.xxhash64(variant)))
+    """Hashes of ``code`` without any ``edits`` characters or fewer, each once."""
+
+    @F.pandas_udf("array<long>")
+    def keys(codes: pd.Series) -> pd.Series:
+        found = pd.Series(index=codes.index, dtype=object)
+        for size, some in codes.groupby(codes.str.len()):
+            found[some.index] = pd.Series([np.unique(row) for row in _deleted(some.tolist(), size, edits)], some.index)
+        return found
+
+    return keys(code)
 
 
 def _third_key(code: Column, size: Column, third: int, shift: int = 0) -> Column:
@@ -41,6 +69,11 @@ def _third_key(code: Column, size: Column, third: int, shift: int = 0) -> Column
     return F.xxhash64(size, F.lit(third), F.substr(code, start + 1 + shift, end - start))
 
 
+def _spread(codes: DataFrame) -> DataFrame:
+    """``codes`` over as many tasks as their keys need; the codes alone would fit in few."""
+    return codes.repartition(codes.count() // CODES_PER_TASK + 1)
+
+
 def _pairs(codes: DataFrame, registered: DataFrame, edits: int) -> DataFrame:
     """(code, candidate, distance) of all pairs that are ``edits`` or fewer edits apart; columns ``code`` and ``candidate``."""
     code, candidate = F.col("code"), F.col("candidate")
@@ -54,7 +87,8 @@ def _pairs(codes: DataFrame, registered: DataFrame, edits: int) -> DataFrame:
         (codes.where(size > SHORT - edits).select("code", F.explode(F.array_distinct(moved)).alias("key")),
          registered.where(F.char_length("candidate") > SHORT).select("candidate", F.explode(thirds).alias("key"))),
     ):
-        close = asked.join(held, "key").select("code", "candidate", F.levenshtein("code", "candidate", edits).alias("distance"))
+        # Spark takes exploded rows for as few as their codes, so left alone it would collect them for a broadcast.
+        close = asked.join(held.hint("merge"), "key").select("code", "candidate", F.levenshtein("code", "candidate", edits).alias("distance"))
         found.append(close.where("distance >= 0"))
     return found[0].unionByName(found[1]).distinct()
 
@@ -66,8 +100,8 @@ def nearest_codes(codes: DataFrame, registered: DataFrame) -> DataFrame:
     if that is 1 or 2; ``suggested_code`` is the only one at that distance, NULL if there are several. Codes one edit
     away are looked for first, as most slips are; only the others are looked up at two.
     """
-    asked = materialise(codes.select(F.col("project_code").alias("code")))
-    held = materialise(registered.where("project_code is not null").select(F.col("project_code").alias("candidate")).distinct())
+    asked = _spread(materialise(codes.select(F.col("project_code").alias("code"))))
+    held = _spread(materialise(registered.where("project_code is not null").select(F.col("project_code").alias("candidate")).distinct()))
     matched = []
     for edits in range(1, MOST_EDITS + 1):
         pairs = _pairs(asked, held, edits).where(F.col("distance") == edits)

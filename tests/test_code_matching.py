@@ -6,7 +6,7 @@ import random
 
 from fixture_tables import TIMESHEET_SCHEMA, timesheet_rows
 from profitscope.operators.clean import clean_timesheet
-from profitscope.operators.code_matching import mistyped_codes, nearest_codes
+from profitscope.operators.code_matching import _pairs, mistyped_codes, nearest_codes
 
 
 def edits(a: str, b: str) -> int:
@@ -45,6 +45,14 @@ def test_nearest_codes_equal_all_pairs(spark):
     assert len(got) == len(asked) and {r["project_code"]: tuple(r)[1:] for r in got} == wanted
 
 
+def test_keys_of_codes_are_never_broadcast(spark, capsys):
+    """One code has over a hundred keys, so they outgrow the driver long before the codes do."""
+    codes = spark.range(50).selectExpr("concat('GS24', id) AS code")
+    _pairs(codes, codes.withColumnRenamed("code", "candidate"), 2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_rows_and_hours_of_unregistered_codes(spark):
     lines = [
         ("7/1-7/7", "GS24001-BJ1 a", "测绘组", "t", "10"),
