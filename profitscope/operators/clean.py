@@ -7,7 +7,7 @@ been used to look up the row colour.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from profitscope.functions.text import PLAIN_NUMBER_PATTERN, extract_project_code, parse_amount, standard_code, strip_edges
@@ -102,11 +102,12 @@ def current_loads(raw: DataFrame) -> DataFrame:
     Rows of earlier uploads are superseded, also where the latest no longer has their sheet row. Of several
     rows for one sheet row of an upload, the one that is smallest by its cells stays, in whatever order they arrive.
     """
-    latest = raw.groupBy(F.col("source").alias("_source")).agg(F.max("loaded_at").alias("_latest"))
-    current = raw.join(latest, F.col("source").eqNullSafe(F.col("_source")) & F.col("loaded_at").eqNullSafe(F.col("_latest")))
     key = ["source", "row_index", "loaded_at"]
-    cells = F.struct(*[c for c in raw.columns if c not in key])
-    return current.groupBy(*key).agg(F.min(cells).alias("_cells")).select(*key, "_cells.*").select(*raw.columns)
+    # One shuffle by workbook serves both windows; a sheet holds about a million rows at most.
+    copy = F.row_number().over(Window.partitionBy(*key).orderBy(*[c for c in raw.columns if c not in key]))
+    single = raw.repartition("source").withColumn("_copy", copy).where("_copy = 1")
+    latest = F.max("loaded_at").over(Window.partitionBy("source"))
+    return single.withColumn("_latest", latest).where("loaded_at <=> _latest").select(*raw.columns)
 
 
 def reconcile_codes(ts: DataFrame, *registers: DataFrame) -> DataFrame:
