@@ -45,6 +45,11 @@ def full_rerun(a: Analysis) -> list[dict]:
     return spark_dicts(summary.financial_summary(a.projects, effort, a.params, "median"))
 
 
+def test_uploads_are_shuffled_once_before_they_are_summed(analysis, capsys):
+    summary_store._bookings(analysis.inputs.timesheet).explain()
+    assert capsys.readouterr().out.count("Exchange") <= 2
+
+
 @pytest.mark.parametrize("steps", [[slice(0, 6)], [slice(0, 2), slice(2, 6)], [slice(n, n + 1) for n in range(6)], [slice(0, 4), slice(0, 4), slice(3, 6), slice(0, 2)]])
 def test_equals_a_full_rerun_in_any_steps(spark, scratch, analysis, steps):
     store = f"{scratch}/store-{len(steps)}-{steps[-1].start}"
