@@ -51,10 +51,13 @@ def project_department_matrix(code_dept: DataFrame, departments: Sequence[str] |
     values = list(departments) if departments is not None else sorted(
         r["department"] for r in keyed.select("department").distinct().collect()
     )
-    matrix = keyed.groupBy("project_code").pivot("department", values).agg(F.sum("total_hours"))
+    # A code's few departments are grouped as entries; rows get their full width only as they leave.
+    booked = keyed.groupBy("project_code", "department").agg(F.sum("total_hours").alias("hours"))
+    entries = booked.groupBy("project_code").agg(F.map_from_entries(F.collect_list(F.struct("department", "hours"))).alias("_hours"))
     # Gaps are filled by position, as names may differ only in case, which column lookup ignores.
     slots = [f"_d{i}" for i in range(len(values))]
-    filled = matrix.toDF("project_code", *slots).fillna(0.0, subset=slots)
+    matrix = entries.select("project_code", *[F.try_element_at("_hours", F.lit(name)).alias(slot) for name, slot in zip(values, slots)])
+    filled = matrix.fillna(0.0, subset=slots)
     return filled.toDF("project_code", *_distinct_names(values, {"project_code"}))
 
 
