@@ -69,9 +69,10 @@ def code_department_effort(ts: DataFrame, salaries: DataFrame, hours_per_year: f
 
 
 def effort_as_of(ts: DataFrame, salaries: DataFrame, dates: list[dt.date], hours_per_year: float = 2080.0) -> DataFrame:
-    """Hours and labour per (report_date, project_code) over the rows loaded by the end of each of ``dates``, in UTC.
+    """Per project_code: what each of ``dates`` added to its hours and labour, as an array ``added`` in their order.
 
-    The timesheet is aggregated once, by the first date that has a row; later dates add up the earlier ones.
+    A row belongs to the first date by whose end, in UTC, it was loaded. ``total_as_of`` adds up the entries. So a
+    code stays one row, however many dates there are.
     """
     days = sorted(set(dates))
     midnights = [dt.datetime.combine(day + dt.timedelta(1), dt.time(), dt.timezone.utc) for day in days]
@@ -81,10 +82,14 @@ def effort_as_of(ts: DataFrame, salaries: DataFrame, dates: list[dt.date], hours
     costed = cost_timesheet(booked, salaries, hours_per_year).groupBy("project_code", "_first").agg(
         F.sum("hours").alias("hours"), F.sum("labor_cost").alias("labor_cost")
     )
-    later = F.explode(F.slice(F.array(*map(F.lit, days)), F.col("_first") + 1, len(days)))
-    return costed.withColumn("report_date", later).groupBy("report_date", "project_code").agg(
-        F.sum("hours").alias("total_hours"), F.sum("labor_cost").alias("labor_cost")
-    )
+    day = F.get(F.array(*map(F.lit, days)), F.col("_first")).alias("since")
+    return costed.groupBy("project_code").agg(F.sort_array(F.collect_list(F.struct(day, "hours", "labor_cost"))).alias("added"))
+
+
+def total_as_of(figure: str, day: Column) -> Column:
+    """``hours`` or ``labor_cost`` of a row of ``effort_as_of`` by the end of ``day``; 0 if nothing was booked by then."""
+    counted = F.filter("added", lambda entry: entry["since"] <= day)
+    return F.coalesce(F.aggregate(counted, F.lit(0.0), lambda total, entry: total + entry[figure]), F.lit(0.0))
 
 
 def dated_labor_cost(ts: DataFrame, card: DataFrame, salaries: DataFrame, hours_per_year: float = 2080.0) -> DataFrame:

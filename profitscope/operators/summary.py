@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profitscope.functions.numeric import clip, ratio_or_zero
+from profitscope.operators.costing import total_as_of
 from profitscope.operators.impute import impute_prices
 from profitscope.params import DEFAULT_PARAMS, AnalysisParams
 
@@ -88,14 +89,15 @@ def financial_summary(
 def financial_summaries_as_of(
     projects: DataFrame, effort: DataFrame, dates: list[dt.date], params: AnalysisParams = DEFAULT_PARAMS
 ) -> DataFrame:
-    """The summary with median imputation for each report_date in ``dates``; ``effort`` is per date and code.
+    """The summary with median imputation for each report_date in ``dates``; ``effort`` comes from ``effort_as_of``.
 
     Prices and costs don't depend on the date, so they are imputed once. Every project has a row on every date.
     """
     days = F.explode(F.array(*map(F.lit, sorted(set(dates)))))
-    dated = impute_prices(projects, params, "median").withColumn("report_date", days)
-    joined = dated.join(effort, ["report_date", "project_code"], "left").fillna({"total_hours": 0.0, "labor_cost": 0.0})
-    return with_profit_metrics(joined, params.margin_cap)
+    # Projects meet their effort before they are repeated for each date.
+    dated = impute_prices(projects, params, "median").join(effort, "project_code", "left").withColumn("report_date", days)
+    totals = {"total_hours": total_as_of("hours", F.col("report_date")), "labor_cost": total_as_of("labor_cost", F.col("report_date"))}
+    return with_profit_metrics(dated.withColumns(totals).drop("added"), params.margin_cap)
 
 
 def _financial_summary_sql() -> str:

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from profitscope.operators import clean, costing, departments, period, summary
 from profitscope.plans import period_report as reports
@@ -30,6 +31,11 @@ def test_only_the_latest_upload_counts(spark):
     assert clean.current_loads(spark.createDataFrame([], LINE)).count() == 0
 
 
+def test_uploads_are_shuffled_once(spark, capsys):
+    clean.current_loads(spark.createDataFrame([_line("a", 1, 1, "x")], LINE)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_all_hours_are_accounted_for(spark):
     projects = ["GS240001-BJ01 x", "gs240001-bj01", "ＧＳ２４０００１－ＢＪ０１- y", "ISS99", "leave", None]
     ts = clean.clean_timesheet(spark.createDataFrame([_line("a", k, 1, p) for k, p in enumerate(projects)], LINE))
@@ -38,12 +44,31 @@ def test_all_hours_are_accounted_for(spark):
         ("", "no_code", 2, 2.0), ("GS240001-BJ01", "matched", 1, 1.0), ("GS240001-BJ01", "recoverable", 2, 2.0), ("ISS99", "unregistered", 1, 1.0)]
 
 
+def test_matrix_rows_are_narrow_until_they_leave(spark, capsys):
+    rows = [("P", "A", 1.0), ("P", "a", 2.0), ("P", "A", 4.0), ("Q", "B", float("nan")), ("Q", None, 9.0), (None, "B", 9.0), ("R", None, 1.0)]
+    matrix = departments.project_department_matrix(spark.createDataFrame(rows, "project_code string, department string, total_hours double"))
+    assert matrix.columns == ["project_code", "A", "B", "a (2)"]
+    assert _rows(matrix) == [("P", 5.0, 0.0, 2.0), ("Q", 0.0, 0.0, 0.0)]
+    matrix.explain()
+    assert "pivotfirst" not in capsys.readouterr().out
+
+
 def test_departments_share_projects(spark):
     rows = [("P", "A", 1.0), ("P", "A", 2.0), ("P", "B", 4.0), ("Q", "B", 8.0), ("Q", "A", 0.0), ("Q", "a", 5.0), ("P", None, 9.0), (None, "B", 9.0)]
     found = departments.department_collaboration(spark.createDataFrame(rows, "project_code string, department string, hours double"))
     assert _rows(found) == [("A", "B", 2, 3.0, 12.0), ("A", "a", 1, 0.0, 5.0), ("B", "a", 1, 8.0, 5.0)]
 
 
+def test_a_code_stays_one_row_however_many_dates(spark):
+    ts = clean.clean_timesheet(spark.createDataFrame([_line("a", k, k, "GS1") for k in range(1, 6)], LINE))
+    salaries = spark.createDataFrame([("A", 2080.0)], "department string, salary double")
+    dates = [dt.date(2024, 9, day) for day in range(1, 31)]
+    effort = costing.effort_as_of(ts, salaries, dates)
+    assert effort.count() == 1
+    totals = [costing.total_as_of("hours", F.lit(day)) for day in (dt.date(2024, 8, 31), dates[0], dates[2], dates[-1])]
+    assert tuple(effort.select(*totals).first()) == (0.0, 1.0, 3.0, 5.0)
+
+
 @pytest.fixture
 def history(spark):
     def row(day, code, profit, run, hours=1):
