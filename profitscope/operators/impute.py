@@ -130,7 +130,8 @@ def impute_contract_price(
     otherwise the result is empty. ``complete_rows`` skips that count when the
     caller has already made it. Training rows are hash-partitioned by identity
     into a number of partitions set by the row count and sorted within them, so
-    that the same data always gives the same forest.
+    that the same data always gives the same forest. Every partition sends its
+    statistics of every tree node, so their number has an upper end.
     """
     if complete_rows is None:
         row = completeness.agg(
@@ -148,7 +149,7 @@ def impute_contract_price(
         *[F.col(c).cast("double").alias(c) for c in FEATURES],
     )
     train = assembler.transform(typed.where(F.col("complete"))).select(*IDENTITY, "_features", "contract_price")
-    partitions = max(1, -(-complete_rows // params.forest_rows_per_partition))
+    partitions = max(1, min(-(-complete_rows // params.forest_rows_per_partition), params.forest_most_partitions))
     train = train.repartition(partitions, *IDENTITY).sortWithinPartitions(*IDENTITY)
     forest = RandomForestRegressor(
         featuresCol="_features",

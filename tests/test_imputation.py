@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fixture_tables import register_row, timesheet_rows, write_inputs
 from profitscope.operators import impute
+from profitscope.params import AnalysisParams
 from profitscope.plans.context import Analysis
 
 
@@ -83,3 +84,13 @@ def test_no_complete_rows_fall_back(spark, scratch):
     a = Analysis.from_folder(spark, write_inputs(spark, f"{scratch}/empty", timesheet_rows(lines), gs, []))
     r = _imputed(a).first()
     assert (r["contract_price"], r["purchase_cost"]) == (1_000_000.0, 800_000.0)
+
+
+def test_forest_partitions_have_an_upper_end(spark):
+    rows = [("GS", "r", n, f"GS{n}", 0.0 if n % 5 == 0 else 100.0 * n, n % 5 != 0, float(n), n % 3, n, 1) for n in range(1, 41)]
+    schema = "project_type string, source string, row_index long, project_code string, contract_price double, complete boolean, total_hours double, num_departments long, num_tasks long, is_gs int"
+    completeness = spark.createDataFrame(rows, schema)
+    limited = AnalysisParams(forest_trees=5, forest_rows_per_partition=1, forest_most_partitions=1)
+    one = AnalysisParams(forest_trees=5, forest_rows_per_partition=1_000)
+    found = [sorted(map(tuple, impute.impute_contract_price(completeness, params).collect())) for params in (limited, one)]
+    assert len(found[0]) == 8 and found[0] == found[1]
