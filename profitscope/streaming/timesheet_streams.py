@@ -39,9 +39,10 @@ def upsert_by_key(updates: DataFrame, target: str, batch_id: int) -> None:
     updates.write.mode("overwrite").parquet(f"{target}/{BATCH}={batch_id}")
 
 
-def read_keyed_table(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFrame:
-    """The newest row of each key; NULL is a key like others."""
+def read_keyed_table(spark: SparkSession, target: str, keys: Sequence[str], before: int | None = None) -> DataFrame:
+    """The newest row of each key, or the newest from a batch ``before`` the given one; NULL is a key like others."""
     rows = spark.read.parquet(target)
+    rows = rows if before is None else rows.where(F.col(BATCH) < before)
     columns = [c for c in rows.columns if c != BATCH]
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), BATCH).alias("_row"))
     return newest.select("_row.*")

@@ -54,3 +54,10 @@ def test_alerts_equal_a_replay_however_the_rows_arrive(spark, scratch, cuts):
     alerts = cost_monitor.read_cost_alerts(spark, f"{base}/alerts").collect()
     got = {(r["project_type"], r["row_index"], r["alert"], r["raised_at"], round(r["labor_cost"], 6), r["from_start"]) for r in alerts}
     assert got == replay(rows) and len(alerts) == len(got) >= 4
+
+
+def test_running_costs_need_no_python_call_for_each_project(spark, capsys):
+    rows = spark.createDataFrame(arrivals(), TIMESHEET_SCHEMA)
+    salaries = spark.createDataFrame(SALARIES, "department string, salary double")
+    cost_monitor.running_costs(rows, spark.createDataFrame([], cost_monitor.STATE), salaries).explain()
+    assert "Pandas" not in capsys.readouterr().out
