@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +51,12 @@ def test_uploads_are_shuffled_once_before_they_are_summed(analysis, capsys):
     assert capsys.readouterr().out.count("Exchange") <= 2
 
 
+def test_only_what_is_summed_is_shuffled(analysis, capsys):
+    summary_store._bookings(analysis.inputs.timesheet).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not re.search(r"\b(date_text|project|stage|task)#", " ".join(shuffled))
+
+
 @pytest.mark.parametrize("steps", [[slice(0, 6)], [slice(0, 2), slice(2, 6)], [slice(n, n + 1) for n in range(6)], [slice(0, 4), slice(0, 4), slice(3, 6), slice(0, 2)]])
 def test_equals_a_full_rerun_in_any_steps(spark, scratch, analysis, steps):
     store = f"{scratch}/store-{len(steps)}-{steps[-1].start}"
