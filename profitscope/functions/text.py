@@ -12,6 +12,9 @@ PROJECT_CODE_PATTERN = r"((?:GS|ISS)\p{Nd}+[-\p{L}\p{N}_]*)"
 # A plain ASCII decimal number: optional sign, digits with optional fraction, optional exponent.
 PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# The same and nothing else; "$" also matches before a line break at the end.
+BARE_NUMBER_PATTERN = PLAIN_NUMBER_PATTERN.removesuffix("$") + r"\z"
+
 # Surrounding white space, Unicode separators included.
 EDGE_SPACE_PATTERN = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 
@@ -41,12 +44,15 @@ def parse_amount(text: Column) -> Column:
     """Read typed text as a plain decimal number; anything else, NULL included, is 0.
 
     Thousands separators, currency signs, words and non-ASCII digits all give 0,
-    while negatives and exponents are kept.
+    while negatives and exponents are kept. White space is stripped only from text that
+    isn't a bare number, as stripping takes longer than all the rest.
     """
     stripped = strip_edges(text)
-    return F.when(
-        stripped.rlike(PLAIN_NUMBER_PATTERN), stripped.try_cast("double")
-    ).otherwise(F.lit(0.0))
+    return (
+        F.when(text.rlike(BARE_NUMBER_PATTERN), text.try_cast("double"))
+        .when(stripped.rlike(PLAIN_NUMBER_PATTERN), stripped.try_cast("double"))
+        .otherwise(F.lit(0.0))
+    )
 
 
 def standard_code(text: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from profitscope.functions.text import PLAIN_NUMBER_PATTERN, extract_project_code, parse_amount, standard_code, strip_edges
+from profitscope.functions.text import PLAIN_NUMBER_PATTERN, code_pattern, extract_project_code, parse_amount, standard_code, strip_edges
 from profitscope.operators.ranking import with_positions
 
 PROJECT_COLUMNS = [
@@ -77,6 +77,14 @@ def clean_timesheet(raw: DataFrame, prefixes: tuple[str, ...] = ("GS", "ISS")) -
     )
 
 
+def coded_timesheet(raw: DataFrame, prefixes: tuple[str, ...] = ("GS", "ISS")) -> DataFrame:
+    """The rows of ``clean_timesheet`` that have a project code.
+
+    They are chosen by their text: to filter by the code, Spark would extract it up to three times a row.
+    """
+    return clean_timesheet(raw.where(F.col("project").rlike(code_pattern(prefixes))), prefixes)
+
+
 def hours_outcome(hours: Column, most: float = MOST_WEEKLY_HOURS) -> Column:
     """Whether a row's hours, as typed, can be used: missing, unreadable, impossible (below 0 or above ``most``) or accepted."""
     text = strip_edges(hours)

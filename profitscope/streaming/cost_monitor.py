@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from profitscope.operators.clean import clean_timesheet
+from profitscope.operators.clean import coded_timesheet
 from profitscope.operators.costing import cost_timesheet
 from profitscope.operators.impute import IDENTITY
 from profitscope.streaming.timesheet_streams import BATCH, read_keyed_table, upsert_by_key
@@ -33,7 +33,7 @@ def running_costs(rows: DataFrame, earlier: DataFrame, salaries: DataFrame, hour
 
     ``earlier`` has the codes' ``STATE`` before these rows; the rows marked ``latest`` hold the new one.
     """
-    booked = clean_timesheet(rows).where("project_code is not null and loaded_at is not null")
+    booked = coded_timesheet(rows).where("loaded_at is not null")
     costed = cost_timesheet(booked, salaries, hours_per_year)
     new = costed.groupBy("project_code", "loaded_at").agg(F.sum("labor_cost").alias("cost"))
     sides = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)), allowMissingColumns=True)

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from profitscope.functions.text import week_label
 from profitscope.operators.charts import with_week_numbers
-from profitscope.operators.clean import clean_timesheet
+from profitscope.operators.clean import clean_timesheet, coded_timesheet
 from profitscope.operators.costing import cost_timesheet
 
 BATCH = "_batch"
@@ -80,8 +80,7 @@ def project_effort_updates(stream: DataFrame, salaries: DataFrame, hours_per_yea
     partial aggregation runs before the state-store shuffle, so the firm-wide
     programme code is no hotter than any other key.
     """
-    coded = clean_timesheet(stream).where(F.col("project_code").isNotNull())
-    costed = cost_timesheet(coded, salaries, hours_per_year)
+    costed = cost_timesheet(coded_timesheet(stream), salaries, hours_per_year)
     return costed.groupBy("project_code").agg(
         F.sum("hours").alias("total_hours"),
         F.size(F.collect_set("department")).cast("long").alias("num_departments"),

@@ -24,6 +24,7 @@ AMOUNTS = [
     ("n/a", 0.0), ("", 0.0), ("   ", 0.0), (None, 0.0), ("７.5", 0.0), ("8h", 0.0), ("¥1102205", 0.0),
     ("2.246e+06", 2246000.0), ("574,289", 0.0), ("  148871 ", 148871.0), ("TBD", 0.0), ("待定", 0.0),
     ("—", 0.0), (".5", 0.5), ("+4", 4.0),
+    ("6\n", 6.0), ("7\u2028", 7.0), ("\u3000 8\u00a0", 8.0), ("9\n9", 0.0),
 ]
 
 

@@ -54,6 +54,12 @@ def test_effort_upserts_match_batch(spark, scratch):
         assert abs(g["labor_cost"] - w["labor_cost"]) < 1e-9
 
 
+def test_effort_extracts_each_code_once(spark, capsys):
+    rows = spark.createDataFrame(timesheet_rows(LINES), TIMESHEET_SCHEMA)
+    streams.project_effort_updates(rows, spark.createDataFrame(SALARIES, "department string, salary double")).explain()
+    assert capsys.readouterr().out.count("regexp_extract(") == 1
+
+
 def test_stream_goes_on_after_its_batches_are_merged(spark, scratch):
     salaries = spark.createDataFrame(SALARIES, "department string, salary double")
     first, merged = f"{scratch}/unmerged", f"{scratch}/merged-target"
